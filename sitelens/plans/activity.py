@@ -85,3 +85,45 @@ def user_distinct_approx_daily(spark: SparkSession, source_dir: str, rsd: float
     return logs.groupBy(utc_date(F.col("ts")).alias("event_date")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users")
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
+
+_ALL_LOGS = """
+SELECT 'click_log' AS log, event_id, user_id, ts, received_at FROM click_log
+UNION ALL SELECT 'viewport_log', event_id, user_id, ts, received_at FROM viewport_log
+UNION ALL SELECT 'touch_log', event_id, user_id, ts, received_at FROM touch_log
+UNION ALL SELECT 'panel_log', event_id, user_id, ts, received_at FROM panel_log
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH l AS ({_ALL_LOGS})
+SELECT log, CAST(timezone('UTC', ts) AS DATE) AS event_date, count(*)::BIGINT AS rows,
+       count(DISTINCT event_id)::BIGINT AS events, (count(*) - count(DISTINCT event_id))::BIGINT AS copies,
+       count(DISTINCT CASE WHEN epoch_us(received_at) - epoch_us(ts) > 600000000 THEN event_id END)::BIGINT AS late,
+       max((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS max_delay_s
+FROM l GROUP BY 1, 2
+"""
+
+USER_DAILY_ACTIVITY_SQL = f"""
+WITH d AS (SELECT DISTINCT log, event_id, user_id, CAST(timezone('UTC', ts) AS DATE) AS event_date
+           FROM ({_ALL_LOGS}) WHERE user_id IS NOT NULL)
+SELECT user_id, event_date,
+       count(*) FILTER (WHERE log = 'click_log')::BIGINT AS clicks,
+       count(*) FILTER (WHERE log = 'viewport_log')::BIGINT AS viewports,
+       count(*) FILTER (WHERE log = 'touch_log')::BIGINT AS touches,
+       count(*) FILTER (WHERE log = 'panel_log')::BIGINT AS panel_events
+FROM d GROUP BY 1, 2
+"""
+
+USER_SESSIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT log, event_id, user_id, ts FROM ({_ALL_LOGS}) WHERE user_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000
+                     THEN 1 ELSE 0 END AS new_session
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY ts, log, event_id)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY ts, log, event_id
+                                       ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE log = 'click_log')::BIGINT AS clicks
+FROM s GROUP BY user_id, sid
+"""

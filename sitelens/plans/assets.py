@@ -73,3 +73,59 @@ def asset_duplicate_bodies(spark: SparkSession, source_dir: str) -> DataFrame:
     ).filter(F.col("n_assets") >= 2).select(
         "first_asset_id", "asset_ids", "n_assets", "media_type", F.col("body_chars").cast("int")
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
+
+_RULES = """
+rules AS (SELECT row_number() OVER (ORDER BY seq, rule_id) AS step, rule_id, seq, search,
+                 coalesce(replacement, '') AS replacement
+          FROM rewrite_rules WHERE rule_set = '{rule_set}')
+"""
+
+TEXT_REWRITE_ASSET_PATHS_SQL = (
+    "WITH RECURSIVE " + _RULES.format(rule_set="asset_paths") + """,
+r(asset_id, original, body, step) AS (
+  SELECT asset_id, body, body, 0 FROM style_assets
+  UNION ALL
+  SELECT r.asset_id, r.original, replace(r.body, rules.search, rules.replacement), r.step + 1
+  FROM r JOIN rules ON rules.step = r.step + 1)
+SELECT asset_id, body, coalesce(body <> original, false) AS changed FROM r
+WHERE step = (SELECT count(*) FROM rules)
+"""
+)
+
+TEXT_REWRITE_SVG_RULE_HITS_SQL = (
+    "WITH RECURSIVE " + _RULES.format(rule_set="svg_url") + """,
+r(asset_id, body, step) AS (
+  SELECT asset_id, body, 0 FROM style_assets WHERE media_type = 'image/svg+xml' AND body IS NOT NULL
+  UNION ALL
+  SELECT r.asset_id, replace(r.body, rules.search, rules.replacement), r.step + 1
+  FROM r JOIN rules ON rules.step = r.step + 1),
+h AS (SELECT rules.rule_id, rules.seq, rules.search, r.asset_id,
+             (length(r.body) - length(replace(r.body, rules.search, ''))) // length(rules.search) AS hits
+      FROM r JOIN rules ON rules.step = r.step + 1)
+SELECT rule_id::INT AS rule_id, seq::INT AS seq, search, sum(hits)::BIGINT AS hits,
+       count(*) FILTER (WHERE hits > 0)::BIGINT AS assets
+FROM h GROUP BY 1, 2, 3
+"""
+)
+
+STYLE_ASSET_ENCODE_SQL = (
+    "WITH RECURSIVE " + _RULES.format(rule_set="svg_url") + """,
+r(asset_id, path, body, step) AS (
+  SELECT asset_id, path, body, 0 FROM style_assets WHERE media_type = 'image/svg+xml' AND body IS NOT NULL
+  UNION ALL
+  SELECT r.asset_id, r.path, replace(r.body, rules.search, rules.replacement), r.step + 1
+  FROM r JOIN rules ON rules.step = r.step + 1)
+SELECT asset_id, path, 'url("data:image/svg+xml;charset=utf8,' || body || '")' AS css_value FROM r
+WHERE step = (SELECT count(*) FROM rules)
+"""
+)
+
+ASSET_DUPLICATE_BODIES_SQL = """
+SELECT min(asset_id) AS first_asset_id, list(asset_id ORDER BY asset_id) AS asset_ids, count(*)::INT AS n_assets,
+       arg_min(media_type, asset_id) AS media_type, length(body)::INT AS body_chars
+FROM style_assets WHERE body IS NOT NULL AND body <> ''
+GROUP BY body HAVING count(*) >= 2
+"""

@@ -121,3 +121,54 @@ def click_link_depth(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.groupBy("depth").agg(
         F.count(F.lit(1)).alias("clicks"), F.countDistinct("user_id").alias("users")
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
+
+_ACTION = (
+    "CASE WHEN href IS NULL OR href IN ('', '#') THEN 'ignore' WHEN href = '#navPanel' THEN 'close' "
+    "WHEN target = '_blank' THEN 'new_window' ELSE 'same_window' END"
+)
+
+LINK_ACTIONS_SQL = f"SELECT DISTINCT event_id, user_id, href, target, {_ACTION} AS action FROM click_log"
+
+CLICK_LOG_INGEST_SQL = """
+SELECT DISTINCT event_id, user_id, ts, received_at, split_part(page_url, '?', 1) AS page_url, href, target,
+       link_text, CAST(timezone('UTC', ts) AS DATE) AS event_date,
+       epoch_us(received_at) - epoch_us(ts) > 600000000 AS is_late
+FROM click_log
+"""
+
+CLICK_ACTION_DAILY_SQL = f"""
+WITH c AS (SELECT DISTINCT event_id, user_id, ts, href, target FROM click_log)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date, {_ACTION} AS action, count(*)::BIGINT AS clicks,
+       count(DISTINCT user_id)::BIGINT AS users
+FROM c GROUP BY 1, 2
+"""
+
+CLICK_TOP_HREFS_SQL = """
+WITH c AS (SELECT DISTINCT event_id, user_id, page_url, href, target FROM click_log),
+a AS (SELECT *, split_part(substr(page_url, 9), '/', 1) AS host FROM c
+      WHERE NOT (href IS NULL OR href IN ('', '#', '#navPanel'))),
+g AS (SELECT host, href, count(*) AS clicks, count(DISTINCT user_id) AS users FROM a GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY clicks DESC, href) AS rk FROM g)
+SELECT host, rk::INT AS rank, href, clicks::BIGINT AS clicks, users::BIGINT AS users FROM r WHERE rk <= 10
+"""
+
+CLICK_BROKEN_TARGETS_SQL = """
+WITH c AS (SELECT DISTINCT event_id, user_id, page_url, href FROM click_log),
+h AS (SELECT *, split_part(substr(page_url, 9), '/', 1) AS host FROM c),
+t AS (SELECT event_id, user_id,
+        CASE WHEN starts_with(href, '/') AND NOT starts_with(href, '//')
+               THEN split_part(split_part('https://' || host || href, '?', 1), '#', 1)
+             WHEN starts_with(href, 'https://' || host || '/')
+               THEN split_part(split_part(href, '?', 1), '#', 1) END AS target_url
+      FROM h),
+latest AS (SELECT url, http_status FROM (
+      SELECT url, http_status, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM site_pages) WHERE rn = 1)
+SELECT t.target_url, l.http_status AS status, count(*)::BIGINT AS clicks, count(DISTINCT t.user_id)::BIGINT AS users
+FROM t LEFT JOIN latest l ON l.url = t.target_url
+WHERE t.target_url IS NOT NULL AND (l.http_status IS NULL OR l.http_status <> 200)
+GROUP BY 1, 2
+"""

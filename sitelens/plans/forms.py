@@ -173,3 +173,94 @@ def form_reset_job(spark: SparkSession, source_dir: str, out_dir: str | None = N
     merged = current.join(updates.select("submission_id", "field_id"), on=["submission_id", "field_id"], how="left_anti").unionByName(updates)
     path = write_snapshot(merged, f"{out}/clean", partition_by=["form_id"])
     return spark.read.parquet(path).select("submission_id", "form_id", "field_id", "name", "value")
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
+
+PLACEHOLDER_FILL_SQL = """
+SELECT v.submission_id, v.field_id,
+       CASE WHEN s.type IN ('text', 'textarea') AND s.placeholder IS NOT NULL AND (v.value IS NULL OR v.value = '')
+            THEN s.placeholder ELSE v.value END AS value,
+       coalesce(s.type IN ('text', 'textarea') AND s.placeholder IS NOT NULL
+                AND (v.value IS NULL OR v.value = '' OR v.value = s.placeholder), false) AS is_placeholder
+FROM form_values v LEFT JOIN field_specs s USING (field_id)
+"""
+
+PLACEHOLDER_STRIP_SQL = """
+SELECT v.submission_id, v.field_id,
+       CASE WHEN s.type IN ('text', 'password', 'textarea') AND v.value = s.placeholder THEN '' ELSE v.value END AS value
+FROM form_values v LEFT JOIN field_specs s USING (field_id)
+WHERE NOT coalesce(s.type IN ('text', 'password', 'textarea') AND ends_with(s.name, '-polyfill-field'), false)
+"""
+
+DEFAULTS_RESET_EVEN_SQL = """
+SELECT v.submission_id, v.field_id,
+       CASE WHEN v.submission_id % 2 = 0 AND s.type IS NOT NULL THEN
+         CASE WHEN s.type IN ('submit', 'reset') THEN v.value
+              WHEN s.type IN ('text', 'textarea') THEN coalesce(nullif(s.default_value, ''), s.placeholder, '')
+              ELSE coalesce(s.default_value, '') END
+       ELSE v.value END AS value
+FROM form_values v LEFT JOIN field_specs s USING (field_id)
+"""
+
+FORM_FIELD_BLANK_RATE_SQL = """
+WITH v AS (SELECT DISTINCT * FROM form_values)
+SELECT s.form_id, s.field_id, s.name, s.type, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE v.value IS NULL OR regexp_full_match(v.value, '[ \\t\\r\\n]*'))::BIGINT AS blank,
+       count(*) FILTER (WHERE s.placeholder IS NOT NULL AND v.value = s.placeholder)::BIGINT AS placeholder_echo,
+       count(*) FILTER (WHERE v.value IS NULL OR regexp_full_match(v.value, '[ \\t\\r\\n]*')) / count(*) AS blank_share
+FROM v JOIN field_specs s USING (field_id) GROUP BY 1, 2, 3, 4
+"""
+
+FORM_SPEC_COVERAGE_SQL = """
+WITH v AS (SELECT DISTINCT submission_id, field_id, value FROM form_values),
+vs AS (SELECT v.*, sub.form_id, s.form_id AS spec_form
+       FROM v JOIN form_submissions sub USING (submission_id) LEFT JOIN field_specs s USING (field_id)),
+forms AS (SELECT DISTINCT form_id FROM field_specs),
+subs AS (SELECT form_id, count(*) AS n FROM form_submissions GROUP BY 1),
+missing AS (SELECT sub.form_id, count(*) AS n FROM form_submissions sub JOIN field_specs s ON s.form_id = sub.form_id
+            WHERE NOT EXISTS (SELECT 1 FROM form_values x
+                              WHERE x.submission_id = sub.submission_id AND x.field_id = s.field_id)
+            GROUP BY 1),
+unknown AS (SELECT form_id, count(*) AS n FROM vs WHERE spec_form IS NULL OR spec_form <> form_id GROUP BY 1),
+conflicts AS (SELECT form_id, count(*) AS n FROM (SELECT form_id, submission_id, field_id FROM vs
+              GROUP BY 1, 2, 3 HAVING count(*) > 1) GROUP BY 1)
+SELECT f.form_id, coalesce(subs.n, 0)::BIGINT AS submissions, coalesce(missing.n, 0)::BIGINT AS missing_values,
+       coalesce(unknown.n, 0)::BIGINT AS unknown_rows, coalesce(conflicts.n, 0)::BIGINT AS conflicting_pairs
+FROM forms f LEFT JOIN subs USING (form_id) LEFT JOIN missing USING (form_id)
+LEFT JOIN unknown USING (form_id) LEFT JOIN conflicts USING (form_id)
+"""
+
+FORM_REPEAT_SUBMITTERS_SQL = """
+WITH e AS (SELECT v.submission_id, lower(regexp_replace(v.value, '^\\s+|\\s+$', '', 'g')) AS email,
+                  lower(regexp_replace(s.placeholder, '^\\s+|\\s+$', '', 'g')) AS ph
+           FROM form_values v JOIN field_specs s USING (field_id) WHERE s.type = 'email'),
+k AS (SELECT DISTINCT sub.form_id, e.email, sub.submission_id, sub.submitted_at
+      FROM e JOIN form_submissions sub USING (submission_id)
+      WHERE e.email IS NOT NULL AND e.email <> '' AND (e.ph IS NULL OR e.email <> e.ph))
+SELECT form_id, email, count(*)::BIGINT AS submissions, min(submitted_at) AS first_at, max(submitted_at) AS last_at
+FROM k GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+FORM_SUBMISSION_CLEAN_SQL = """
+WITH v AS (SELECT DISTINCT submission_id, field_id, value FROM form_values),
+j AS (SELECT v.*, sub.form_id, s.form_id AS spec_form, s.name, s.type, s.placeholder,
+             count(*) OVER (PARTITION BY v.submission_id, v.field_id) AS n
+      FROM v LEFT JOIN form_submissions sub USING (submission_id) LEFT JOIN field_specs s USING (field_id))
+SELECT submission_id, form_id, field_id, name,
+       CASE WHEN type IN ('text', 'password', 'textarea') AND value = placeholder THEN '' ELSE value END AS value
+FROM j
+WHERE spec_form IS NOT NULL AND form_id IS NOT NULL AND spec_form = form_id AND n = 1
+  AND NOT (type IN ('text', 'password', 'textarea') AND ends_with(name, '-polyfill-field'))
+"""
+
+FORM_RESET_SQL = f"""
+WITH c AS ({FORM_SUBMISSION_CLEAN_SQL})
+SELECT c.submission_id, c.form_id, c.field_id, c.name,
+       CASE WHEN c.submission_id % 2 = 0 THEN
+         CASE WHEN s.type IN ('submit', 'reset') THEN c.value
+              WHEN s.type IN ('text', 'textarea') THEN coalesce(nullif(s.default_value, ''), s.placeholder, '')
+              ELSE coalesce(s.default_value, '') END
+       ELSE c.value END AS value
+FROM c JOIN field_specs s USING (field_id)
+"""

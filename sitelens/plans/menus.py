@@ -60,3 +60,38 @@ def menu_priority_job(spark: SparkSession, source_dir: str, out_dir: str | None
     )
     orders_path = write_snapshot(menu_label_orders(spark.read.parquet(ranked_path)), f"{out}/menus")
     return spark.read.parquet(orders_path).select("menu_id", "labels", "entry_ids", "moved")
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
+
+PRIORITIZE_PINNED_SQL = """
+WITH e AS (SELECT *, coalesce(pinned, false) AS ch FROM menu_entries)
+SELECT entry_id, menu_id, pos, pinned,
+       row_number() OVER (PARTITION BY menu_id ORDER BY CASE WHEN ch THEN 0 ELSE 1 END,
+                          CASE WHEN ch THEN -pos END, CASE WHEN ch THEN -entry_id END, pos, entry_id)::INT AS new_pos
+FROM e
+"""
+
+MENU_TOP_ENTRIES_SQL = f"""
+WITH p AS ({PRIORITIZE_PINNED_SQL})
+SELECT p.menu_id, p.new_pos, p.entry_id, m.label, p.pinned FROM p JOIN menu_entries m USING (entry_id)
+WHERE p.new_pos <= 3
+"""
+
+MENU_MOVED_SUMMARY_SQL = f"""
+WITH p AS ({PRIORITIZE_PINNED_SQL}),
+o AS (SELECT *, row_number() OVER (PARTITION BY menu_id ORDER BY pos, entry_id) AS orig FROM p)
+SELECT count(DISTINCT menu_id)::BIGINT AS menus, count(*)::BIGINT AS entries,
+       count(*) FILTER (WHERE pinned)::BIGINT AS pinned_entries,
+       count(*) FILTER (WHERE new_pos <> orig)::BIGINT AS moved_entries
+FROM o
+"""
+
+MENU_LABEL_ORDERS_SQL = f"""
+WITH p AS ({PRIORITIZE_PINNED_SQL}),
+o AS (SELECT p.*, m.label, row_number() OVER (PARTITION BY p.menu_id ORDER BY p.pos, p.entry_id) AS orig
+      FROM p JOIN menu_entries m USING (entry_id))
+SELECT menu_id, list(label ORDER BY new_pos) AS labels, list(entry_id ORDER BY new_pos) AS entry_ids,
+       count(*) FILTER (WHERE new_pos <> orig)::INT AS moved
+FROM o GROUP BY menu_id
+"""

@@ -243,3 +243,24 @@ def nav_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     return urls.join(dist.withColumnRenamed("node", "url"), on="url", how="left").select(
         "url", "host", F.col("dist").cast("int").alias("clicks")
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
+
+PAGE_LATEST_FETCH_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY url) AS fetches FROM site_pages),
+g AS (SELECT url, page_id, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM site_pages WHERE http_status = 200 AND html IS NOT NULL AND html <> '')
+SELECT r.url, r.host, r.fetches::BIGINT AS fetches, r.page_id AS latest_page_id, r.http_status AS latest_status,
+       r.fetched_at AS latest_fetched_at, g.page_id AS last_good_page_id
+FROM r LEFT JOIN g ON g.url = r.url AND g.rn = 1 WHERE r.rn = 1
+"""
+
+PAGE_FETCH_INGEST_SQL = """
+SELECT page_id, url, host, fetched_at, http_status, html, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date,
+       length(html)::INT AS html_chars
+FROM site_pages
+WHERE starts_with(url, 'https://' || host || '/') AND http_status BETWEEN 100 AND 599
+  AND NOT (http_status = 200 AND (html IS NULL OR html = ''))
+"""

@@ -55,3 +55,49 @@ def panel_state_snapshot(spark: SparkSession, source_dir: str, as_of: dt.datetim
         "user_id", "panel", F.col("l.visible").alias("visible"), F.col("l.event_id").alias("last_event_id"),
         F.col("l.ts").alias("last_ts"),
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
+# The state is computed as "toggles since the latest hiding event are odd".
+
+PANEL_STATES_SQL = """
+WITH p AS (SELECT DISTINCT event_id, user_id, panel, ts, kind FROM panel_log WHERE user_id IS NOT NULL),
+f AS (SELECT *, coalesce(kind IN ('outside_click', 'close_link', 'nav_link', 'swipe'), false) AS hide,
+             coalesce(kind = 'toggle', false) AS tog FROM p),
+e AS (SELECT *, sum(hide::INT) OVER (PARTITION BY user_id, panel ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING)
+               AS epoch FROM f),
+s AS (SELECT *, sum(tog::INT) OVER (PARTITION BY user_id, panel, epoch ORDER BY ts, event_id
+                                    ROWS UNBOUNDED PRECEDING) AS t FROM e)
+SELECT event_id, user_id, panel, ts, kind, t % 2 = 1 AS visible FROM s
+"""
+
+PANEL_EPISODES_SQL = f"""
+WITH s AS ({PANEL_STATES_SQL}),
+l AS (SELECT *, coalesce(lag(visible) OVER (PARTITION BY user_id, panel ORDER BY ts, event_id), false) AS was FROM s),
+edges AS (SELECT *, visible AND NOT was AS is_open FROM l WHERE visible <> was),
+n AS (SELECT *, lead(event_id) OVER w AS c_id, lead(ts) OVER w AS c_ts, lead(kind) OVER w AS c_kind
+      FROM edges WINDOW w AS (PARTITION BY user_id, panel ORDER BY ts, event_id))
+SELECT user_id, panel, event_id AS open_event_id, ts AS open_ts, c_id AS close_event_id, c_ts AS close_ts,
+       c_kind AS close_kind, (epoch_us(c_ts) - epoch_us(ts)) / 1e6 AS seconds
+FROM n WHERE is_open
+"""
+
+PANEL_CLOSE_CAUSES_SQL = f"""
+WITH e AS ({PANEL_EPISODES_SQL})
+SELECT panel, close_kind, count(*)::BIGINT AS episodes, count(DISTINCT user_id)::BIGINT AS users,
+       median(seconds) AS median_seconds
+FROM e GROUP BY 1, 2
+"""
+
+PANEL_STATE_SNAPSHOT_SQL = """
+WITH p AS (SELECT DISTINCT event_id, user_id, panel, ts, kind FROM panel_log
+           WHERE user_id IS NOT NULL AND ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'),
+f AS (SELECT *, coalesce(kind IN ('outside_click', 'close_link', 'nav_link', 'swipe'), false) AS hide,
+             coalesce(kind = 'toggle', false) AS tog FROM p),
+e AS (SELECT *, sum(hide::INT) OVER (PARTITION BY user_id, panel ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING)
+               AS epoch FROM f),
+s AS (SELECT *, sum(tog::INT) OVER (PARTITION BY user_id, panel, epoch ORDER BY ts, event_id
+                                    ROWS UNBOUNDED PRECEDING) AS t,
+             row_number() OVER (PARTITION BY user_id, panel ORDER BY ts DESC, event_id DESC) AS rn FROM e)
+SELECT user_id, panel, t % 2 = 1 AS visible, event_id AS last_event_id, ts AS last_ts FROM s WHERE rn = 1
+"""

@@ -113,7 +113,10 @@ def band_dwell_time(spark: SparkSession, source_dir: str, split_seconds: int = 6
     kept = _viewports(spark, source_dir).filter(F.col("user_id").isNotNull() & F.col("width").isNotNull())
     prepared = prepare_events(kept, ["user_id"], time_split(F.col("ts"), split_seconds))
     scanned = sequence_scan(prepared, ["user_id"], ["ts", "event_id"], "_split", {"_next_ts": ("next", F.col("ts"))})
-    held = F.least(seconds_between(F.col("ts"), F.col("_next_ts")), F.lit(float(DWELL_CAP_SECONDS)))
+    held = F.when(
+        F.col("_next_ts").isNotNull(),
+        F.least(seconds_between(F.col("ts"), F.col("_next_ts")), F.lit(float(DWELL_CAP_SECONDS))),
+    ).otherwise(F.lit(0.0))
     return scanned.groupBy("user_id", band_of(F.col("width"), bands).alias("band")).agg(
         F.coalesce(F.sum(held), F.lit(0.0)).alias("seconds"), F.count(F.lit(1)).alias("events")
     )
@@ -145,3 +148,102 @@ def viewport_width_quantiles(spark: SparkSession, source_dir: str, accuracy: int
         "band", "events", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"),
         F.col("_q")[2].cast("int").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
+
+_BAND_JOIN = (
+    "LEFT JOIN width_bands b ON ev.width IS NOT NULL AND (b.lo IS NULL OR ev.width >= b.lo) "
+    "AND (b.hi IS NULL OR ev.width <= b.hi)"
+)
+
+VIEWPORT_BAND_REPORT_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, user_id, width FROM viewport_log)
+SELECT b.band, count(*)::BIGINT AS events, count(DISTINCT ev.user_id)::BIGINT AS users
+FROM ev {_BAND_JOIN} GROUP BY b.band
+"""
+
+BAND_ASSIGN_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, user_id, ts, width FROM viewport_log)
+SELECT ev.event_id, ev.user_id, ev.ts, ev.width, b.band FROM ev {_BAND_JOIN}
+"""
+
+BAND_FILTER_ABOVE_MEDIUM_SQL = """
+SELECT DISTINCT event_id, user_id, ts, width FROM viewport_log
+WHERE width >= (SELECT hi + 1 FROM width_bands WHERE band = 'medium')
+"""
+
+BAND_CONDITION_MATRIX_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, width FROM viewport_log WHERE width IS NOT NULL),
+ops AS (SELECT unnest(['>=', '<=', '>', '<', '!', '=']) AS op)
+SELECT b.band, o.op, count(ev.event_id)::BIGINT AS events
+FROM width_bands b CROSS JOIN ops o LEFT JOIN ev ON CASE o.op
+  WHEN '>=' THEN b.lo IS NULL OR ev.width >= b.lo
+  WHEN '<=' THEN b.hi IS NULL OR ev.width <= b.hi
+  WHEN '>' THEN b.hi IS NOT NULL AND ev.width >= b.hi + 1
+  WHEN '<' THEN b.lo IS NOT NULL AND ev.width <= b.lo - 1
+  WHEN '!' THEN (b.lo IS NOT NULL AND ev.width <= b.lo - 1) OR (b.hi IS NOT NULL AND ev.width >= b.hi + 1)
+  ELSE (b.lo IS NULL OR ev.width >= b.lo) AND (b.hi IS NULL OR ev.width <= b.hi) END
+GROUP BY b.band, o.op
+"""
+
+MEDIA_QUERY_TEXT_SQL = """
+WITH ops AS (SELECT unnest(['>=', '<=', '>', '<', '!', '=']) AS op)
+SELECT band, op, CASE op
+  WHEN '>=' THEN CASE WHEN lo IS NULL THEN 'screen' ELSE 'screen and (min-width: ' || lo || 'px)' END
+  WHEN '<=' THEN CASE WHEN hi IS NULL THEN 'screen' ELSE 'screen and (max-width: ' || hi || 'px)' END
+  WHEN '>' THEN CASE WHEN hi IS NULL THEN 'screen and (max-width: -1px)' ELSE 'screen and (min-width: ' || (hi + 1) || 'px)' END
+  WHEN '<' THEN CASE WHEN lo IS NULL THEN 'screen and (max-width: -1px)' ELSE 'screen and (max-width: ' || (lo - 1) || 'px)' END
+  WHEN '!' THEN CASE WHEN lo IS NULL THEN 'screen and (min-width: ' || (hi + 1) || 'px)'
+                     WHEN hi IS NULL THEN 'screen and (max-width: ' || (lo - 1) || 'px)'
+                     ELSE 'screen and (max-width: ' || (lo - 1) || 'px), screen and (min-width: ' || (hi + 1) || 'px)' END
+  ELSE CASE WHEN lo IS NULL THEN 'screen and (max-width: ' || hi || 'px)'
+            WHEN hi IS NULL THEN 'screen and (min-width: ' || lo || 'px)'
+            ELSE 'screen and (min-width: ' || lo || 'px) and (max-width: ' || hi || 'px)' END END AS media
+FROM width_bands CROSS JOIN ops
+"""
+
+BAND_DAILY_SHARE_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, ts, width FROM viewport_log WHERE width IS NOT NULL),
+t AS (SELECT CAST(timezone('UTC', ev.ts) AS DATE) AS event_date, b.band FROM ev {_BAND_JOIN})
+SELECT event_date, band, count(*)::BIGINT AS events,
+       count(*) / sum(count(*)) OVER (PARTITION BY event_date) AS share
+FROM t GROUP BY event_date, band
+"""
+
+BAND_PRIMARY_PER_USER_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, user_id, width FROM viewport_log
+            WHERE user_id IS NOT NULL AND width IS NOT NULL),
+c AS (SELECT ev.user_id, b.band, b.hi, count(*) AS n FROM ev {_BAND_JOIN} GROUP BY 1, 2, 3),
+r AS (SELECT *, sum(n) OVER (PARTITION BY user_id) AS tot,
+             row_number() OVER (PARTITION BY user_id ORDER BY n DESC, hi DESC NULLS FIRST) AS rn FROM c)
+SELECT user_id, band, n::BIGINT AS events, n / tot AS share FROM r WHERE rn = 1
+"""
+
+BAND_DWELL_TIME_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, user_id, ts, width FROM viewport_log
+            WHERE user_id IS NOT NULL AND width IS NOT NULL),
+s AS (SELECT ev.user_id, b.band, ev.ts,
+             lead(ev.ts) OVER (PARTITION BY ev.user_id ORDER BY ev.ts, ev.event_id) AS nts
+      FROM ev {_BAND_JOIN})
+SELECT user_id, band,
+       sum(CASE WHEN nts IS NULL THEN 0 ELSE least((epoch_us(nts) - epoch_us(ts)) / 1e6, 1800) END) AS seconds,
+       count(*)::BIGINT AS events
+FROM s GROUP BY user_id, band
+"""
+
+BAND_TRANSITIONS_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, user_id, ts, width FROM viewport_log
+            WHERE user_id IS NOT NULL AND width IS NOT NULL),
+c AS (SELECT *, width >= (SELECT hi + 1 FROM width_bands WHERE band = 'medium') AS cond FROM ev),
+l AS (SELECT *, coalesce(lag(cond) OVER (PARTITION BY user_id ORDER BY ts, event_id), false) AS prev FROM c)
+SELECT user_id, event_id, ts, width, CASE WHEN cond THEN 'enter' ELSE 'leave' END AS edge
+FROM l WHERE cond <> prev
+"""
+
+BAND_TRANSITION_DAILY_SQL = f"""
+WITH t AS ({BAND_TRANSITIONS_SQL})
+SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date, edge, count(*)::BIGINT AS transitions,
+       count(DISTINCT user_id)::BIGINT AS users
+FROM t GROUP BY 1, 2
+"""
