@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.text import html_escape
+from sitelens.workers import ship_package
 
 LINK_SCHEMA = "page_id long, link_pos int, depth int, href string, target string, text string"
 
@@ -49,18 +50,6 @@ def _extract(container: str):
     return run
 
 
-def _ship_parser() -> None:
-    """Send the parser to Python workers by value, so executors need no install."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    import sitelens.functions.html as html_mod
-
-    cloudpickle.register_pickle_by_value(html_mod)
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def nav_links(pages: DataFrame, container: str = "nav") -> DataFrame:
     """One row per anchor inside a ``container`` element, in document order.
 
@@ -70,7 +59,7 @@ def nav_links(pages: DataFrame, container: str = "nav") -> DataFrame:
     rows.  Only ``page_id`` and ``html`` cross into Python, and pages without
     the container name anywhere in their text are skipped before that.
     """
-    _ship_parser()
+    ship_package()
     src = pages.select("page_id", "html").filter(F.col("html").isNotNull() & (F.length("html") > 0))
     src = src.filter(F.lower(F.col("html")).contains(container.lower()))
     return src.mapInPandas(_extract(container), LINK_SCHEMA)
