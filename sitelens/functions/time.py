@@ -41,4 +41,5 @@ def time_split(ts: Column, seconds: int) -> Column:
     very active key is spread over many tasks; the slice index grows with
     ``ts`` and therefore with the (ts, event_id) event order.
     """
-    return F.floor(F.unix_micros(ts) / (seconds * MICROS_PER_SECOND)).cast("long")
+    # Never null (a null ts gets slice 0), so Spark infers no extra filter on it.
+    return F.coalesce(F.floor(F.unix_micros(ts) / (seconds * MICROS_PER_SECOND)).cast("long"), F.lit(0).cast("long"))

@@ -37,7 +37,7 @@ def prioritize(
     """
     chosen = F.coalesce(condition, F.lit(False))
     df = items.withColumn("_chosen", chosen).withColumn(
-        "_psplit", F.floor(F.col(pos) / split_positions).cast("long")
+        "_psplit", F.coalesce(F.floor(F.col(pos) / split_positions).cast("long"), F.lit(0).cast("long"))
     )
     scanned = sequence_scan(
         df, [parent], [pos, tiebreak], "_psplit",

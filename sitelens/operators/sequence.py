@@ -30,6 +30,12 @@ kind           result per row
 The slice column must grow with the order (e.g. ``time_split(ts)`` for an
 order starting with ``ts``) and keys must be non-null.  The order must be
 total, e.g. ``(ts, event_id)`` after replays are removed.
+
+The input is read by two branches (the local windows and the summary).  To
+scan and shuffle it once, it is checkpointed first (``materialize=True``):
+a reliable checkpoint in the session's checkpoint folder keeps the input's
+hash partitioning, so neither branch shuffles it again, and it also cuts the
+lineage a lost executor would have to replay.
 """
 
 from __future__ import annotations
@@ -39,6 +45,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.storage import ensure_checkpoint_dir
+
 KINDS = ("sum", "total", "last", "last_before", "prev", "next")
 
 
@@ -48,11 +56,19 @@ def sequence_scan(
     order: Sequence[str],
     split: str,
     specs: dict[str, tuple[str, Column]],
+    materialize: bool = False,
 ) -> DataFrame:
     """Add one column per spec ``name -> (kind, expression)``; see module doc."""
     for name, (kind, _expr) in specs.items():
         if kind not in KINDS:
             raise ValueError(f"unknown scan kind {kind!r} for {name!r}")
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    # The summary branch keeps every input column alive (a hash of all of them,
+    # used below in a way the optimizer cannot drop), so both branches read
+    # identical shuffle output and Spark runs that exchange once.
+    keep_all = F.max(F.xxhash64(*[F.col(c) for c in df.columns])).alias("_sq_all")
     keys, order = list(keys), list(order)
     part = keys + [split]
     w = Window.partitionBy(*part).orderBy(*order)
@@ -91,20 +107,21 @@ def sequence_scan(
     ws_before = ws.rowsBetween(Window.unboundedPreceding, -1)
     ws_all = Window.partitionBy(*keys)
     carry_cols: list[Column] = []
+    alive = F.col("_sq_all").isNotNull()
     for i, (_name, (kind, _expr)) in enumerate(specs.items()):
         agg = F.col(f"_sq{i}_agg")
-        c = f"_sq{i}_carry"
         if kind == "sum":
-            carry_cols.append(F.coalesce(F.sum(agg).over(ws_before), F.lit(0)).alias(c))
+            carry = F.coalesce(F.sum(agg).over(ws_before), F.lit(0))
         elif kind == "total":
-            carry_cols.append(F.coalesce(F.sum(agg).over(ws_all), F.lit(0)).alias(c))
+            carry = F.coalesce(F.sum(agg).over(ws_all), F.lit(0))
         elif kind in ("last", "last_before"):
-            carry_cols.append(F.last(agg, ignorenulls=True).over(ws_before).alias(c))
+            carry = F.last(agg, ignorenulls=True).over(ws_before)
         elif kind == "prev":
-            carry_cols.append(F.lag(agg).over(ws).alias(c))
-        elif kind == "next":
-            carry_cols.append(F.lead(agg).over(ws).alias(c))
-    summary = local.groupBy(*part).agg(*summary_aggs).select(*part, *carry_cols)
+            carry = F.lag(agg).over(ws)
+        else:
+            carry = F.lead(agg).over(ws)
+        carry_cols.append(F.when(alive, carry).alias(f"_sq{i}_carry"))
+    summary = local.groupBy(*part).agg(*summary_aggs, keep_all).select(*part, *carry_cols)
 
     joined = local.join(summary, on=part, how="inner")
     outs: list[Column] = []

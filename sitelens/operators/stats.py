@@ -22,7 +22,7 @@ def exact_median(
     """
     keys = list(keys)
     vals = df.filter(F.col(value).isNotNull()).select(
-        *keys, value, tiebreak, F.floor(F.col(value) / split_width).cast("long").alias("_msplit")
+        *keys, value, tiebreak, F.coalesce(F.floor(F.col(value) / split_width).cast("long"), F.lit(0).cast("long")).alias("_msplit")
     )
     ranked = sequence_scan(
         vals, keys, [value, tiebreak], "_msplit",

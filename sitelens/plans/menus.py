@@ -10,14 +10,19 @@ from sitelens.sources import read_table
 from sitelens.storage import job_dir, write_snapshot
 
 
-def prioritized_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Menu entries re-ranked with pinned entries first (null pinned is false)."""
-    entries = read_table(spark, source_dir, "menu_entries")
+def prioritized_entries(spark: SparkSession, source_dir: str, with_label: bool = True) -> DataFrame:
+    """Menu entries re-ranked with pinned entries first (null pinned is false).
+
+    Only the columns used later are read, so the ranking scans them once.
+    """
+    cols = ["entry_id", "menu_id", "pos", "pinned"] + (["label"] if with_label else [])
+    entries = read_table(spark, source_dir, "menu_entries").select(*cols)
     return prioritize(entries, "menu_id", "pos", F.col("pinned"), "entry_id")
 
 
 def prioritize_menu_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prioritized_entries(spark, source_dir).select("entry_id", "menu_id", "pos", "pinned", "new_pos")
+    """Every entry with its new 1-based position; pos is kept unchanged."""
+    return prioritized_entries(spark, source_dir, with_label=False).select("entry_id", "menu_id", "pos", "pinned", "new_pos")
 
 
 def menu_top_entries(spark: SparkSession, source_dir: str, top: int = 3) -> DataFrame:
@@ -29,7 +34,7 @@ def menu_top_entries(spark: SparkSession, source_dir: str, top: int = 3) -> Data
 
 def menu_moved_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Menus, entries, pinned entries and entries whose position changes."""
-    ranked = prioritized_entries(spark, source_dir)
+    ranked = prioritized_entries(spark, source_dir, with_label=False)
     return ranked.agg(
         F.countDistinct("menu_id").alias("menus"),
         F.count(F.lit(1)).alias("entries"),
