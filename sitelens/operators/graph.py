@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.storage import ensure_checkpoint_dir
+from sitelens.workers import ship_package
 
 CHECKPOINT_EVERY = 10
 
@@ -22,24 +26,12 @@ def _cut(df: DataFrame, i: int) -> DataFrame:
     return df.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else df
 
 
-def page_rank(
-    spark: SparkSession,
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-) -> DataFrame:
-    """PageRank with uniform teleport and dangling mass spread over all nodes.
-
-    ``nodes(node)``, ``edges(src, dst)`` (distinct, no self loops, both ends
-    nodes).  Returns ``(node, rank)`` with ranks summing to 1, the unique
-    solution of ``r = (1-d)/N + d * (M r + D/N)``.
+def _iterate_scores(nodes: DataFrame, edges: DataFrame, damping: float, tol: float) -> DataFrame:
+    """Distributed fixed point of ``y = 1 + d * M y``: ``(node, y)``.
 
-    That solution is ``y / sum(y)`` where ``y = 1 + d * M y``, which needs no
-    global sum per iteration: the iteration count follows from the contraction
-    rate (``d**k < tol``), and only the final normalisation is a global sum.
+    One join and one aggregation per iteration; the iteration count follows
+    from the contraction rate (``d**k < tol``).
     """
-    ensure_checkpoint_dir(spark)
     iterations = max(1, math.ceil(math.log(tol) / math.log(damping)))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = (
@@ -59,18 +51,99 @@ def page_rank(
             "node", (F.lit(1.0) + F.coalesce(F.col("_c"), F.lit(0.0))).alias("y")
         )
         y = _cut(y, i)
-    total = y.agg(F.sum("y").alias("_total"))
-    return y.join(F.broadcast(total)).select("node", (F.col("y") / F.col("_total")).alias("rank"))
+    return y
 
 
-def bfs_distances(spark: SparkSession, sources: DataFrame, edges: DataFrame, max_depth: int = 10_000) -> DataFrame:
-    """Shortest hop count from any source node: ``(node, dist)``.
+def _solve_group(damping: float, tol: float):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        node_rows = pdf[pdf["kind"] == "n"]
+        names = node_rows["node"].to_numpy()
+        index = {n: i for i, n in enumerate(names)}
+        e = pdf[pdf["kind"] == "e"]
+        src = np.array([index[v] for v in e["src"]], dtype=np.int64)
+        dst = np.array([index[v] for v in e["dst"]], dtype=np.int64)
+        n = len(names)
+        y = np.ones(n)
+        if len(src):
+            weight = damping / np.bincount(src, minlength=n)[src]
+            for _ in range(10_000):
+                nxt = 1.0 + np.bincount(dst, weights=weight * y[src], minlength=n)
+                done = np.max(np.abs(nxt - y)) <= tol * np.max(nxt)
+                y = nxt
+                if done:
+                    break
+        return pd.DataFrame({"node": names, "y": y})
+
+    return run
+
+
+def page_rank(
+    spark: SparkSession,
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-12,
+    max_group_nodes: int = 200_000,
+) -> DataFrame:
+    """PageRank with uniform teleport and dangling mass spread over all nodes.
+
+    ``nodes(node, group)`` and ``edges(src, dst)`` (distinct, no self loops,
+    both ends nodes of the same group; for link graphs the group is the site).
+    Returns ``(node, rank)`` with ranks summing to 1: the unique solution of
+    ``r = (1-d)/N + d * (M r + D/N)``, where ``D`` is the rank held by nodes
+    without out-links.
 
-    ``sources(node)``, ``edges(src, dst)``.  Expands one frontier per
-    iteration with a join and an anti-join against the visited set; stops
-    when the frontier is empty.
+    That solution is ``y / sum(y)`` with ``y = 1 + d * M y``.  ``M`` never links
+    two groups, so ``y`` is solved per group: groups of at most
+    ``max_group_nodes`` nodes (counted first) are solved inside one task with
+    numpy; larger groups are iterated as distributed joins.  Only the final
+    normalisation is global, a single sum.
     """
     ensure_checkpoint_dir(spark)
+    ship_package()
+    sizes = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.filter(F.col("_n") <= max_group_nodes).select("group")
+    e = edges.join(nodes.select(F.col("node").alias("src"), "group"), on="src")
+    parts = (
+        nodes.join(small, on="group", how="left_semi")
+        .select("group", "node", F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
+                F.lit("n").alias("kind"))
+        .unionByName(
+            e.join(small, on="group", how="left_semi").select(
+                "group", F.lit(None).cast("string").alias("node"), "src", "dst", F.lit("e").alias("kind")
+            )
+        )
+    )
+    scores = parts.groupBy("group").applyInPandas(_solve_group(damping, tol), "node string, y double")
+    big = sizes.filter(F.col("_n") > max_group_nodes).select("group")
+    if big.limit(1).count():
+        big_nodes = nodes.join(big, on="group", how="left_semi").select("node")
+        big_edges = e.join(big, on="group", how="left_semi").select("src", "dst")
+        scores = scores.unionByName(_iterate_scores(big_nodes, big_edges, damping, tol))
+    scores = scores.checkpoint(eager=True)
+    total = scores.agg(F.sum("y").alias("t")).first()["t"]
+    return scores.select("node", (F.col("y") / F.lit(total)).alias("rank"))
+
+
+def _bfs_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    from collections import deque
+
+    adjacency: dict[str, list[str]] = {}
+    for src, dst in zip(pdf["src"], pdf["dst"]):
+        if src is not None and dst is not None:
+            adjacency.setdefault(src, []).append(dst)
+    dist = {n: 0 for n in pdf.loc[pdf["kind"] == "s", "node"]}
+    queue = deque(dist)
+    while queue:
+        u = queue.popleft()
+        for v in adjacency.get(u, ()):
+            if v not in dist:
+                dist[v] = dist[u] + 1
+                queue.append(v)
+    return pd.DataFrame({"node": list(dist), "dist": list(dist.values())})
+
+
+def _bfs_distributed(sources: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
     e = edges.select("src", "dst").distinct().repartition("src").checkpoint(eager=True)
     visited = sources.select("node").distinct().withColumn("dist", F.lit(0)).checkpoint(eager=True)
     frontier = visited.select("node")
@@ -89,3 +162,38 @@ def bfs_distances(spark: SparkSession, sources: DataFrame, edges: DataFrame, max
         visited = visited.unionByName(nxt.withColumn("dist", F.lit(depth))).checkpoint(eager=True)
         frontier = nxt
     return visited
+
+
+def bfs_distances(
+    spark: SparkSession,
+    sources: DataFrame,
+    edges: DataFrame,
+    max_group_edges: int = 2_000_000,
+    max_depth: int = 10_000,
+) -> DataFrame:
+    """Shortest hop count from the source nodes: ``(node, dist)`` for reached nodes.
+
+    ``sources(node, group)``, ``edges(src, dst, group)``; edges never leave
+    their group.  Groups with at most ``max_group_edges`` edges (counted
+    first) are searched inside one task; larger groups expand one frontier
+    per iteration with a join and an anti-join against the visited set.
+    """
+    ensure_checkpoint_dir(spark)
+    ship_package()
+    sizes = edges.groupBy("group").agg(F.count(F.lit(1)).alias("_m"))
+    big = sizes.filter(F.col("_m") > max_group_edges).select("group")
+    small_sources = sources.join(big, on="group", how="left_anti")
+    small_edges = edges.join(big, on="group", how="left_anti")
+    parts = small_sources.select(
+        "group", "node", F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
+        F.lit("s").alias("kind"),
+    ).unionByName(
+        small_edges.select("group", F.lit(None).cast("string").alias("node"), "src", "dst", F.lit("e").alias("kind"))
+    )
+    dist = parts.groupBy("group").applyInPandas(_bfs_group, "node string, dist int")
+    if big.limit(1).count():
+        far = _bfs_distributed(
+            sources.join(big, on="group", how="left_semi"), edges.join(big, on="group", how="left_semi"), max_depth
+        )
+        dist = dist.unionByName(far.select("node", F.col("dist").cast("int")))
+    return dist

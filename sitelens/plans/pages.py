@@ -20,7 +20,7 @@ from sitelens.operators.links import (
 )
 from sitelens.operators.sequence import sequence_scan
 from sitelens.sources import read_table
-from sitelens.storage import job_dir, read_snapshot, write_snapshot
+from sitelens.storage import ensure_checkpoint_dir, job_dir, read_snapshot, write_snapshot
 
 UPSERT_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 MENU_COLUMNS = ["url", "host", "page_id", "fetched_at", "n_links", "menu_html"]
@@ -213,20 +213,26 @@ def nav_distinct_hrefs_approx(spark: SparkSession, source_dir: str, rsd: float =
 
 
 def _link_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (url, host) with a good fetch and distinct internal nav-link edges.
+
+    Both are checkpointed: iterative algorithms read them many times, and the
+    pages are parsed only once.
+    """
     fetches, links = latest_good_links(pages)
-    nodes = fetches.select(F.col("url").alias("node"), "host")
+    nodes = fetches.select(F.col("url").alias("node"), "host").checkpoint(eager=True)
     edges = links.select(
         F.col("url").alias("src"), internal_target(F.col("href"), F.col("host")).alias("dst")
-    ).filter(F.col("dst").isNotNull() & (F.col("dst") != F.col("src"))).distinct()
+    ).filter(F.col("dst").isNotNull() & (F.col("dst") != F.col("src"))).distinct().checkpoint(eager=True)
     return nodes, edges
 
 
 def nav_link_graph_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of crawled urls over the internal navigation-link graph."""
+    ensure_checkpoint_dir(spark)
     nodes, edges = _link_graph(_pages(spark, source_dir))
     node_ids = nodes.select("node")
     edges = edges.join(node_ids.withColumnRenamed("node", "dst"), on="dst", how="left_semi")
-    ranks = page_rank(spark, node_ids, edges)
+    ranks = page_rank(spark, nodes.select("node", F.col("host").alias("group")), edges)
     in_links = edges.groupBy(F.col("dst").alias("node")).agg(F.countDistinct("src").alias("in_links"))
     return nodes.join(ranks, on="node").join(in_links, on="node", how="left").select(
         F.col("node").alias("url"), "host", "rank", F.coalesce(F.col("in_links"), F.lit(0)).alias("in_links")
@@ -235,10 +241,14 @@ def nav_link_graph_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nav_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Navigation clicks from the site's home page to every fetched url."""
+    ensure_checkpoint_dir(spark)
     pages = _pages(spark, source_dir)
     nodes, edges = _link_graph(pages)
-    roots = nodes.filter(F.col("node") == F.concat(F.lit("https://"), F.col("host"), F.lit("/"))).select("node")
-    dist = bfs_distances(spark, roots, edges)
+    roots = nodes.filter(F.col("node") == F.concat(F.lit("https://"), F.col("host"), F.lit("/"))).select(
+        "node", F.col("host").alias("group")
+    )
+    site_edges = edges.join(nodes.select(F.col("node").alias("src"), F.col("host").alias("group")), on="src")
+    dist = bfs_distances(spark, roots, site_edges)
     urls = pages.select("url", "host").dropDuplicates(["url"])
     return urls.join(dist.withColumnRenamed("node", "url"), on="url", how="left").select(
         "url", "host", F.col("dist").cast("int").alias("clicks")
