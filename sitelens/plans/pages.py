@@ -274,3 +274,67 @@ FROM site_pages
 WHERE starts_with(url, 'https://' || host || '/') AND http_status BETWEEN 100 AND 599
   AND NOT (http_status = 200 AND (html IS NULL OR html = ''))
 """
+
+
+NEAR_DUPLICATE_MIN_SIMILARITY = 0.8
+
+
+def _menu_tokens(links: DataFrame) -> DataFrame:
+    """One token per distinct (depth, href, normalised text) link of a fetch."""
+    text = F.trim(F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"\s+", " "))
+    token = F.concat_ws("\u0001", F.col("depth").cast("string"), F.coalesce(F.col("href"), F.lit("\u0000")), text)
+    return links.select("page_id", token.alias("token")).distinct()
+
+
+def nav_menu_near_duplicates(spark: SparkSession, source_dir: str, min_similarity: float = NEAR_DUPLICATE_MIN_SIMILARITY) -> DataFrame:
+    """Pages whose menu is nearly, but not exactly, their site's usual menu.
+
+    Template drift shows up as pages whose current menu (latest good fetch)
+    differs slightly from the menu most pages of the site share.  Each page's
+    menu is compared with that site template only, so the work is one join
+    of link tokens per page rather than a comparison of every page pair.
+    Similarity is the exact Jaccard index of the two sets of links, a link
+    being (depth, href, text with white space collapsed).
+
+    Columns: host, url, page_id, template_page_id, template_urls (pages
+    sharing the template), similarity, links_added, links_missing.
+    """
+    ensure_checkpoint_dir(spark)
+    fetches, links = latest_good_links(_pages(spark, source_dir))
+    # Links feed both the menus and the link tokens: parse the pages once.
+    links = links.checkpoint(eager=True)
+    menus = menus_of_fetches(fetches, links.drop("url", "host")).withColumn("_h", F.sha2("menu_html", 256))
+    per_variant = menus.groupBy("host", "_h").agg(
+        F.count(F.lit(1)).alias("_urls"), F.min("page_id").alias("_rep")
+    )
+    top = F.row_number().over(Window.partitionBy("host").orderBy(F.col("_urls").desc(), F.col("_h")))
+    # One row per site (its most common menu): a small, per-site table.
+    template = per_variant.withColumn("_rk", top).filter("_rk = 1").select(
+        "host", F.col("_h").alias("_th"), F.col("_rep").alias("template_page_id"), F.col("_urls").alias("template_urls")
+    )
+    tokens = _menu_tokens(links)
+    candidates = menus.join(template, on="host").filter(F.col("_h") != F.col("_th"))
+    page_tokens = candidates.select("host", "page_id").join(tokens, on="page_id")
+    tmpl_tokens = template.select("host", F.col("template_page_id").alias("page_id")).join(tokens, on="page_id").select(
+        "host", "token", F.lit(True).alias("_in_t")
+    )
+    both = page_tokens.join(tmpl_tokens, on=["host", "token"], how="left")
+    per_page = both.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_in_t"), 1)).alias("_common")
+    )
+    t_size = tmpl_tokens.groupBy("host").agg(F.count(F.lit(1)).alias("_tn"))
+    scored = (
+        candidates.join(per_page, on="page_id", how="left")
+        .join(t_size, on="host", how="left")
+        .select(
+            "host", "url", "page_id", "template_page_id", "template_urls",
+            F.coalesce("_n", F.lit(0)).alias("_n"), F.coalesce("_common", F.lit(0)).alias("_c"),
+            F.coalesce("_tn", F.lit(0)).alias("_tn"),
+        )
+    )
+    union = F.col("_n") + F.col("_tn") - F.col("_c")
+    similarity = F.when(union > 0, F.col("_c") / union).otherwise(F.lit(1.0))
+    return scored.select(
+        "host", "url", "page_id", "template_page_id", "template_urls", similarity.alias("similarity"),
+        (F.col("_n") - F.col("_c")).alias("links_added"), (F.col("_tn") - F.col("_c")).alias("links_missing"),
+    ).filter(F.col("similarity") >= min_similarity)

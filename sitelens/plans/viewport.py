@@ -247,3 +247,50 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date, edge, count(*)::BIGINT A
        count(DISTINCT user_id)::BIGINT AS users
 FROM t GROUP BY 1, 2
 """
+
+
+PLAUSIBLE_WIDTHS = (1, 9999)
+
+
+def width_breakpoint_learning(spark: SparkSession, source_dir: str, k: int = 7, seed: int = 42) -> DataFrame:
+    """Learn ``k`` width bands from observed viewport widths.
+
+    Widths are first reduced to a histogram (one row per distinct width with
+    its event count, computed with a partial aggregation), then clustered
+    with Spark ML's weighted k-means in one dimension.  Band boundaries lie
+    half way between neighbouring cluster centres, rounded down to whole
+    pixels; the first band is open below and the last open above.  Junk
+    widths (zero, negative, 10000 and more) are left out.
+
+    Columns: band (``learned_1`` ... from narrow to wide), lo, hi, center,
+    events, share, fixed_band (the fixed band holding the centre).
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    fixed = _bands(spark, source_dir)
+    lo_ok, hi_ok = PLAUSIBLE_WIDTHS
+    events = distinct_events(_viewports(spark, source_dir)).filter(F.col("width").between(lo_ok, hi_ok))
+    hist = events.groupBy("width").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    vec = VectorAssembler(inputCols=["width"], outputCol="features").transform(hist.withColumn("width", F.col("width").cast("double")))
+    model = KMeans(k=k, seed=seed, weightCol="n", featuresCol="features", maxIter=100, tol=1e-6).fit(vec)
+    centers = sorted(float(c[0]) for c in model.clusterCenters())
+    cuts = [int((a + b) // 2) for a, b in zip(centers, centers[1:])]
+    rows = []
+    for i, c in enumerate(centers):
+        lo = None if i == 0 else cuts[i - 1] + 1
+        hi = None if i == len(centers) - 1 else cuts[i]
+        rows.append((f"learned_{i + 1}", lo, hi, c))
+    learned = spark.createDataFrame(rows, "band string, lo int, hi int, center double")
+    from sitelens.functions.bands import Band
+
+    learned_bands = [Band(name, lo, hi) for name, lo, hi, _c in rows]
+    counts = events.groupBy(band_of(F.col("width").cast("int"), learned_bands).alias("band")).agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    total = F.sum("events").over(Window.partitionBy())
+    return learned.join(counts, on="band", how="left").select(
+        "band", "lo", "hi", "center", F.coalesce("events", F.lit(0)).alias("events"),
+        (F.coalesce("events", F.lit(0)) / total).alias("share"),
+        band_of(F.col("center"), fixed).alias("fixed_band"),
+    )
