@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.functions.time import delay_over, seconds_between, utc_date
+from sitelens.functions.time import delay_over, seconds_between, time_split, utc_date
 from sitelens.sources import read_table
 from sitelens.sources.tables import LOGS
 
 LATE_SECONDS = 600
 SESSION_GAP = "30 minutes"
+SESSION_GAP_SECONDS = 1800
 
 
 def all_logs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,19 +64,31 @@ def user_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_sessions(spark: SparkSession, source_dir: str, split_seconds: int = 3600) -> DataFrame:
     """Sessions per visitor over all logs, split by more than 30 minutes of inactivity.
 
-    ``session_window`` merges partial sessions inside each task before the
-    shuffle, so a very active visitor arrives at the final merge as a few
-    partial sessions rather than as all of its events.
+    Two ``session_window`` aggregations keep a very active visitor from
+    landing in one task: the first builds session pieces per (visitor, hour
+    slice), so one visitor's events are spread over its slices; the second
+    merges pieces whose gap is at most 30 minutes, using a per-piece gap of
+    ``(end - start) + 30 minutes`` so a piece's window reaches 30 minutes
+    past its last event.  The second step sees one row per piece.
     """
-    events = _known_visitor_events(spark, source_dir)
-    return events.groupBy("user_id", F.session_window("ts", SESSION_GAP).alias("s")).agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("log") == "click_log", 1)).alias("clicks"),
+    events = _known_visitor_events(spark, source_dir).withColumn("_split", time_split(F.col("ts"), split_seconds))
+    pieces = events.groupBy("user_id", "_split", F.session_window("ts", SESSION_GAP).alias("s")).agg(
+        F.min("ts").alias("p_start"),
+        F.max("ts").alias("p_end"),
+        F.count(F.lit(1)).alias("p_events"),
+        F.count(F.when(F.col("log") == "click_log", 1)).alias("p_clicks"),
+    )
+    span_us = F.unix_micros("p_end") - F.unix_micros("p_start") + SESSION_GAP_SECONDS * 1_000_000
+    zero = F.lit(0)
+    gap = F.make_interval(zero, zero, zero, zero, zero, zero, (span_us / 1_000_000).cast("decimal(18,6)"))
+    return pieces.groupBy("user_id", F.session_window("p_start", gap).alias("s")).agg(
+        F.min("p_start").alias("session_start"),
+        F.max("p_end").alias("session_end"),
+        F.sum("p_events").alias("events"),
+        F.sum("p_clicks").alias("clicks"),
     ).select("user_id", "session_start", "session_end", "events", "clicks")
 
 
