@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitelens.functions.text import count_literal, replace_literal
 
@@ -38,11 +39,19 @@ def text_rewrite(df: DataFrame, col: str, rules: Sequence[tuple[str, str | None]
 
     Each rule replaces every occurrence of its search string, found left to
     right without overlap and without rescanning its own output; a ``None``
-    replacement deletes.  Null texts stay null (and are not changed).
+    replacement deletes.  Null texts stay null (and are not changed).  An
+    ``array<string>`` column is rewritten element by element.
     """
-    out = F.col(col)
-    for search, replacement in rules:
-        out = replace_literal(out, search, replacement)
+
+    def apply(text):
+        for search, replacement in rules:
+            text = replace_literal(text, search, replacement)
+        return text
+
+    if isinstance(df.schema[col].dataType, T.ArrayType):
+        out = F.transform(F.col(col), apply)
+    else:
+        out = apply(F.col(col))
     res = df.withColumn("_rewritten", out)
     if changed:
         res = res.withColumn(changed, F.coalesce(F.col("_rewritten") != F.col(col), F.lit(False)))

@@ -248,6 +248,8 @@ def test_text_rewrite_and_hits(spark):
     df = spark.createDataFrame([(1, "aaa"), (2, "aaaa"), (3, None)], "id int, t string")
     out = {r["id"]: (r["t"], r["changed"]) for r in text_rewrite(df, "t", [("aa", "b")]).collect()}
     assert out == {1: ("ba", True), 2: ("bb", True), 3: (None, False)}
+    lists = spark.createDataFrame([(["a", "aa", None],)], "t array<string>")
+    assert text_rewrite(lists, "t", [("a", "aa")]).first()["t"] == ["aa", "aaaa", None]
     svg = spark.createDataFrame([("<#%>",)], "t string")
     assert svg.select(rewrite(F.col("t"), SVG_URL_RULES).alias("r")).first()["r"] == "%3C%23%25%3E"
     hits = {r["rule_id"]: (r["hits"], r["rows"]) for r in rule_hits(df, "t", [(1, 1, "aa", "a"), (2, 2, "aa", None)]).collect()}
