@@ -22,15 +22,14 @@ from sitelens.workers import ship_package
 CHECKPOINT_EVERY = 10
 
 
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    return df.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else df
-
-
 def _iterate_scores(nodes: DataFrame, edges: DataFrame, damping: float, tol: float) -> DataFrame:
     """Distributed fixed point of ``y = 1 + d * M y``: ``(node, y)``.
 
-    One join and one aggregation per iteration; the iteration count follows
-    from the contraction rate (``d**k < tol``).
+    One join and one aggregation per iteration.  Every ``CHECKPOINT_EVERY``
+    iterations ``y`` is checkpointed and compared with the previous checkpoint;
+    iteration stops once ``max|change| <= tol * max(y)`` (the rule of the
+    in-task solver) or after the worst-case count from the contraction rate
+    (``d**k < tol``).
     """
     iterations = max(1, math.ceil(math.log(tol) / math.log(damping)))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
@@ -40,7 +39,8 @@ def _iterate_scores(nodes: DataFrame, edges: DataFrame, damping: float, tol: flo
         .repartition("src")
         .checkpoint(eager=True)
     )
-    y = nodes.select("node", F.lit(1.0).alias("y"))
+    y = nodes.select("node", F.lit(1.0).alias("y")).checkpoint(eager=True)
+    saved = y
     for i in range(1, iterations + 1):
         contrib = (
             weighted.join(y.withColumnRenamed("node", "src"), on="src")
@@ -50,7 +50,14 @@ def _iterate_scores(nodes: DataFrame, edges: DataFrame, damping: float, tol: flo
         y = nodes.join(contrib.withColumnRenamed("dst", "node"), on="node", how="left").select(
             "node", (F.lit(1.0) + F.coalesce(F.col("_c"), F.lit(0.0))).alias("y")
         )
-        y = _cut(y, i)
+        if i % CHECKPOINT_EVERY == 0:
+            y = y.checkpoint(eager=True)
+            gap = y.join(saved.withColumnRenamed("y", "_prev"), on="node").agg(
+                F.max(F.abs(F.col("y") - F.col("_prev"))).alias("change"), F.max("y").alias("top")
+            ).first()
+            saved = y
+            if gap["change"] is None or gap["change"] <= tol * gap["top"]:
+                break
     return y
 
 
@@ -83,7 +90,7 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_group_nodes: int = 200_000,
+    max_group_rows: int = 2_000_000,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
@@ -95,27 +102,24 @@ def page_rank(
 
     That solution is ``y / sum(y)`` with ``y = 1 + d * M y``.  ``M`` never links
     two groups, so ``y`` is solved per group: groups of at most
-    ``max_group_nodes`` nodes (counted first) are solved inside one task with
-    numpy; larger groups are iterated as distributed joins.  Only the final
-    normalisation is global, a single sum.
+    ``max_group_rows`` nodes plus edges (counted first) are solved inside one
+    task with numpy; larger groups are iterated as distributed joins.  Only
+    the final normalisation is global, a single sum.
     """
     ensure_checkpoint_dir(spark)
     ship_package()
-    sizes = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.filter(F.col("_n") <= max_group_nodes).select("group")
     e = edges.join(nodes.select(F.col("node").alias("src"), "group"), on="src")
-    parts = (
-        nodes.join(small, on="group", how="left_semi")
-        .select("group", "node", F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
-                F.lit("n").alias("kind"))
-        .unionByName(
-            e.join(small, on="group", how="left_semi").select(
-                "group", F.lit(None).cast("string").alias("node"), "src", "dst", F.lit("e").alias("kind")
-            )
-        )
+    parts = nodes.select(
+        "group", "node", F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
+        F.lit("n").alias("kind"),
+    ).unionByName(
+        e.select("group", F.lit(None).cast("string").alias("node"), "src", "dst", F.lit("e").alias("kind"))
     )
-    scores = parts.groupBy("group").applyInPandas(_solve_group(damping, tol), "node string, y double")
-    big = sizes.filter(F.col("_n") > max_group_nodes).select("group")
+    # Size of each group as the rows one task would receive: nodes and edges.
+    sizes = parts.groupBy("group").agg(F.count(F.lit(1)).alias("_rows"))
+    big = sizes.filter(F.col("_rows") > max_group_rows).select("group")
+    small_parts = parts.join(big, on="group", how="left_anti")
+    scores = small_parts.groupBy("group").applyInPandas(_solve_group(damping, tol), "node string, y double")
     if big.limit(1).count():
         big_nodes = nodes.join(big, on="group", how="left_semi").select("node")
         big_edges = e.join(big, on="group", how="left_semi").select("src", "dst")
@@ -168,29 +172,30 @@ def bfs_distances(
     spark: SparkSession,
     sources: DataFrame,
     edges: DataFrame,
-    max_group_edges: int = 2_000_000,
+    max_group_rows: int = 2_000_000,
     max_depth: int = 10_000,
 ) -> DataFrame:
     """Shortest hop count from the source nodes: ``(node, dist)`` for reached nodes.
 
     ``sources(node, group)``, ``edges(src, dst, group)``; edges never leave
-    their group.  Groups with at most ``max_group_edges`` edges (counted
-    first) are searched inside one task; larger groups expand one frontier
-    per iteration with a join and an anti-join against the visited set.
+    their group.  Groups with at most ``max_group_rows`` sources plus edges
+    (counted first) are searched inside one task; larger groups expand one
+    frontier per iteration with a join and an anti-join against the visited
+    set.
     """
     ensure_checkpoint_dir(spark)
     ship_package()
-    sizes = edges.groupBy("group").agg(F.count(F.lit(1)).alias("_m"))
-    big = sizes.filter(F.col("_m") > max_group_edges).select("group")
-    small_sources = sources.join(big, on="group", how="left_anti")
-    small_edges = edges.join(big, on="group", how="left_anti")
-    parts = small_sources.select(
+    parts = sources.select(
         "group", "node", F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
         F.lit("s").alias("kind"),
     ).unionByName(
-        small_edges.select("group", F.lit(None).cast("string").alias("node"), "src", "dst", F.lit("e").alias("kind"))
+        edges.select("group", F.lit(None).cast("string").alias("node"), "src", "dst", F.lit("e").alias("kind"))
     )
-    dist = parts.groupBy("group").applyInPandas(_bfs_group, "node string, dist int")
+    # Size of each group as the rows one task would receive: sources and edges.
+    sizes = parts.groupBy("group").agg(F.count(F.lit(1)).alias("_rows"))
+    big = sizes.filter(F.col("_rows") > max_group_rows).select("group")
+    small_parts = parts.join(big, on="group", how="left_anti")
+    dist = small_parts.groupBy("group").applyInPandas(_bfs_group, "node string, dist int")
     if big.limit(1).count():
         far = _bfs_distributed(
             sources.join(big, on="group", how="left_semi"), edges.join(big, on="group", how="left_semi"), max_depth
