@@ -62,29 +62,11 @@ def nav_links(pages: DataFrame, container: str = "nav") -> DataFrame:
     ship_package()
     src = pages.select("page_id", "html").filter(F.col("html").isNotNull() & (F.length("html") > 0))
     src = src.filter(F.lower(F.col("html")).contains(container.lower()))
-    return src.select("page_id", markup_through_last_container(F.col("html"), container).alias("html")).mapInPandas(
+    return src.select("page_id", "html").mapInPandas(
         _extract(container), LINK_SCHEMA
     )
 
 
-def markup_through_last_container(html: Column, container: str = "nav") -> Column:
-    """The page up to its last container end tag, when no container opens after it.
-
-    Nothing after the last ``</nav>`` can hold a navigation link, so only the
-    part before it is sent to Python (page bodies usually follow the menu).
-    When a container opens after the last end tag, or there is no end tag,
-    the whole page is kept.  Computed in the JVM on the reversed lower-cased
-    page.
-    """
-    tag = container.lower()
-    rev = F.reverse(F.lower(html))
-    close_from_end = F.instr(rev, ("</" + tag)[::-1])
-    open_from_end = F.instr(rev, ("<" + tag)[::-1])
-    cut = F.length(html) - close_from_end + 1
-    keep_prefix = (close_from_end > 0) & ((open_from_end == 0) | (open_from_end > close_from_end))
-    return F.when(keep_prefix, F.concat(F.substring(html, 1, cut), F.lit(">"))).otherwise(html)
-
-
 def render_link(depth: Column, href: Column, target: Column, text: Column) -> Column:
     """Menu markup of one link; empty or null target/href attributes are left out."""
     d = depth.cast("string")

@@ -53,3 +53,25 @@ def test_empty_null_and_nav_free_pages():
 def test_stray_end_tags_are_ignored():
     html = "<nav></li></span><ul><li><a>A</a></li></ul></nav>"
     assert nav_links_of(html) == [(0, None, None, "A")]
+
+
+def test_links_after_an_inner_close_of_an_unclosed_outer_nav_are_kept():
+    # Made-up malformed page: the outer nav is never closed.
+    html = '<nav><nav><a href="/a">A</a></nav><a href="/b">B</a><p>body</p>'
+    assert [h for _d, h, _t, _x in nav_links_of(html, "nav")] == ["/a", "/b"]
+
+
+def test_nav_links_reads_whole_pages(spark):
+    from sitelens.operators.links import nav_links
+
+    # Made-up pages: links follow the last end tag inside a still-open container.
+    pages = spark.createDataFrame(
+        [
+            (1, '<nav><nav><a href="/a">A</a></nav><a href="/b">B</a>'),
+            (2, '<nav><a href="/c">C</a></nav><main>' + "x" * 5000 + '</main><nav><a href="/d">D</a>'),
+            (3, "<p>no menu</p>"),
+        ],
+        "page_id long, html string",
+    )
+    got = sorted((r["page_id"], r["link_pos"], r["href"]) for r in nav_links(pages).collect())
+    assert got == [(1, 0, "/a"), (1, 1, "/b"), (2, 0, "/c"), (2, 1, "/d")]
