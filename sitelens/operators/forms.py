@@ -116,9 +116,10 @@ def clean_submissions(values: DataFrame, submissions: DataFrame, specs: DataFram
     row per (submission_id, field_id): submission_id, form_id, field_id, name,
     value.
     """
-    # One hash partitioning on submission_id serves the copy removal, the join
-    # with submissions and the per-pair conflict count.
-    vals = values.select("submission_id", "field_id", "value").repartition("submission_id").dropDuplicates()
+    # Copies are removed before anything is shuffled by submission (the
+    # aggregation keeps one row per copy group in every map task), so a row
+    # replayed many times never lands whole in one task.
+    vals = values.select("submission_id", "field_id", "value").dropDuplicates()
     subs = submissions.select("submission_id", F.col("form_id").alias("_sub_form_id"))
     spec = dimension(
         specs.select(

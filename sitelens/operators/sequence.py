@@ -150,15 +150,24 @@ def prepare_events(
     split: str = "_split",
     event_key: str = "event_id",
 ) -> DataFrame:
-    """Add the slice column, co-locate (key, slice) and drop replayed copies.
-
-    Copies of an event are identical rows, so they share key and slice; after
-    the one hash repartition on (key, slice), replay removal and every later
-    window of ``sequence_scan`` run without another full shuffle.
+    """Add the slice column, drop replayed copies and co-locate (key, slice).
+
+    Copies are removed first: the aggregation keeps one row per event in every
+    map task before its shuffle, so an event replayed a great many times never
+    sends all its copies to one task.  The row kept is the smallest of an
+    event's rows (they are identical copies); a deterministic choice lets
+    Spark run the shared input once for both branches of ``sequence_scan``.
+    The surviving rows are then hash partitioned on (key, slice) once, and
+    every window of ``sequence_scan`` runs on that partitioning.
     """
     part = list(keys) + [split]
-    return (
-        df.withColumn(split, split_col)
-        .repartition(*part)
-        .dropDuplicates(part + [event_key])
-    )
+    with_split = df.withColumn(split, split_col)
+    group = part + [event_key]
+    rest = [c for c in with_split.columns if c not in group]
+    if rest:
+        deduped = with_split.groupBy(*group).agg(F.min(F.struct(*rest)).alias("_row")).select(
+            *group, *[F.col(f"_row.{c}").alias(c) for c in rest]
+        )
+    else:
+        deduped = with_split.distinct()
+    return deduped.select(*with_split.columns).repartition(*part)

@@ -50,7 +50,7 @@ def encoded_svg_assets(spark: SparkSession, source_dir: str, rule_set: str = "sv
 
 def style_asset_encode_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every SVG asset as a CSS data-URL value; null bodies to quarantine."""
-    out = out_dir or job_dir(spark, "svg_data_urls")
+    out = out_dir or job_dir(spark, "svg_data_urls", source_dir)
     encoded, quarantine = encoded_svg_assets(spark, source_dir)
     write_snapshot(quarantine, f"{out}/quarantine")
     path = write_snapshot(encoded, f"{out}/encoded")

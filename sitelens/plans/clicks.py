@@ -43,7 +43,7 @@ def click_log_ingest(spark: SparkSession, source_dir: str, out_dir: str | None =
 
     A rerun replaces exactly the day partitions present in the input.
     """
-    out = out_dir or job_dir(spark, "clicks")
+    out = out_dir or job_dir(spark, "clicks", source_dir)
     overwrite_partitions(clean_clicks(_clicks(spark, source_dir)), out, ["event_date"])
     written = spark.read.parquet(out)
     return written.select(
@@ -64,7 +64,7 @@ def click_action_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     The labelled table is written first and the summary is computed from it,
     so the day counts always agree with the labels.  Returns the summary.
     """
-    out = out_dir or job_dir(spark, "click_actions")
+    out = out_dir or job_dir(spark, "click_actions", source_dir)
     clicks = distinct_events(_clicks(spark, source_dir).select("event_id", "user_id", "ts", "href", "target"))
     labelled = clicks.select("event_id", "user_id", "ts", click_action(F.col("href"), F.col("target"), panel_id).alias("action"))
     labels_path = write_snapshot(labelled, f"{out}/labels")

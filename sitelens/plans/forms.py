@@ -72,7 +72,7 @@ def form_spec_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     specs = _specs(spark, source_dir)
     spec = dimension(specs.select("field_id", F.col("form_id").alias("_spec_form")))
     subs = _subs(spark, source_dir).select("submission_id", "form_id")
-    vals = _values(spark, source_dir).select("submission_id", "field_id", "value").repartition("submission_id").dropDuplicates()
+    vals = _values(spark, source_dir).select("submission_id", "field_id", "value").dropDuplicates()
     rows = vals.join(subs, on="submission_id", how="inner").join(spec, on="field_id", how="left")
     per_pair = rows.groupBy("form_id", "submission_id", "field_id").agg(
         F.count(F.lit(1)).alias("n"), F.first("_spec_form").alias("_spec_form")
@@ -124,7 +124,7 @@ def form_submission_clean_job(spark: SparkSession, source_dir: str, out_dir: str
 
     Returns the cleaned table as written.
     """
-    out = out_dir or job_dir(spark, "form_values_clean")
+    out = out_dir or job_dir(spark, "form_values_clean", source_dir)
     clean, quarantine = clean_tables(spark, source_dir)
     write_snapshot(quarantine, f"{out}/quarantine")
     path = write_snapshot(clean, f"{out}/clean", partition_by=["form_id"])
@@ -162,7 +162,7 @@ def form_reset_job(spark: SparkSession, source_dir: str, out_dir: str | None = N
     the unchosen rows as they were plus the reset chosen rows.  Resetting is
     idempotent, so rerunning the job yields the same table.
     """
-    out = out_dir or job_dir(spark, "form_values_clean")
+    out = out_dir or job_dir(spark, "form_values_clean", source_dir)
     current = read_snapshot(spark, f"{out}/clean")
     if current is None:
         form_submission_clean_job(spark, source_dir, out)

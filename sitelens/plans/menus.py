@@ -58,7 +58,7 @@ def menu_label_orders(ranked: DataFrame) -> DataFrame:
 
 def menu_priority_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the re-ranked entries (pos kept) and each menu's new label order."""
-    out = out_dir or job_dir(spark, "menu_priority")
+    out = out_dir or job_dir(spark, "menu_priority", source_dir)
     ranked_path = write_snapshot(
         prioritized_entries(spark, source_dir).select("entry_id", "menu_id", "pos", "pinned", "label", "new_pos", "orig_rank"),
         f"{out}/entries",

@@ -64,7 +64,7 @@ def validate_fetches(pages: DataFrame) -> DataFrame:
 
 def page_fetch_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write valid fetches partitioned by fetch_date, invalid ones to quarantine."""
-    out = out_dir or job_dir(spark, "page_fetches")
+    out = out_dir or job_dir(spark, "page_fetches", source_dir)
     checked = validate_fetches(_pages(spark, source_dir))
     write_snapshot(checked.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
     path = write_snapshot(checked.filter(F.col("reason").isNull()).drop("reason"), f"{out}/fetches", ["fetch_date"])
@@ -91,7 +91,7 @@ def current_menus(pages: DataFrame) -> DataFrame:
 
 def nav_menu_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the menu table keyed by url (a new committed snapshot) and return it."""
-    out = out_dir or job_dir(spark, "menus")
+    out = out_dir or job_dir(spark, "menus", source_dir)
     path = write_snapshot(current_menus(_pages(spark, source_dir)), f"{out}/menus")
     return spark.read.parquet(path).select(*MENU_COLUMNS)
 
@@ -113,7 +113,7 @@ def nav_menu_upsert(spark: SparkSession, source_dir: str, out_dir: str | None =
     only when the batch fetch is newer, so applying a batch twice is a no-op.
     The cutoff reached is recorded next to the table.
     """
-    out = out_dir or job_dir(spark, "menus_incremental")
+    out = out_dir or job_dir(spark, "menus_incremental", source_dir)
     pages = _pages(spark, source_dir)
     cut = F.lit(cutoff)
     current = read_snapshot(spark, f"{out}/menus")

@@ -7,6 +7,7 @@ without that setting gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -33,9 +34,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return checkpoint_root(spark)
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/sitelens/{job}"
+def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Default output folder of a job over one source, under the checkpoint root.
+
+    The folder is keyed by a digest of the source path, so jobs that read back
+    their own earlier output (merges, upserts) never mix tables built from
+    different sources.
+    """
+    key = hashlib.sha256(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/sitelens/{job}/{key}"
 
 
 def new_version() -> str:

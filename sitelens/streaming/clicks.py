@@ -33,7 +33,7 @@ def start_click_count_job(
         hourly_action_counts(stream)
         .writeStream.format("parquet")
         .option("path", table_dir)
-        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "click_counts"))
+        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "click_counts", source_path, table_dir))
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -106,7 +106,7 @@ def start_panel_state_job(
     writer = (
         panel_state_stream(stream)
         .writeStream.foreachBatch(lambda batch, batch_id: append_changes(batch, table_dir, batch_id))
-        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "panel_state"))
+        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "panel_state", source_path, table_dir))
         .outputMode("update")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

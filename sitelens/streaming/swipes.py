@@ -122,7 +122,7 @@ def start_swipe_job(
         swipe_stream(stream)
         .writeStream.format("parquet")
         .option("path", table_dir)
-        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "swipes"))
+        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "swipes", source_path, table_dir))
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

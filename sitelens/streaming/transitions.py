@@ -85,7 +85,7 @@ def start_band_transition_job(
         band_transition_stream(stream, find_band(bands, band), op)
         .writeStream.format("parquet")
         .option("path", table_dir)
-        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "band_transitions"))
+        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "band_transitions", source_path, table_dir))
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -51,3 +51,11 @@ def test_latest_fetch_is_one_aggregation(spark, sf001):
     plan = plan_of(pages.page_latest_fetch(spark, sf001))
     assert "Window" not in plan
     assert "partial_max_by" in plan
+
+
+def test_job_folders_are_keyed_by_source(spark):
+    from sitelens.storage import job_dir
+
+    a = job_dir(spark, "form_values_clean", "/data/site-a")
+    assert a == job_dir(spark, "form_values_clean", "/data/site-a/")
+    assert a != job_dir(spark, "form_values_clean", "/data/site-b")
