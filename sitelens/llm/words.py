@@ -22,7 +22,6 @@ ALPHANUMERIC = ((_BYTES >= 48) & (_BYTES <= 57)) | ((_LOWER >= 97) & (_LOWER <=
 _BLOCK = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
 _WORD = (1 << 64) - 1
-_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -77,10 +76,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tu
     return np.flatnonzero(starts), np.flatnonzero(stops) + 1
 
 
-def word_hashes(texts: pa.Array, letters: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, A-Z folded to a-z, and the offset of each text's first word."""
-    data, offsets = text_bytes(texts)
-    starts, stops = word_spans(data, offsets, letters)
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hash of each byte range, with A-Z folded to a-z if asked."""
+    values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+    values = values[_LOWER] if fold else values
     hashes = np.empty(len(starts), np.uint64)
     block_powers, inverse = _powers(_ODD, _BLOCK + 1), _powers(pow(_ODD, -1, 1 << 64), _BLOCK + 1)
     first = 0
@@ -90,10 +89,17 @@ def word_hashes(texts: pa.Array, letters: np.ndarray = NOT_SPACE) -> tuple[np.nd
         n = int(stops[last - 1] - origin)
         powers = block_powers if n <= _BLOCK else _powers(_ODD, n + 1)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_VALUES[data[origin : origin + n]] * powers[:n], out=sums[1:])
+        np.cumsum(values[data[origin : origin + n]] * powers[:n], out=sums[1:])
         hashes[first:last] = (sums[stops[first:last] - origin] - sums[starts[first:last] - origin]) * inverse[starts[first:last] - origin]
         first = last
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return mix(hashes)
+
+
+def word_hashes(texts: pa.Array, letters: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, A-Z folded to a-z, and the offset of each text's first word."""
+    data, offsets = text_bytes(texts)
+    starts, stops = word_spans(data, offsets, letters)
+    return span_hashes(data, starts, stops), np.searchsorted(starts, offsets)
 
 
 def gram_hashes(words: np.ndarray, n: int, gap: int = 0) -> np.ndarray:
