@@ -8,6 +8,7 @@ the free room of all sequences.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -53,10 +54,26 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.mark = next(t for t in json.loads(definition)["added_tokens"] if t["special"])
         self.numbers: dict[int, int] = {}
         self.ids = np.array([END], np.uint32)
         self.stops = np.array([0, 1])
 
+    def _encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all strings in a row, and how many each has.
+
+        Many strings are encoded as one, with a special token between them,
+        since each call costs more than a short string does.
+        """
+        mark = self.mark["content"]
+        if any(mark in s for s in strings):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            return np.array([i for e in encoded for i in e], np.uint32), np.array([len(e) for e in encoded])
+        joined = [mark.join(strings[k : k + 512]) + mark for k in range(0, len(strings), 512)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.mark["id"])
+        return ids[ids != self.mark["id"]], np.diff(ends, prepend=-1) - 1
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by the end id, and the offset of each text."""
         data, offsets = text_bytes(texts)
@@ -69,11 +86,10 @@ class WordTokenizer:
             places = encoded.indices.to_numpy(zero_copy_only=False)
             first[places[::-1]] = np.arange(len(places))[::-1]
             strings = [data[starts[i] : stops[i]].tobytes().decode("utf-8") for i in first[new]]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            for k in new:
-                self.numbers[keys[k]] = len(self.numbers) + 1
-            self.ids = np.concatenate([self.ids, np.array([i for e in ids for i in e], np.uint32)])
-            self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum([len(e) for e in ids])])
+            ids, sizes = self._encode_strings(strings)
+            self.numbers |= zip([keys[k] for k in new], range(len(self.numbers) + 1, len(self.numbers) + 1 + len(new)))
+            self.ids = np.concatenate([self.ids, ids])
+            self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(sizes)])
         words = np.array([self.numbers[key] for key in keys] + [0])[encoded.indices.to_numpy(zero_copy_only=False)]
         ends = np.searchsorted(starts, offsets[1:])
         words = np.insert(words, ends, 0)  # entry 0 is the end id
