@@ -9,18 +9,18 @@ each hit is extended word by word to the full shared run.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.llm.bitsets import bit_set, may_hold
 from sitelens.llm.words import ALPHANUMERIC, distinct, gram_hashes, gram_starts, small_batches, word_hashes
 
 #: Words in a shared run that count as contamination, and words in a fingerprint.
 SPAN, GRAM = 10, 5
-#: The benchmark's fingerprints are summed up in so many bits, whatever their number; it only saves join rows.
-FILTER_BITS = 24
 
 _SHORT = np.uint64(0x5851F42D4C957F2D)
 _AROUND = SPAN - GRAM  # words on either side of a fingerprint within reach of one window
@@ -81,16 +81,6 @@ def item_fingerprints(items: DataFrame, id_col: str, text_col: str) -> DataFrame
     return found.select("item", "hit.gram", "hit.size", "hit.around").distinct()
 
 
-def _filter(prints: DataFrame) -> np.ndarray:
-    """Bit set of the fingerprints' leading bits: at most 2**18 rows come to the driver."""
-    slot = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    rows = prints.groupBy(F.shiftrightunsigned(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    for row in rows.toLocalIterator():
-        bits[row["word"]] = row["bits"] & ((1 << 64) - 1)
-    return bits
-
-
 def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document id: ``n_words``, ``n_hit`` and the sorted ids of the ``items`` with text in it.
 
@@ -101,17 +91,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     put together.
     """
     prints = item_fingerprints(items, item_col, item_text_col).persist()
-    bits = _filter(prints)
+    bits = bit_set(prints, "gram")
     short = sorted(row["size"] for row in prints.where(F.size("around") == 0).select("size").distinct().toLocalIterator())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def wanted(grams: np.ndarray) -> np.ndarray:
-            slots = grams >> np.uint64(64 - FILTER_BITS)
-            return (bits[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
-
         for batch in small_batches(batches, "text"):
             words, offsets = word_hashes(batch["text"], ALPHANUMERIC)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(np.diff(offsets)), _hits(words, offsets, short, wanted)], ["id", "n_words", "hits"])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(np.diff(offsets)), _hits(words, offsets, short, partial(may_hold, bits))], ["id", "n_words", "hits"])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
