@@ -6,17 +6,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: 2 MB, whatever the number of hashes; a set that fills up only saves fewer rows.
-BITS = 24
+#: 8 MB, whatever the number of hashes; a set that fills up only saves fewer rows.
+BITS = 26
 
 
 def bit_set(hashes: DataFrame, column: str) -> np.ndarray:
-    """The leading bits of all hashes in a long column; at most 2**18 rows come to the driver."""
+    """The leading bits of all hashes in a long column; at most 2**20 rows come to the driver."""
     lead = F.shiftrightunsigned(F.col(column), 64 - BITS)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(`{column}`, {64 - BITS}) & 63 as int))")
     found = np.zeros(1 << BITS - 6, np.uint64)
-    for row in hashes.groupBy(F.shiftrightunsigned(lead, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
-        found[row["word"]] = row["bits"] & ((1 << 64) - 1)
+    rows = hashes.groupBy(F.shiftrightunsigned(lead, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    found[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return found
 
 

@@ -49,14 +49,14 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
 class WordTokenizer:
     """A tokenizer that never joins text across blanks, run once per different blank-separated string."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, end: int = END) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.mark = next(t for t in json.loads(definition)["added_tokens"] if t["special"])
         self.numbers: dict[int, int] = {}
-        self.ids = np.array([END], np.uint32)
+        self.ids = np.array([end], np.uint32)
         self.stops = np.array([0, 1])
 
     def _encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +126,7 @@ def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", size: int = SEQUENCE) -> DataFrame:
+def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", size: int = SEQUENCE, group: int = GROUP) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece; all columns stay.
 
     Pieces are dealt out and ordered by a hash, so a repeated task packs them in
@@ -146,10 +146,10 @@ def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", size: int = SEQUENCE)
 
         for batch in batches:
             while len(batch):
-                part = batch.slice(0, GROUP - sum(map(len, held)))
+                part = batch.slice(0, group - sum(map(len, held)))
                 held.append(part)
                 batch = batch.slice(len(part))
-                if sum(map(len, held)) == GROUP:
+                if sum(map(len, held)) == group:
                     yield from packed()
         if held:
             yield from packed()

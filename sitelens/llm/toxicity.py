@@ -7,7 +7,7 @@ of buckets and weights that travels with the scoring job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,26 +98,46 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     return Model(np.array(row["buckets"], np.int64), np.array(row["weights"]), row["bias"]) if row else Model(np.zeros(0, np.int64), np.zeros(0), 0.0)
 
 
+def _scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:
+    buckets, weights, bias = model.buckets, model.weights, model.bias
+    weight_of = np.zeros(1 << BITS, np.float32)
+    weight_of[buckets] = weights
+
+    def run(texts: pa.Array) -> np.ndarray:
+        hits = []
+        for bucket, text in _features(texts):
+            hit = np.flatnonzero(weight_of[bucket])
+            hits.append(text[hit] << BITS | bucket[hit])
+        hits = distinct(np.concatenate(hits))  # a repeated gram counts once
+        total = bias + np.bincount(hits >> BITS, weight_of[hits & ((1 << BITS) - 1)], len(texts))
+        return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+
+    return run
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, score) per input row; a null or empty text gets the score of the bias alone."""
-    buckets, weights, bias = model.buckets, model.weights, model.bias
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight_of = np.zeros(1 << BITS, np.float32)
-        weight_of[buckets] = weights
+        scores = _scorer(model)
         for batch in small_batches(batches, "text"):
-            hits = []
-            for bucket, text in _features(batch["text"]):
-                hit = np.flatnonzero(weight_of[bucket])
-                hits.append(text[hit] << BITS | bucket[hit])
-            hits = distinct(np.concatenate(hits))  # a repeated gram counts once
-            total = bias + np.bincount(hits >> BITS, weight_of[hits & ((1 << BITS) - 1)], len(batch))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores(batch["text"]))], ["id", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, score double").withColumnRenamed("id", id_col)
 
 
+def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows whose text scores below the threshold, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _scorer(model)
+        for batch in small_batches(batches, text_col):
+            yield batch.filter(pa.array(scores(batch[text_col]) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Every third document, by the checksum of its id, is kept from training."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 == 1
