@@ -13,14 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm.words import small_batches, text_bytes, word_hashes
+from sitelens.storage import ensure_checkpoint_dir
 
-#: Bytes of context; seven would leave no room for a sign.
-ORDER = 6
+#: Bytes of context.
+ORDER = 5
 #: A node of the tree, or a word looked up in place, has at least one in so many of all training bytes or tokens.
 SHARE = 1 << 22
 
@@ -28,21 +29,29 @@ DISCOUNT = 0.5
 
 _EDGE = 0xFF  # before the first and after the last byte of a text; no UTF-8 text holds it
 _END_WORD = -1
-_HELD = 4_000_000
+_HELD = 1_500_000
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of every text, and its end, with the bytes before it as one number; and the length of each text."""
+def _gram_blocks(texts: pa.Array, step: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of every text, and its end, with the bytes before it as one number; and the number of its text.
+
+    Blocks are bounded, however long a text is.
+    """
     data, offsets = text_bytes(texts)
     sizes = np.diff(offsets)
+    ends = offsets[1:] + ORDER * np.arange(1, len(sizes) + 1)
     padded = np.full(len(data) + ORDER * len(sizes) + 1, _EDGE, np.uint8)
-    number = np.repeat(np.arange(len(sizes)), sizes)
-    padded[np.arange(len(data)) + ORDER * (number + 1)] = data
-    grams = np.zeros(len(padded) - ORDER, np.uint64)
-    for k in range(ORDER + 1):
-        grams = grams << np.uint64(8) | padded[k : len(padded) - ORDER + k]
-    number = np.repeat(np.arange(len(sizes)), sizes + 1)
-    return grams[np.arange(len(number)) + number * (ORDER - 1)], sizes + 1
+    for first, last, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), ends.tolist(), strict=True):
+        padded[end - last + first : end] = data[first:last]
+    for first in range(ORDER, len(padded), step):
+        last = min(first + step, len(padded))
+        places = np.arange(first, last)
+        text = np.searchsorted(ends, places)
+        grams = np.zeros(last - first, np.uint64)
+        for k in range(ORDER + 1):
+            grams = grams << np.uint64(8) | padded[first - ORDER + k : last - ORDER + k]
+        coded = places >= (ends - sizes)[text]
+        yield grams[coded], text[coded]
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +78,8 @@ def count_texts(texts: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(counts)], ["word", "key", "n"])
                     parts.clear()
 
-        for batch in small_batches(batches, "text"):
-            held[False].append(_summed(_grams(batch["text"])[0]))
+        for batch in small_batches(batches, "text", 4 << 20):
+            held[False] += [_summed(grams) for grams, _ in _gram_blocks(batch["text"])]
             held[True].append(_summed(np.append(word_hashes(batch["text"])[0], np.full(len(batch), _END_WORD).view(np.uint64))))
             if sum(len(keys) for parts in held.values() for keys, _ in parts) > _HELD:
                 yield from flush()
@@ -159,7 +168,9 @@ def _scorer(tree: list[dict[str, np.ndarray]]):
     unseen = -np.log10(max(1, 256 - len(tree[0]["gram"])))
 
     def score(texts: pa.Array) -> np.ndarray:
-        keys, sizes = _grams(texts)
+        return sum((np.bincount(text, coded(keys), len(texts)) for keys, text in _gram_blocks(texts)), np.zeros(len(texts)))
+
+    def coded(keys: np.ndarray) -> np.ndarray:
         result, active = np.zeros(len(keys)), np.arange(len(keys))
         longest = np.ones(len(keys), bool)  # no context is known yet, so nothing is excluded
         total, further = np.zeros(len(keys), np.float32), np.zeros(len(keys), np.float32)
@@ -176,7 +187,7 @@ def _scorer(tree: list[dict[str, np.ndarray]]):
             result[active[known]] += np.where(longest[known], level["escape"][found], further[known])
             longest[known], total[known], further[known] = False, level["total"][found], level["further"][found]
         result[active] += unseen
-        return np.add.reduceat(result, np.cumsum(sizes) - sizes) if len(sizes) else result
+        return result
 
     return score
 
@@ -192,7 +203,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     bytes are equally likely.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    counts = count_texts(rows.where("training").select("text")).persist()
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = count_texts(rows.where("training").select("text")).persist(StorageLevel.DISK_ONLY)
     tree = build_tree(counts)
     words = counts.where("word")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -201,7 +213,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score, find, number = _scorer(tree), _finder(common), TaskContext.get().partitionId() << 40
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 4 << 20):
             hashes, offsets = word_hashes(batch["text"])
             hashes = np.insert(hashes, offsets[1:], np.array([_END_WORD]).view(np.uint64))
             sizes = np.diff(offsets) + 1
@@ -213,7 +225,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             yield pa.RecordBatch.from_arrays(columns, ["row", "id", "in_training", "n_tokens", "n_known", "logs", "score", "rare"])
             number += len(batch)
 
-    scored = rows.mapInArrow(run, f"row long, id {dict(rows.dtypes)['id']}, in_training boolean, n_tokens long, n_known long, logs double, score double, rare array<long>").persist()
+    scored = rows.mapInArrow(run, f"row long, id {dict(rows.dtypes)['id']}, in_training boolean, n_tokens long, n_known long, logs double, score double, rare array<long>").checkpoint()
     # Common words are looked up in place; the counts of rare ones are joined, and none of them can be a hot key.
     rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") * SHARE < tokens), "key")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
