@@ -105,7 +105,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
             size = batch["size"].fill_null(0).to_numpy(zero_copy_only=False)
             start, stop = at.copy(), at + size
             full = np.flatnonzero(batch["theirs"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            ours, theirs = (batch[c].take(pa.array(full)).flatten().to_numpy(zero_copy_only=False).reshape(len(full), -1) for c in ("ours", "theirs"))
+            ours, theirs = (batch[c].take(pa.array(full)).flatten().to_numpy(zero_copy_only=False).reshape(len(full), GRAM + 2 * _AROUND) for c in ("ours", "theirs"))
             same = (ours == theirs) & (ours != 0)
             start[full] -= np.cumprod(same[:, :_AROUND][:, ::-1], axis=1).sum(axis=1).astype(np.int32)
             stop[full] += np.cumprod(same[:, -_AROUND:], axis=1).sum(axis=1).astype(np.int32)

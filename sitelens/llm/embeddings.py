@@ -110,7 +110,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     named = classes.join(links, classes["first"] == links["id"], "left").drop("id").join(components, F.col("first") == F.col("node"), "left")
     of_class = named.select("vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
-    result = rows.join(of_class, "vector", "left")
+    result = rows.withColumn("vector", F.when(F.col("id").isNotNull(), F.col("vector"))).join(of_class, "vector", "left")
     return result.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 
