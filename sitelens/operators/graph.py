@@ -147,12 +147,12 @@ def _bfs_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": list(dist), "dist": list(dist.values())})
 
 
-def _bfs_distributed(sources: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
+def _bfs_distributed(sources: DataFrame, edges: DataFrame) -> DataFrame:
     e = edges.select("src", "dst").distinct().repartition("src").checkpoint(eager=True)
     visited = sources.select("node").distinct().withColumn("dist", F.lit(0)).checkpoint(eager=True)
     frontier = visited.select("node")
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         nxt = (
             frontier.join(e, frontier["node"] == e["src"])
@@ -173,7 +173,6 @@ def bfs_distances(
     sources: DataFrame,
     edges: DataFrame,
     max_group_rows: int = 2_000_000,
-    max_depth: int = 10_000,
 ) -> DataFrame:
     """Shortest hop count from the source nodes: ``(node, dist)`` for reached nodes.
 
@@ -198,7 +197,7 @@ def bfs_distances(
     dist = small_parts.groupBy("group").applyInPandas(_bfs_group, "node string, dist int")
     if big.limit(1).count():
         far = _bfs_distributed(
-            sources.join(big, on="group", how="left_semi"), edges.join(big, on="group", how="left_semi"), max_depth
+            sources.join(big, on="group", how="left_semi"), edges.join(big, on="group", how="left_semi")
         )
         dist = dist.unionByName(far.select("node", F.col("dist").cast("int")))
     return dist
