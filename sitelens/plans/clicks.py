@@ -172,3 +172,23 @@ FROM t LEFT JOIN latest l ON l.url = t.target_url
 WHERE t.target_url IS NOT NULL AND (l.http_status IS NULL OR l.http_status <> 200)
 GROUP BY 1, 2
 """
+
+
+def new_window_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of navigating clicks that open a new window, per site and day."""
+    clicks = distinct_events(_clicks(spark, source_dir).select("event_id", "ts", "page_url", "href", "target"))
+    navigating = link_actions(clicks, PANEL_ID).where(F.col("action").isin("new_window", "same_window"))
+    host = F.regexp_extract("page_url", "^https://([^/]*)", 1)
+    opened = F.count_if(F.col("action") == "new_window")
+    return navigating.groupBy(host.alias("host"), utc_date(F.col("ts")).alias("event_date")).agg(
+        F.count("*").alias("clicks"), opened.alias("new_window_clicks"), (opened / F.count("*")).alias("share")
+    )
+
+
+NEW_WINDOW_SHARE_DAILY_SQL = """
+WITH e AS (SELECT DISTINCT event_id, ts, page_url, href, target FROM click_log)
+SELECT split_part(substr(page_url, 9), '/', 1) AS host, CAST(timezone('UTC', ts) AS DATE) AS event_date, count(*) AS clicks,
+       count(*) FILTER (target = '_blank') AS new_window_clicks, count(*) FILTER (target = '_blank') / count(*)::DOUBLE AS share
+FROM e WHERE href IS NOT NULL AND href NOT IN ('', '#', '#navPanel')
+GROUP BY 1, 2
+"""

@@ -260,7 +260,8 @@ def width_breakpoint_learning(spark: SparkSession, source_dir: str, k: int = 7,
     with Spark ML's weighted k-means in one dimension.  Band boundaries lie
     half way between neighbouring cluster centres, rounded down to whole
     pixels; the first band is open below and the last open above.  Junk
-    widths (zero, negative, 10000 and more) are left out.
+    widths (zero, negative, 10000 and more) don't shape the bands, but their
+    events are counted in the open ones.
 
     Columns: band (``learned_1`` ... from narrow to wide), lo, hi, center,
     events, share, fixed_band (the fixed band holding the centre).
@@ -270,8 +271,8 @@ def width_breakpoint_learning(spark: SparkSession, source_dir: str, k: int = 7,
 
     fixed = _bands(spark, source_dir)
     lo_ok, hi_ok = PLAUSIBLE_WIDTHS
-    events = distinct_events(_viewports(spark, source_dir)).filter(F.col("width").between(lo_ok, hi_ok))
-    hist = events.groupBy("width").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    events = distinct_events(_viewports(spark, source_dir)).filter(F.col("width").isNotNull())
+    hist = events.filter(F.col("width").between(lo_ok, hi_ok)).groupBy("width").agg(F.count(F.lit(1)).cast("double").alias("n"))
     vec = VectorAssembler(inputCols=["width"], outputCol="features").transform(hist.withColumn("width", F.col("width").cast("double")))
     model = KMeans(k=k, seed=seed, weightCol="n", featuresCol="features", maxIter=100, tol=1e-6).fit(vec)
     centers = sorted(float(c[0]) for c in model.clusterCenters())
@@ -294,3 +295,49 @@ def width_breakpoint_learning(spark: SparkSession, source_dir: str, k: int = 7,
         (F.coalesce("events", F.lit(0)) / total).alias("share"),
         band_of(F.col("center"), fixed).alias("fixed_band"),
     )
+
+
+def viewport_orientation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each visitor's viewports split between portrait and landscape, and how often the device was rotated.
+
+    A square viewport is portrait, as in a browser's orientation query; one
+    without a width is neither.  Anonymous events share the row without a visitor.
+    """
+    log = read_table(spark, source_dir, "viewport_log").select("event_id", "user_id", "width", "height", "trigger")
+    portrait = F.col("height") >= F.col("width")
+    counts = distinct_events(log).groupBy("user_id").agg(
+        F.count(portrait).alias("events"), F.count_if(portrait).alias("portrait"), F.count_if(F.col("trigger") == "orientationchange").alias("rotations")
+    )
+    share = F.try_divide("portrait", "events")
+    return counts.select("user_id", "events", share.alias("portrait_share"), F.try_divide(F.col("events") - F.col("portrait"), F.col("events")).alias("landscape_share"), "rotations")
+
+
+VIEWPORT_ORIENTATION_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, width, height, "trigger" AS cause FROM viewport_log),
+c AS (SELECT user_id, count(*) FILTER (width IS NOT NULL) AS events, count(*) FILTER (height >= width) AS portrait,
+             count(*) FILTER (height < width) AS landscape, count(*) FILTER (cause = 'orientationchange') AS rotations
+      FROM e GROUP BY user_id)
+SELECT user_id, events, portrait::DOUBLE / nullif(events, 0) AS portrait_share,
+       landscape::DOUBLE / nullif(events, 0) AS landscape_share, rotations
+FROM c
+"""
+
+
+def parallax_audience_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and visitors that get the parallax background, and those for whom a dense display or a narrow viewport turns it off."""
+    log = read_table(spark, source_dir, "viewport_log").select("event_id", "user_id", "width", "pixel_ratio")
+    narrow = F.col("width") <= PARALLAX_OFF_WIDTH
+    parallax = F.when(F.col("pixel_ratio") > 1, "off_density").when(narrow, "off_width").when(~narrow, "on")
+    return distinct_events(log).groupBy(parallax.alias("parallax")).agg(F.count("*").alias("events"), F.countDistinct("user_id").alias("users"))
+
+
+#: The widest viewport without the parallax background.
+PARALLAX_OFF_WIDTH = 1280
+
+PARALLAX_AUDIENCE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, width, pixel_ratio FROM viewport_log)
+SELECT CASE WHEN pixel_ratio > 1 THEN 'off_density' WHEN width IS NULL THEN NULL
+            WHEN width <= 1280 THEN 'off_width' ELSE 'on' END AS parallax,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM e GROUP BY 1
+"""

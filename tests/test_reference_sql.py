@@ -20,6 +20,9 @@ CASES = [
     (viewport.band_dwell_time, viewport.BAND_DWELL_TIME_SQL),
     (viewport.band_transition_events, viewport.BAND_TRANSITIONS_SQL),
     (viewport.band_transition_daily, viewport.BAND_TRANSITION_DAILY_SQL),
+    (viewport.viewport_orientation_report, viewport.VIEWPORT_ORIENTATION_SQL),
+    (viewport.parallax_audience_report, viewport.PARALLAX_AUDIENCE_SQL),
+    (clicks.new_window_share_daily, clicks.NEW_WINDOW_SHARE_DAILY_SQL),
     (clicks.link_action_events, clicks.LINK_ACTIONS_SQL),
     (clicks.click_log_ingest, clicks.CLICK_LOG_INGEST_SQL),
     (clicks.click_action_job, clicks.CLICK_ACTION_DAILY_SQL),
