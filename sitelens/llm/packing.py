@@ -25,6 +25,8 @@ SEQUENCE = 2048
 #: Pieces packed together; a task packs one group after another.
 GROUP = 32_768
 END = 1
+#: Encoded strings that a task remembers before it starts anew.
+MOST_STRINGS = 1_000_000
 
 
 def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,9 +57,13 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.mark = next(t for t in json.loads(definition)["added_tokens"] if t["special"])
-        self.numbers: dict[int, int] = {}
-        self.ids = np.array([end], np.uint32)
-        self.stops = np.array([0, 1])
+        self.end = end
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without any string but the end id, which is entry 0."""
+        self.keys, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.stops = np.array([self.end], np.uint32), np.array([0, 1])
 
     def _encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all strings in a row, and how many each has.
@@ -80,17 +86,23 @@ class WordTokenizer:
         blank = np.isin(np.arange(256), [10, 32])
         starts, stops = word_spans(data, offsets, ~blank)
         encoded = pa.array(span_hashes(data, starts, stops, fold=False)).dictionary_encode()
-        keys = encoded.dictionary.to_pylist()
-        if new := [k for k, key in enumerate(keys) if key not in self.numbers]:
-            first = np.full(len(keys), -1)
-            places = encoded.indices.to_numpy(zero_copy_only=False)
-            first[places[::-1]] = np.arange(len(places))[::-1]
-            strings = [data[starts[i] : stops[i]].tobytes().decode("utf-8") for i in first[new]]
-            ids, sizes = self._encode_strings(strings)
-            self.numbers |= zip([keys[k] for k in new], range(len(self.numbers) + 1, len(self.numbers) + 1 + len(new)))
-            self.ids = np.concatenate([self.ids, ids])
-            self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(sizes)])
-        words = np.array([self.numbers[key] for key in keys] + [0])[encoded.indices.to_numpy(zero_copy_only=False)]
+        keys, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy(zero_copy_only=False)
+        if len(self.keys) > MOST_STRINGS:
+            self._forget()
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, 0).astype(np.uint64)[at] != keys)
+        first = np.zeros(len(keys), np.int64)
+        first[places[::-1]] = np.arange(len(places))[::-1]
+        for part in np.array_split(new, len(new) // 16_384 + 1):
+            if len(part):
+                ids, sizes = self._encode_strings([data[starts[i] : stops[i]].tobytes().decode("utf-8") for i in first[part].tolist()])
+                self.ids = np.concatenate([self.ids, ids])
+                self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(sizes)])
+        numbers = np.concatenate([self.numbers, len(self.numbers) + 1 + np.arange(len(new))])
+        self.keys = np.concatenate([self.keys, keys[new]])
+        order = np.argsort(self.keys)
+        self.keys, self.numbers = self.keys[order], numbers[order]
+        words = self.numbers[np.searchsorted(self.keys, keys)][places] if len(keys) else np.zeros(0, np.int64)
         ends = np.searchsorted(starts, offsets[1:])
         words = np.insert(words, ends, 0)  # entry 0 is the end id
         sizes = self.stops[words + 1] - self.stops[words]
