@@ -75,3 +75,42 @@ def test_nav_links_reads_whole_pages(spark):
     )
     got = sorted((r["page_id"], r["link_pos"], r["href"]) for r in nav_links(pages).collect())
     assert got == [(1, 0, "/a"), (1, 1, "/b"), (2, 0, "/c"), (2, 1, "/d")]
+
+
+# Made-up malformed markup; the expected links follow the HTML standard's tree building.
+
+
+def test_attribute_entities_need_a_semicolon_before_letters_and_equals_signs():
+    html = '<nav><a href="/x?a=1&param=2&section=3">A</a><a href="/y?a&amp;b&#38;c&copy">B</a></nav>'
+    assert [h for _, h, _, _ in nav_links_of(html)] == ["/x?a=1&param=2&section=3", "/y?a&b&c©"]
+
+
+def test_an_unclosed_link_before_the_menu_does_not_hide_it():
+    html = '<a href="/skip">Skip<nav><a href="/x">X</a><a href="/y">Y</a></nav>'
+    # The nav opened inside the unclosed link keeps an empty anchor of it, as in a browser.
+    assert nav_links_of(html) == [(0, "/skip", None, ""), (0, "/x", None, "X"), (0, "/y", None, "Y")]
+
+
+def test_inline_end_tags_do_not_close_the_menu():
+    for opening in ("<span><nav></span>", "<b><nav></b>", "<em><nav><ul></em>"):
+        assert nav_links_of(opening + '<a href="/x">X</a></nav>') == [(0, "/x", None, "X")]
+
+
+def test_text_only_elements_hold_no_links():
+    for tag in ("textarea", "title", "script", "style"):
+        assert nav_links_of(f'<{tag}><nav><a href="/x">X</a></nav></{tag}>') == []
+    assert nav_links_of('<title>A &lt;nav&gt;</title><nav><a href="/x">X</a></nav>') == [(0, "/x", None, "X")]
+
+
+def test_a_link_that_its_list_item_cut_short_goes_on_in_the_next():
+    html = '<nav><ul><li><a href="/x">X</li><li>Y</li></ul></nav>'
+    assert nav_links_of(html) == [(0, "/x", None, "X"), (0, "/x", None, "Y")]
+
+
+def test_a_block_inside_a_closed_link_is_part_of_its_text():
+    assert nav_links_of('<nav><a href="/x">a<div>b</div>c</a></nav>') == [(0, "/x", None, "abc")]
+
+
+def test_cells_end_their_links_and_svg_elements_may_close_themselves():
+    html = '<nav><table><tr><td><a href="/x">X<td>Y</table><a href="/z"><svg><title/><path d="M0 0"/></svg>Z</a></nav>'
+    assert nav_links_of(html) == [(0, "/x", None, "X"), (0, "/z", None, "Z")]
