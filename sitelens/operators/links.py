@@ -8,46 +8,33 @@ reports) is plain Spark SQL over the link rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.text import html_escape
 from sitelens.workers import ship_package
 
-LINK_SCHEMA = "page_id long, link_pos int, depth int, href string, target string, text string"
-
-
-def _extract(container: str):
-    from sitelens.functions.html import nav_links_of
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            page_ids, pos, depth, href, target, text = [], [], [], [], [], []
-            for pid, html in zip(pdf["page_id"].tolist(), pdf["html"].tolist()):
-                if html is None or not isinstance(html, str):
-                    continue
-                for i, (d, h, t, tx) in enumerate(nav_links_of(html, container)):
-                    page_ids.append(pid)
-                    pos.append(i)
-                    depth.append(d)
-                    href.append(h)
-                    target.append(t)
-                    text.append(tx)
-            yield pd.DataFrame(
-                {
-                    "page_id": pd.Series(page_ids, dtype="int64"),
-                    "link_pos": pd.Series(pos, dtype="int32"),
-                    "depth": pd.Series(depth, dtype="int32"),
-                    "href": pd.Series(href, dtype="object"),
-                    "target": pd.Series(target, dtype="object"),
-                    "text": pd.Series(text, dtype="object"),
-                }
-            )
-
-    return run
+LINKS_TYPE = "array<struct<link_pos:int,depth:int,href:string,target:string,text:string>>"
+
+
+def links_in(html: Column, container: str = "nav") -> Column:
+    """Anchors inside ``container`` elements of a page, in document order, as an array.
+
+    Null where the page never names the container; such pages do not reach Python.
+    """
+    ship_package()
+
+    @F.pandas_udf(LINKS_TYPE)
+    def read(pages: pd.Series) -> pd.Series:
+        from sitelens.functions.html import nav_links_of
+
+        fields = ("link_pos", "depth", "href", "target", "text")
+        return pages.map(
+            lambda page: [dict(zip(fields, (i, *link))) for i, link in enumerate(nav_links_of(page, container))]
+        )
+
+    return read(F.when(F.lower(html).contains(container.lower()), html))
 
 
 def nav_links(pages: DataFrame, container: str = "nav") -> DataFrame:
@@ -56,15 +43,10 @@ def nav_links(pages: DataFrame, container: str = "nav") -> DataFrame:
     Columns: page_id, link_pos (0-based), depth (enclosing ``<li>`` count
     minus one, at least 0), href and target (decoded, null when absent) and
     text (decoded, untrimmed).  Null, empty or container-free HTML gives no
-    rows.  Only ``page_id`` and ``html`` cross into Python, and pages without
-    the container name anywhere in their text are skipped before that.
+    rows, and such pages are skipped before Python reads the rest.
     """
-    ship_package()
-    src = pages.select("page_id", "html").filter(F.col("html").isNotNull() & (F.length("html") > 0))
-    src = src.filter(F.lower(F.col("html")).contains(container.lower()))
-    return src.select("page_id", "html").mapInPandas(
-        _extract(container), LINK_SCHEMA
-    )
+    named = pages.filter(F.lower("html").contains(container.lower()))
+    return named.select("page_id", links_in(F.col("html"), container).alias("links")).select("page_id", F.inline("links"))
 
 
 def render_link(depth: Column, href: Column, target: Column, text: Column) -> Column:
@@ -116,32 +98,33 @@ def latest_fetches(pages: DataFrame, good_only: bool) -> DataFrame:
     )
 
 
-def latest_good_links(pages: DataFrame, container: str = "nav") -> tuple[DataFrame, DataFrame]:
-    """Latest good fetch per url and the nav links of those fetches.
+def good_pages(pages: DataFrame, container: str = "nav") -> DataFrame:
+    """Every good fetch with the array of its links: url, host, page_id, fetched_at, links."""
+    good = pages.filter(good_fetch(F.col("html"), F.col("http_status")))
+    return good.select("url", "host", "page_id", "fetched_at", links_in(F.col("html"), container).alias("links"))
+
 
-    Returns ``(fetches, links)``: fetches is (url, host, page_id, fetched_at);
-    links is nav_links of those fetches plus url and host.  Links are read
-    from good fetches only and then narrowed to the latest per url with a
-    join on page_id, so page bodies are never shuffled.
+def latest_good_pages(pages: DataFrame, container: str = "nav") -> DataFrame:
+    """The latest good fetch of each url, as ``good_pages`` returns it.
+
+    Page bodies are read once, where they lie; only their links are shuffled,
+    and each task first reduces its own fetches to one per url.
     """
-    fetches = latest_fetches(pages, good_only=True).drop("http_status")
-    good_pages = pages.filter(good_fetch(F.col("html"), F.col("http_status")))
-    links = nav_links(good_pages, container).join(
-        fetches.select("page_id", "url", "host"), on="page_id", how="inner"
-    )
-    return fetches, links
+    row = F.struct("url", "host", "page_id", "fetched_at", "links")
+    latest = F.max_by(row, F.struct("fetched_at", "page_id")).alias("latest")
+    return good_pages(pages, container).groupBy("url").agg(latest).select("latest.*")
 
 
-def menus_of_fetches(fetches: DataFrame, links: DataFrame) -> DataFrame:
-    """Menu row for each fetch: n_links and menu_html (0 and '' without links)."""
-    menus = nav_menu(links)
-    return fetches.join(menus, on="page_id", how="left").select(
-        *fetches.columns,
-        F.coalesce(F.col("n_links"), F.lit(0)).cast("int").alias("n_links"),
-        F.coalesce(F.col("menu_html"), F.lit("")).alias("menu_html"),
-    )
+def latest_good_links(pages: DataFrame, container: str = "nav") -> DataFrame:
+    """Links of each url's latest good fetch: url, host, page_id and the columns of a link."""
+    return latest_good_pages(pages, container).select("url", "host", "page_id", F.inline("links"))
 
 
-def first_rank(keys: list[str], order: list[Column]) -> Column:
-    """row_number over ``keys`` in ``order`` (for small, bounded groups)."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+def with_menus(fetches: DataFrame) -> DataFrame:
+    """Replace the links of each fetch by n_links and menu_html (0 and '' without links)."""
+    link = F.transform("links", lambda x: render_link(x["depth"], x["href"], x["target"], x["text"]))
+    return fetches.select(
+        "url", "host", "page_id", "fetched_at",
+        F.coalesce(F.array_size("links"), F.lit(0)).alias("n_links"),
+        F.coalesce(F.array_join(link, ""), F.lit("")).alias("menu_html"),
+    )

@@ -8,15 +8,18 @@ starts hidden.
 
 Set-based form: with ``T`` the running count of toggles and ``H`` the value
 of ``T`` at the latest hiding event, the panel is open after an event exactly
-when ``T - H`` is odd.  Both are running values computed with
-``sequence_scan``, so a very active visitor is split over many tasks.
+when ``T - H`` is odd.  Events are split into slices of time, so a very active
+visitor is spread over many tasks: the counts run inside each slice, and a
+slice hands on one row saying whether it hid the panel and how often it was
+toggled since.  Only a slice's events before its first hide depend on the
+state it began with.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.time import seconds_between, time_split
@@ -34,23 +37,38 @@ def _scan_state(events: DataFrame, keys: Sequence[str], hide_on: Iterable[str],
     for k in keys:
         kept = kept.filter(F.col(k).isNotNull())
     prepared = prepare_events(kept, keys, time_split(F.col("ts"), split_seconds))
-    is_toggle = F.coalesce(F.col("kind") == "toggle", F.lit(False))
-    is_hide = F.coalesce(F.col("kind").isin(*hide_kinds), F.lit(False))
-    order = ["ts", "event_id"]
-    step1 = sequence_scan(
-        prepared.withColumn("_toggle", is_toggle).withColumn("_hide", is_hide),
-        keys, order, "_split", {"_t": ("sum", F.col("_toggle").cast("long"))},
+    toggles = F.coalesce(F.col("kind") == "toggle", F.lit(False))
+    hides = F.coalesce(F.col("kind").isin(*hide_kinds), F.lit(False))
+    in_slice = Window.partitionBy(*keys, "_split").orderBy("ts", "event_id")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    hidden_at = F.when(hides, F.col("_t"))
+    local = prepared.withColumn("_t", F.count_if(toggles).over(so_far)).withColumns(
+        {"_h": F.max(hidden_at).over(so_far), "_h_before": F.max(hidden_at).over(earlier)}
     )
-    hide_t = F.when(F.col("_hide"), F.col("_t"))
-    step2 = sequence_scan(
-        step1, keys, order, "_split",
-        {"_h": ("last", hide_t), "_h_before": ("last_before", hide_t)},
-    )
-    visible = ((F.col("_t") - F.coalesce(F.col("_h"), F.lit(0))) % 2) == 1
+    begun = _slice_starts(local, keys)
+    state = local.join(begun, on=[*keys, "_split"])
+
+    def is_open(hidden_at: Column) -> Column:
+        return (F.col("_t") - F.coalesce(hidden_at, F.col("_began"))) % 2 != 0
+
+    visible = is_open(F.col("_h"))
     # State before the event: a toggle inverts it; a hide follows the earlier hides.
-    before_hide = ((F.col("_t") - F.coalesce(F.col("_h_before"), F.lit(0))) % 2) == 1
-    was_visible = F.when(F.col("_toggle"), ~visible).when(F.col("_hide"), before_hide).otherwise(visible)
-    return step2.withColumn("visible", visible).withColumn("_was_visible", was_visible)
+    was_visible = F.when(toggles, ~visible).when(hides, is_open(F.col("_h_before"))).otherwise(visible)
+    return state.withColumns({"visible": visible, "_was_visible": was_visible})
+
+
+def _slice_starts(local: DataFrame, keys: list[str]) -> DataFrame:
+    """Per slice ``_began``: minus the toggles since the last hide before it."""
+    # Hashing every column keeps both readers of the shuffled events alike, so Spark shuffles them once.
+    all_columns = F.max(F.xxhash64(*local.columns)).alias("_all")
+    slices = local.groupBy(*keys, "_split").agg(F.max("_t").alias("_toggles"), F.max("_h").alias("_hidden_at"), all_columns)
+    by_time = Window.partitionBy(*keys).orderBy("_split")
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_toggles").over(earlier), F.lit(0))
+    hidden_at = F.max(F.col("_before") + F.col("_hidden_at")).over(earlier)
+    began = F.when(F.col("_all").isNotNull(), F.coalesce(hidden_at, F.lit(0)) - F.col("_before"))
+    return slices.withColumn("_before", before).select(*keys, "_split", began.alias("_began"))
 
 
 def toggle_state(
@@ -61,7 +79,7 @@ def toggle_state(
 ) -> DataFrame:
     """Input rows (one per distinct event, null keys dropped) plus ``visible``."""
     state = _scan_state(events, list(keys), hide_on, split_seconds)
-    return state.drop("_toggle", "_hide", "_t", "_h", "_h_before", "_was_visible", "_split")
+    return state.drop("_t", "_h", "_h_before", "_began", "_was_visible", "_split")
 
 
 def open_episodes(

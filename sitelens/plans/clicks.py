@@ -97,30 +97,30 @@ def click_broken_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     status = latest_fetches(read_table(spark, source_dir, "site_pages"), good_only=False).select(
         F.col("url").alias("target_url"), F.col("http_status").alias("status")
     )
-    joined = targets.join(status, on="target_url", how="left").filter(
-        F.col("status").isNull() | (F.col("status") != 200)
-    )
-    return joined.groupBy("target_url").agg(
-        F.first("status").alias("status"),
-        F.count(F.lit(1)).alias("clicks"),
-        F.countDistinct("user_id").alias("users"),
+    # Popular targets are counted before the join, which then sees one row per target.
+    counts = targets.groupBy("target_url").agg(
+        F.count(F.lit(1)).alias("clicks"), F.countDistinct("user_id").alias("users")
     )
+    return counts.join(status, on="target_url", how="left").filter(
+        F.col("status").isNull() | (F.col("status") != 200)
+    ).select("target_url", "status", "clicks", "users")
 
 
 def click_link_depth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clicks per menu depth of the clicked link (null when not in the menu)."""
     clicks = distinct_events(_clicks(spark, source_dir).select("event_id", "user_id", "page_url", "href"))
-    _fetches, links = latest_good_links(read_table(spark, source_dir, "site_pages"))
+    links = latest_good_links(read_table(spark, source_dir, "site_pages"))
     link_depth = links.filter(F.col("href").isNotNull()).groupBy(
         F.col("url").alias("_page"), F.col("href").alias("_href")
     ).agg(F.min("depth").alias("depth"))
-    page = cut_query(F.col("page_url"))
-    joined = clicks.join(
-        link_depth, (page == F.col("_page")) & (F.col("href") == F.col("_href")), "left"
+    # Repeated clicks of a visitor on a link are counted before the join.
+    counts = clicks.groupBy(cut_query(F.col("page_url")).alias("page"), "href", "user_id").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    return joined.groupBy("depth").agg(
-        F.count(F.lit(1)).alias("clicks"), F.countDistinct("user_id").alias("users")
+    joined = counts.join(
+        link_depth, (F.col("page") == F.col("_page")) & (F.col("href") == F.col("_href")), "left"
     )
+    return joined.groupBy("depth").agg(F.sum("n").alias("clicks"), F.countDistinct("user_id").alias("users"))
 
 
 # Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.

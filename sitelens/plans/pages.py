@@ -12,11 +12,14 @@ from sitelens.functions.urls import external_host, internal_target
 from sitelens.operators.graph import bfs_distances, page_rank
 from sitelens.operators.links import (
     good_fetch,
+    good_pages,
     latest_fetches,
     latest_good_links,
-    menus_of_fetches,
+    latest_good_pages,
+    links_in,
     nav_links,
     nav_menu,
+    with_menus,
 )
 from sitelens.operators.sequence import sequence_scan
 from sitelens.sources import read_table
@@ -85,8 +88,7 @@ def nav_menu_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_menus(pages: DataFrame) -> DataFrame:
     """Menu of every url from its latest good fetch (columns of the menu table)."""
-    fetches, links = latest_good_links(pages)
-    return menus_of_fetches(fetches, links.drop("url", "host")).select(*MENU_COLUMNS)
+    return with_menus(latest_good_pages(pages)).select(*MENU_COLUMNS)
 
 
 def nav_menu_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,15 +130,9 @@ def nav_menu_upsert(spark: SparkSession, source_dir: str, out_dir: str | None =
     return spark.read.parquet(path).select(*MENU_COLUMNS)
 
 
-def _good_fetch_menus(pages: DataFrame) -> DataFrame:
-    good = pages.filter(good_fetch(F.col("html"), F.col("http_status")))
-    fetches = good.select("url", "host", "page_id", "fetched_at")
-    return menus_of_fetches(fetches, nav_links(good))
-
-
 def nav_menu_changes(spark: SparkSession, source_dir: str, split_seconds: int = 7 * 86_400) -> DataFrame:
     """Good fetches whose menu differs from the previous good fetch of the url."""
-    menus = _good_fetch_menus(_pages(spark, source_dir)).withColumn(
+    menus = with_menus(good_pages(_pages(spark, source_dir))).withColumn(
         "_split", time_split(F.col("fetched_at"), split_seconds)
     )
     prev = F.struct(F.col("page_id").alias("page_id"), F.col("n_links").alias("n"), F.sha2("menu_html", 256).alias("h"))
@@ -159,7 +155,7 @@ def nav_menu_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nav_link_depth_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and pages per site and menu depth (latest good fetch per url)."""
-    _f, links = latest_good_links(_pages(spark, source_dir))
+    links = latest_good_links(_pages(spark, source_dir))
     return links.groupBy("host", "depth").agg(
         F.count(F.lit(1)).alias("links"), F.countDistinct("url").alias("pages")
     )
@@ -167,7 +163,7 @@ def nav_link_depth_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nav_external_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outside hosts each site's navigation links to, with new-window counts."""
-    _f, links = latest_good_links(_pages(spark, source_dir))
+    links = latest_good_links(_pages(spark, source_dir))
     ext = links.withColumn("external_host", external_host(F.col("href"))).filter(
         F.col("external_host").isNotNull() & (F.col("external_host") != F.lower(F.col("host")))
     )
@@ -181,7 +177,7 @@ def nav_external_links(spark: SparkSession, source_dir: str) -> DataFrame:
 def nav_broken_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Internal nav links whose target was never crawled or last failed."""
     pages = _pages(spark, source_dir)
-    _f, links = latest_good_links(pages)
+    links = latest_good_links(pages)
     targets = links.withColumn("target_url", internal_target(F.col("href"), F.col("host"))).filter(
         F.col("target_url").isNotNull()
     )
@@ -195,7 +191,7 @@ def nav_broken_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nav_anchor_text_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Link targets labelled with two or more different texts within a site."""
-    _f, links = latest_good_links(_pages(spark, source_dir))
+    links = latest_good_links(_pages(spark, source_dir))
     norm = F.trim(F.regexp_replace(F.col("text"), r"\s+", " "))
     kept = links.filter(F.col("href").isNotNull() & (F.col("href") != "")).withColumn("_t", norm)
     return kept.groupBy("host", "href").agg(
@@ -208,19 +204,19 @@ def nav_anchor_text_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def nav_distinct_hrefs_approx(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct hrefs per site over all fetches (HyperLogLog++)."""
     pages = _pages(spark, source_dir)
-    links = nav_links(pages).join(pages.select("page_id", "host"), on="page_id")
+    links = pages.select("host", links_in(F.col("html")).alias("links")).select("host", F.inline("links"))
     return links.groupBy("host").agg(F.approx_count_distinct("href", rsd).cast("double").alias("distinct_hrefs"))
 
 
 def _link_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (url, host) with a good fetch and distinct internal nav-link edges.
 
-    Both are checkpointed: iterative algorithms read them many times, and the
-    pages are parsed only once.
+    Both come from one checkpoint: iterative algorithms read them many times,
+    and the pages are parsed only once.
     """
-    fetches, links = latest_good_links(pages)
-    nodes = fetches.select(F.col("url").alias("node"), "host").checkpoint(eager=True)
-    edges = links.select(
+    fetches = latest_good_pages(pages).select("url", "host", F.col("links.href").alias("hrefs")).checkpoint(eager=True)
+    nodes = fetches.select(F.col("url").alias("node"), "host")
+    edges = fetches.select("url", "host", F.explode("hrefs").alias("href")).select(
         F.col("url").alias("src"), internal_target(F.col("href"), F.col("host")).alias("dst")
     ).filter(F.col("dst").isNotNull() & (F.col("dst") != F.col("src"))).distinct().checkpoint(eager=True)
     return nodes, edges
@@ -300,10 +296,10 @@ def nav_menu_near_duplicates(spark: SparkSession, source_dir: str, min_similarit
     sharing the template), similarity, links_added, links_missing.
     """
     ensure_checkpoint_dir(spark)
-    fetches, links = latest_good_links(_pages(spark, source_dir))
     # Links feed both the menus and the link tokens: parse the pages once.
-    links = links.checkpoint(eager=True)
-    menus = menus_of_fetches(fetches, links.drop("url", "host")).withColumn("_h", F.sha2("menu_html", 256))
+    fetches = latest_good_pages(_pages(spark, source_dir)).checkpoint(eager=True)
+    links = fetches.select("page_id", F.inline("links"))
+    menus = with_menus(fetches).withColumn("_h", F.sha2("menu_html", 256))
     per_variant = menus.groupBy("host", "_h").agg(
         F.count(F.lit(1)).alias("_urls"), F.min("page_id").alias("_rep")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sitelens.operators.panel import open_episodes, toggle_state
 from sitelens.operators.stats import exact_median
 from sitelens.sources import read_table
+from sitelens.storage import ensure_checkpoint_dir
 
 SNAPSHOT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
@@ -32,7 +33,11 @@ def panel_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def panel_close_causes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Episodes per (panel, close kind) with visitors and the exact median length."""
-    eps = panel_episodes(spark, source_dir)
+    ensure_checkpoint_dir(spark)
+    # Counts and medians both read the episodes: find them once.
+    eps = panel_episodes(spark, source_dir).select(
+        "panel", "close_kind", "user_id", "open_event_id", "seconds"
+    ).checkpoint(eager=True)
     counts = eps.groupBy("panel", "close_kind").agg(
         F.count(F.lit(1)).alias("episodes"), F.countDistinct("user_id").alias("users")
     )
