@@ -42,8 +42,6 @@ DEFAULT_BANDS = (
     ("default", 1681, None),
 )
 
-MAX_BANDS = 1024
-
 
 @dataclass(frozen=True)
 class Band:
@@ -55,16 +53,13 @@ class Band:
         return condition(v, self, "=")
 
 
-def load_bands(bands: DataFrame, max_bands: int = MAX_BANDS) -> list[Band]:
+def load_bands(bands: DataFrame) -> list[Band]:
     """Read a band table ``(band, lo, hi)`` into a checked list.
 
-    The table is a dimension: its size is checked before anything is pulled to
-    the driver, names must be unique and intervals must not overlap.
+    Bands are configuration written by people, and become literals in the
+    queries that use them.  Names must be unique and intervals must not overlap.
     """
-    rows = bands.select("band", "lo", "hi").limit(max_bands + 1).collect()
-    if len(rows) > max_bands:
-        raise ValueError(f"band table has more than {max_bands} rows")
-    out = [Band(r["band"], r["lo"], r["hi"]) for r in rows]
+    out = [Band(r["band"], r["lo"], r["hi"]) for r in bands.select("band", "lo", "hi").collect()]
     check_bands(out)
     return sorted(out, key=lambda b: (b.lo is not None, b.lo if b.lo is not None else 0))
 

@@ -1,26 +1,9 @@
-"""Small shared operators: replay removal and size-checked dimension joins."""
+"""Removal of replayed events."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Dimension tables (bands, field specs, rewrite rules) are broadcast only after
-# their size has been checked against this bound.
-MAX_BROADCAST_ROWS = 100_000
-
 
 def distinct_events(df: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per event: replayed deliveries are exact copies of a row."""
     return df.dropDuplicates([key])
-
-
-def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The size is checked with a bounded count, so a dimension that has grown
-    beyond the bound is joined with a shuffle join instead of being shipped to
-    every task.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

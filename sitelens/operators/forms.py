@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.operators.common import dimension
 
 TEXT_TYPES = ("text", "textarea")
 STRIP_TYPES = ("text", "password", "textarea")
@@ -22,7 +21,7 @@ _SPEC_COLS = ("name", "type", "placeholder", "default_value")
 
 def _with_spec(values: DataFrame, specs: DataFrame, cols=_SPEC_COLS) -> DataFrame:
     spec = specs.select("field_id", *[F.col(c).alias(f"_spec_{c}") for c in cols])
-    return values.join(dimension(spec), on="field_id", how="left")
+    return values.join(spec, on="field_id", how="left")
 
 
 def _drop_spec(df: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def clean_submissions(values: DataFrame, submissions: DataFrame, specs: DataFram
     # replayed many times never lands whole in one task.
     vals = values.select("submission_id", "field_id", "value").dropDuplicates()
     subs = submissions.select("submission_id", F.col("form_id").alias("_sub_form_id"))
-    spec = dimension(
+    spec = (
         specs.select(
             "field_id",
             F.col("form_id").alias("_spec_form_id"),

@@ -10,23 +10,14 @@ from pyspark.sql import types as T
 
 from sitelens.functions.text import count_literal, replace_literal
 
-MAX_RULES = 1000
 
-
-def load_rules(rules: DataFrame, rule_set: str, max_rules: int = MAX_RULES) -> list[tuple[int, int, str, str | None]]:
+def load_rules(rules: DataFrame, rule_set: str) -> list[tuple[int, int, str, str | None]]:
     """Rules ``(rule_id, seq, search, replacement)`` of one set, in seq order.
 
-    A rule set is a small configuration dimension; its size is checked before
-    it is read on the driver.
+    Rules are configuration written by people, and become literals in the
+    queries that use them.
     """
-    rows = (
-        rules.filter(F.col("rule_set") == rule_set)
-        .select("rule_id", "seq", "search", "replacement")
-        .limit(max_rules + 1)
-        .collect()
-    )
-    if len(rows) > max_rules:
-        raise ValueError(f"rule set {rule_set!r} has more than {max_rules} rules")
+    rows = rules.filter(F.col("rule_set") == rule_set).select("rule_id", "seq", "search", "replacement").collect()
     out = sorted((r["seq"], r["rule_id"], r["search"], r["replacement"]) for r in rows)
     for _seq, rid, search, _rep in out:
         if not search:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.operators.common import dimension
 from sitelens.operators.forms import (
     blank_value,
     clean_submissions,
@@ -52,7 +51,7 @@ def defaults_reset_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def form_field_blank_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per spec field: value rows, blank rows, placeholder echoes and blank share."""
     vals = _values(spark, source_dir).dropDuplicates()
-    spec = dimension(_specs(spark, source_dir).select("field_id", "form_id", "name", "type", "placeholder"))
+    spec = _specs(spark, source_dir).select("field_id", "form_id", "name", "type", "placeholder")
     joined = vals.join(spec, on="field_id", how="inner")
     return joined.groupBy("form_id", "field_id", "name", "type").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -70,7 +69,7 @@ def form_spec_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     present, so no pair table is ever built.
     """
     specs = _specs(spark, source_dir)
-    spec = dimension(specs.select("field_id", F.col("form_id").alias("_spec_form")))
+    spec = specs.select("field_id", F.col("form_id").alias("_spec_form"))
     subs = _subs(spark, source_dir).select("submission_id", "form_id")
     vals = _values(spark, source_dir).select("submission_id", "field_id", "value").dropDuplicates()
     rows = vals.join(subs, on="submission_id", how="inner").join(spec, on="field_id", how="left")
@@ -98,7 +97,7 @@ def form_spec_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def form_repeat_submitters(spark: SparkSession, source_dir: str) -> DataFrame:
     """E-mail addresses that submitted the same form more than once."""
-    spec = dimension(
+    spec = (
         _specs(spark, source_dir).filter(F.col("type") == "email").select("field_id", "placeholder")
     )
     vals = _values(spark, source_dir).join(spec, on="field_id", how="inner")
@@ -145,7 +144,7 @@ def form_submission_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reset_clean_rows(clean: DataFrame, specs: DataFrame, where) -> DataFrame:
     """Cleaned rows with the chosen ones reset to their field defaults."""
-    spec = dimension(specs.select("field_id", "type", "placeholder", "default_value"))
+    spec = specs.select("field_id", "type", "placeholder", "default_value")
     joined = clean.join(spec, on="field_id", how="left")
     reset = default_value_for(F.col("type"), F.col("default_value"), F.col("placeholder"), F.col("value"))
     chosen = F.coalesce(where, F.lit(False)) & F.col("type").isNotNull()

@@ -15,8 +15,8 @@ from sitelens.streaming.common import on_time_events, read_stream, run_until_cau
 
 def hourly_action_counts(clicks: DataFrame, panel_id: str = "navPanel") -> DataFrame:
     kept = on_time_events(clicks)
-    labelled = kept.select("ts", click_action(F.col("href"), F.col("target"), panel_id).alias("action"))
-    counts = labelled.groupBy(F.window("ts", "1 hour").alias("w"), "action").agg(F.count(F.lit(1)).alias("clicks"))
+    labelled = kept.select("event_time", click_action(F.col("href"), F.col("target"), panel_id).alias("action"))
+    counts = labelled.groupBy(F.window("event_time", "1 hour").alias("w"), "action").agg(F.count(F.lit(1)).alias("clicks"))
     return counts.select(F.col("w.start").alias("window_start"), "action", "clicks")
 
 
@@ -26,7 +26,7 @@ def start_click_count_job(
     table_dir: str,
     checkpoint: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ):
     stream = read_stream(spark, source_path, "click_log", max_files_per_trigger)
     writer = (
@@ -40,6 +40,6 @@ def start_click_count_job(
     return writer.start()
 
 
-def run_click_count_job(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str | None = None) -> DataFrame:
-    run_until_caught_up(start_click_count_job(spark, source_path, table_dir, checkpoint))
+def run_click_count_job(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str | None = None, **options) -> DataFrame:
+    run_until_caught_up(start_click_count_job(spark, source_path, table_dir, checkpoint, **options))
     return spark.read.parquet(table_dir).select("window_start", "action", "clicks")

@@ -5,7 +5,7 @@ the watermark) plus the newer events still buffered.  Every call emits the
 state after all known events in ``(ts, event_id)`` order, so the state table
 is exact after each micro-batch even when events arrive out of order.
 Rows go to a change table (one version per key and micro-batch); the current
-table is the latest version per key.
+table is, per key, the version that knows the latest and the most events.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def panel_state_stream(events: DataFrame, hide_on: Iterable[str] = DEFAULT_HIDE_
     ship_package()
     hide = frozenset(list(ALWAYS_HIDE) + [k for k in OPTIONAL_HIDE if k in set(hide_on)])
     kept = on_time_events(events).filter(F.col("user_id").isNotNull())
-    rows = kept.select("user_id", "panel", "event_id", "ts", F.unix_micros("ts").alias("ts_us"), "kind")
+    rows = kept.select("user_id", "panel", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "kind")
     states = rows.groupBy("user_id", "panel").applyInPandasWithState(
         _track(hide), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
@@ -100,7 +100,7 @@ def start_panel_state_job(
     table_dir: str,
     checkpoint: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ):
     stream = read_stream(spark, source_path, "panel_log", max_files_per_trigger)
     writer = (
@@ -114,10 +114,10 @@ def start_panel_state_job(
 
 
 def panel_state_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current state per (user_id, panel): its latest version."""
-    return current_rows(spark, table_dir, ["user_id", "panel"], ["_batch_id"]).select(*TABLE_COLUMNS)
+    """Current state per (user_id, panel): the version that knows the most events."""
+    return current_rows(spark, table_dir, ["user_id", "panel"], ["last_ts", "last_event_id", "events"]).select(*TABLE_COLUMNS)
 
 
-def run_panel_state_job(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str | None = None) -> DataFrame:
-    run_until_caught_up(start_panel_state_job(spark, source_path, table_dir, checkpoint))
+def run_panel_state_job(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str | None = None, **options) -> DataFrame:
+    run_until_caught_up(start_panel_state_job(spark, source_path, table_dir, checkpoint, **options))
     return panel_state_table(spark, table_dir)

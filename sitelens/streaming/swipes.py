@@ -97,7 +97,7 @@ def swipe_stream(touches: DataFrame, max_anchor_age_s: int = MAX_ANCHOR_AGE_S) -
     """Streaming swipes ``(user_id, gesture_id, side, event_id, ts)`` from raw touches."""
     ship_package()
     kept = on_time_events(touches).filter(F.col("user_id").isNotNull() & F.col("kind").isin("start", "move"))
-    events = kept.select("user_id", "event_id", "ts", F.unix_micros("ts").alias("ts_us"), "kind", "x", "y")
+    events = kept.select("user_id", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "kind", "x", "y")
     swipes = events.groupBy("user_id").applyInPandasWithState(
         _detect(max_anchor_age_s * 1_000_000),
         OUTPUT_SCHEMA,
@@ -114,7 +114,7 @@ def start_swipe_job(
     table_dir: str,
     checkpoint: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the job: touches under ``source_path`` -> swipe table ``table_dir``."""
     stream = read_stream(spark, source_path, "touch_log", max_files_per_trigger)
@@ -129,7 +129,7 @@ def start_swipe_job(
     return writer.start()
 
 
-def run_swipe_job(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str | None = None) -> DataFrame:
+def run_swipe_job(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str | None = None, **options) -> DataFrame:
     """Process everything available, then return the swipe table."""
-    run_until_caught_up(start_swipe_job(spark, source_path, table_dir, checkpoint))
+    run_until_caught_up(start_swipe_job(spark, source_path, table_dir, checkpoint, **options))
     return spark.read.parquet(table_dir).select("user_id", "gesture_id", "side", "event_id", "ts")

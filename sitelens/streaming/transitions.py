@@ -60,7 +60,7 @@ def band_transition_stream(viewports: DataFrame, band: Band, op: str = ">") -> D
     ship_package()
     kept = on_time_events(viewports).filter(F.col("user_id").isNotNull() & F.col("width").isNotNull())
     rows = kept.select(
-        "user_id", "event_id", "ts", F.unix_micros("ts").alias("ts_us"), "width",
+        "user_id", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "width",
         condition(F.col("width"), band, op).alias("cond"),
     )
     out = rows.groupBy("user_id").applyInPandasWithState(
@@ -78,7 +78,7 @@ def start_band_transition_job(
     op: str = ">",
     band: str = "medium",
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ):
     stream = read_stream(spark, source_path, "viewport_log", max_files_per_trigger)
     writer = (
@@ -92,6 +92,6 @@ def start_band_transition_job(
     return writer.start()
 
 
-def run_band_transition_job(spark: SparkSession, source_path: str, bands: list[Band], table_dir: str, checkpoint: str | None = None) -> DataFrame:
-    run_until_caught_up(start_band_transition_job(spark, source_path, bands, table_dir, checkpoint))
+def run_band_transition_job(spark: SparkSession, source_path: str, bands: list[Band], table_dir: str, checkpoint: str | None = None, **options) -> DataFrame:
+    run_until_caught_up(start_band_transition_job(spark, source_path, bands, table_dir, checkpoint, **options))
     return spark.read.parquet(table_dir).select("user_id", "event_id", "ts", "width", "edge")
