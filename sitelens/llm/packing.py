@@ -90,7 +90,7 @@ class WordTokenizer:
         if len(self.keys) > MOST_STRINGS:
             self._forget()
         at = np.searchsorted(self.keys, keys)
-        new = np.flatnonzero(np.append(self.keys, 0).astype(np.uint64)[at] != keys)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys)
         first = np.zeros(len(keys), np.int64)
         first[places[::-1]] = np.arange(len(places))[::-1]
         for part in np.array_split(new, len(new) // 16_384 + 1):
