@@ -238,10 +238,11 @@ def test_form_rules(spark):
     strip = placeholder_strip(values, specs(spark)).collect()
     assert [(r["field_id"], r["value"]) for r in strip] == [(0, ""), (0, " "), (0, ""), (0, None), (2, ""), (4, "Email"), (99, "keep")]
     reset_in = spark.createDataFrame([(2, f, "x") for f in (0, 1, 2, 5, 6, 7, 99)] + [(1, 0, "x")], "submission_id long, field_id int, value string")
-    reset = defaults_reset(reset_in, specs(spark), F.col("submission_id") % 2 == 0).collect()
+    order = [F.col("submission_id").desc(), "field_id"]
+    reset = defaults_reset(reset_in, specs(spark), F.col("submission_id") % 2 == 0).orderBy(*order).collect()
     assert [r["value"] for r in reset] == ["Name", "Hello", "", "on", "general", "x", "x", "x"]
     again = defaults_reset(defaults_reset(reset_in, specs(spark), F.col("submission_id") % 2 == 0), specs(spark), F.col("submission_id") % 2 == 0)
-    assert [r["value"] for r in again.collect()] == [r["value"] for r in reset]
+    assert [r["value"] for r in again.orderBy(*order).collect()] == [r["value"] for r in reset]
 
 
 def test_text_rewrite_and_hits(spark):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sitelens.plans import forms, pages, panel, touch, viewport
+from sitelens.plans import clicks, forms, pages, panel, touch, viewport
 
 
 def plan_of(df):
@@ -44,7 +44,19 @@ def test_sequence_input_is_shuffled_once(no_aqe, sf001, query):
 def test_only_page_ids_and_bodies_reach_the_html_reader(spark, sf001):
     plan = plan_of(pages.nav_links_all(spark, sf001))
     assert "ReadSchema: struct<page_id:bigint,html:string>" in plan
-    assert "MapInPandas" in plan
+    assert "ArrowEvalPython" in plan
+
+
+@pytest.mark.parametrize("query", [lambda spark, source: pages.current_menus(pages.read_table(spark, source, "site_pages")), pages.nav_broken_links])
+def test_page_bodies_are_read_once_and_not_shuffled(no_aqe, sf001, query):
+    plan = plan_of(query(no_aqe, sf001))
+    assert len([line for line in plan.splitlines() if "ReadSchema" in line and "html:string" in line]) == 1
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_clicks_are_counted_before_their_targets_are_joined(no_aqe, sf001):
+    plan = plan_of(clicks.click_broken_targets(no_aqe, sf001))
+    assert "HashAggregate" not in plan[: plan.index("Join")]
 
 
 def test_latest_fetch_is_one_aggregation(spark, sf001):

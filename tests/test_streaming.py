@@ -118,6 +118,21 @@ def test_panel_state_stream_equals_batch_across_restart(spark, tmp_path):
     assert got == sorted(tuple(r) for r in want.collect())
 
 
+def test_one_date_in_the_future_makes_no_other_event_late(spark, tmp_path):
+    # Made-up events: the second one's clock is ten years ahead.
+    def at(seconds):
+        return T0 + pd.Timedelta(seconds=seconds)
+
+    events = [[1, 1, at(0), at(1), "toggle", "navPanel"], [2, 2, at(3650 * 86_400), at(2), "toggle", "navPanel"],
+              [3, 1, at(60), at(61), "toggle", "navPanel"], [4, 3, at(90), at(91), "toggle", "navPanel"]]
+    table, checkpoint = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, event in enumerate(events):
+        _write(spark, [event], "panel_log", f"{tmp_path}/in/p{i}")
+        state = panel.run_panel_state_job(spark, f"{tmp_path}/in/*", table, checkpoint)
+    got = {r["user_id"]: (r["visible"], r["last_event_id"], r["events"]) for r in state.collect()}
+    assert got == {1: (False, 3, 2), 2: (True, 2, 1), 3: (True, 4, 1)}
+
+
 def test_band_transition_stream_equals_batch(spark, tmp_path):
     rnd = random.Random(5)
     rows = []
