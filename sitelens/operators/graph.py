@@ -95,20 +95,24 @@ def page_rank(
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     ``nodes(node, group)`` and ``edges(src, dst)`` (distinct, no self loops,
-    both ends nodes of the same group; for link graphs the group is the site).
+    both ends nodes, nearly always of the same group; for link graphs the group
+    is the site).
     Returns ``(node, rank)`` with ranks summing to 1: the unique solution of
     ``r = (1-d)/N + d * (M r + D/N)``, where ``D`` is the rank held by nodes
     without out-links.
 
-    That solution is ``y / sum(y)`` with ``y = 1 + d * M y``.  ``M`` never links
-    two groups, so ``y`` is solved per group: groups of at most
+    That solution is ``y / sum(y)`` with ``y = 1 + d * M y``.  ``M`` seldom
+    links two groups, so ``y`` is solved per group: groups of at most
     ``max_group_rows`` nodes plus edges (counted first) are solved inside one
-    task with numpy; larger groups are iterated as distributed joins.  Only
+    task with numpy; larger groups, and those with an edge to or from another
+    group, are iterated as distributed joins.  Only
     the final normalisation is global, a single sum.
     """
     ensure_checkpoint_dir(spark)
     ship_package()
-    e = edges.join(nodes.select(F.col("node").alias("src"), "group"), on="src")
+    e = edges.join(nodes.select(F.col("node").alias("src"), "group"), on="src").join(
+        nodes.select(F.col("node").alias("dst"), F.col("group").alias("to_group")), on="dst"
+    )
     parts = nodes.select(
         "group", "node", F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
         F.lit("n").alias("kind"),
@@ -117,7 +121,9 @@ def page_rank(
     )
     # Size of each group as the rows one task would receive: nodes and edges.
     sizes = parts.groupBy("group").agg(F.count(F.lit(1)).alias("_rows"))
-    big = sizes.filter(F.col("_rows") > max_group_rows).select("group")
+    crossing = e.filter(F.col("group") != F.col("to_group"))
+    joined = crossing.select(F.explode(F.array("group", "to_group")).alias("group"))
+    big = sizes.filter(F.col("_rows") > max_group_rows).select("group").unionByName(joined).distinct()
     small_parts = parts.join(big, on="group", how="left_anti")
     scores = small_parts.groupBy("group").applyInPandas(_solve_group(damping, tol), "node string, y double")
     if big.limit(1).count():
@@ -129,75 +135,22 @@ def page_rank(
     return scores.select("node", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def _bfs_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    from collections import deque
-
-    adjacency: dict[str, list[str]] = {}
-    for src, dst in zip(pdf["src"], pdf["dst"]):
-        if src is not None and dst is not None:
-            adjacency.setdefault(src, []).append(dst)
-    dist = {n: 0 for n in pdf.loc[pdf["kind"] == "s", "node"]}
-    queue = deque(dist)
-    while queue:
-        u = queue.popleft()
-        for v in adjacency.get(u, ()):
-            if v not in dist:
-                dist[v] = dist[u] + 1
-                queue.append(v)
-    return pd.DataFrame({"node": list(dist), "dist": list(dist.values())})
-
-
-def _bfs_distributed(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    e = edges.select("src", "dst").distinct().repartition("src").checkpoint(eager=True)
-    visited = sources.select("node").distinct().withColumn("dist", F.lit(0)).checkpoint(eager=True)
-    frontier = visited.select("node")
-    depth = 0
-    while True:
-        depth += 1
-        nxt = (
-            frontier.join(e, frontier["node"] == e["src"])
-            .select(F.col("dst").alias("node"))
-            .distinct()
-            .join(visited.select("node"), on="node", how="left_anti")
-            .checkpoint(eager=True)
-        )
-        if nxt.limit(1).count() == 0:
-            break
-        visited = visited.unionByName(nxt.withColumn("dist", F.lit(depth))).checkpoint(eager=True)
-        frontier = nxt
-    return visited
-
-
-def bfs_distances(
-    spark: SparkSession,
-    sources: DataFrame,
-    edges: DataFrame,
-    max_group_rows: int = 2_000_000,
-) -> DataFrame:
+def bfs_distances(spark: SparkSession, sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Shortest hop count from the source nodes: ``(node, dist)`` for reached nodes.
 
-    ``sources(node, group)``, ``edges(src, dst, group)``; edges never leave
-    their group.  Groups with at most ``max_group_rows`` sources plus edges
-    (counted first) are searched inside one task; larger groups expand one
-    frontier per iteration with a join and an anti-join against the visited
-    set.
+    ``sources(node)``, ``edges(src, dst)``.  Each round joins the nodes found
+    last with the edges and keeps those not seen before, until none is new.
     """
     ensure_checkpoint_dir(spark)
-    ship_package()
-    parts = sources.select(
-        "group", "node", F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
-        F.lit("s").alias("kind"),
-    ).unionByName(
-        edges.select("group", F.lit(None).cast("string").alias("node"), "src", "dst", F.lit("e").alias("kind"))
-    )
-    # Size of each group as the rows one task would receive: sources and edges.
-    sizes = parts.groupBy("group").agg(F.count(F.lit(1)).alias("_rows"))
-    big = sizes.filter(F.col("_rows") > max_group_rows).select("group")
-    small_parts = parts.join(big, on="group", how="left_anti")
-    dist = small_parts.groupBy("group").applyInPandas(_bfs_group, "node string, dist int")
-    if big.limit(1).count():
-        far = _bfs_distributed(
-            sources.join(big, on="group", how="left_semi"), edges.join(big, on="group", how="left_semi")
+    edges = edges.select("src", "dst").distinct().repartition("src").checkpoint(eager=True)
+    frontier = sources.select("node").distinct().withColumn("dist", F.lit(0)).checkpoint(eager=True)
+    visited = frontier
+    while not frontier.isEmpty():
+        found = frontier.join(edges, frontier["node"] == edges["src"]).select(
+            F.col("dst").alias("node"), (F.col("dist") + 1).alias("dist")
         )
-        dist = dist.unionByName(far.select("node", F.col("dist").cast("int")))
-    return dist
+        frontier = found.filter(F.col("node").isNotNull()).distinct().join(
+            visited.select("node"), on="node", how="left_anti"
+        ).checkpoint(eager=True)
+        visited = visited.unionByName(frontier).checkpoint(eager=True)
+    return visited

@@ -31,11 +31,8 @@ The slice column must grow with the order (e.g. ``time_split(ts)`` for an
 order starting with ``ts``) and keys must be non-null.  The order must be
 total, e.g. ``(ts, event_id)`` after replays are removed.
 
-The input is read by two branches (the local windows and the summary).  To
-scan and shuffle it once, it is checkpointed first (``materialize=True``):
-a reliable checkpoint in the session's checkpoint folder keeps the input's
-hash partitioning, so neither branch shuffles it again, and it also cuts the
-lineage a lost executor would have to replay.
+The input is read by two branches (the local windows and the summary), which
+share one shuffle.
 """
 
 from __future__ import annotations
@@ -45,8 +42,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.storage import ensure_checkpoint_dir
-
 KINDS = ("sum", "total", "last", "last_before", "prev", "next")
 
 
@@ -56,15 +51,11 @@ def sequence_scan(
     order: Sequence[str],
     split: str,
     specs: dict[str, tuple[str, Column]],
-    materialize: bool = False,
 ) -> DataFrame:
     """Add one column per spec ``name -> (kind, expression)``; see module doc."""
     for name, (kind, _expr) in specs.items():
         if kind not in KINDS:
             raise ValueError(f"unknown scan kind {kind!r} for {name!r}")
-    if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
     # The summary branch keeps every input column alive (a hash of all of them,
     # used below in a way the optimizer cannot drop), so both branches read
     # identical shuffle output and Spark runs that exchange once.

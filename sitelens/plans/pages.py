@@ -240,11 +240,8 @@ def nav_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     pages = _pages(spark, source_dir)
     nodes, edges = _link_graph(pages)
-    roots = nodes.filter(F.col("node") == F.concat(F.lit("https://"), F.col("host"), F.lit("/"))).select(
-        "node", F.col("host").alias("group")
-    )
-    site_edges = edges.join(nodes.select(F.col("node").alias("src"), F.col("host").alias("group")), on="src")
-    dist = bfs_distances(spark, roots, site_edges)
+    roots = nodes.filter(F.col("node") == F.concat(F.lit("https://"), F.col("host"), F.lit("/")))
+    dist = bfs_distances(spark, roots, edges)
     urls = pages.select("url", "host").dropDuplicates(["url"])
     return urls.join(dist.withColumnRenamed("node", "url"), on="url", how="left").select(
         "url", "host", F.col("dist").cast("int").alias("clicks")

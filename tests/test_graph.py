@@ -55,11 +55,20 @@ def test_page_rank_matches_dense_solve(spark, seed, max_group_rows, tol, rel):
         assert got[v] == pytest.approx(want[v], rel=rel)
 
 
+def test_page_rank_with_an_edge_between_groups(spark):
+    nodes, edges = random_graph(1)
+    edges = edges + [("a0", "b1")]
+    ranks = page_rank(
+        spark, spark.createDataFrame(nodes, "node string, group string"), spark.createDataFrame(edges, "src string, dst string"), tol=1e-6
+    )
+    assert {r["node"]: r["rank"] for r in ranks.collect()} == pytest.approx(dense_rank(nodes, edges, 0.85), rel=1e-4)
+
+
 def loop_bfs(sources, edges):
     adj = collections.defaultdict(list)
-    for u, v, _g in edges:
+    for u, v in edges:
         adj[u].append(v)
-    dist = {s: 0 for s, _g in sources}
+    dist = {s: 0 for s in sources}
     frontier = list(dist)
     while frontier:
         nxt = []
@@ -72,17 +81,11 @@ def loop_bfs(sources, edges):
     return dist
 
 
-@pytest.mark.parametrize("max_group_rows", [2_000_000, 0])
 @pytest.mark.parametrize("seed", [3, 4])
-def test_bfs_distances_match_a_loop(spark, seed, max_group_rows):
-    nodes, edges = random_graph(seed)
-    group = dict(nodes)
-    sources = [("a0", "a"), ("b0", "b"), ("b5", "b")]
-    tagged = [(u, v, group[u]) for u, v in edges]
-    s_df = spark.createDataFrame(sources, "node string, group string")
-    e_df = spark.createDataFrame(tagged, "src string, dst string, group string")
-    got = {
-        r["node"]: r["dist"]
-        for r in bfs_distances(spark, s_df, e_df, max_group_rows=max_group_rows).collect()
-    }
-    assert got == loop_bfs(sources, tagged)
+def test_bfs_distances_match_a_loop(spark, seed):
+    _nodes, edges = random_graph(seed)
+    sources = ["a0", "b0", "b5"]
+    found = bfs_distances(
+        spark, spark.createDataFrame([(s,) for s in sources], "node string"), spark.createDataFrame(edges, "src string, dst string")
+    )
+    assert {r["node"]: r["dist"] for r in found.collect()} == loop_bfs(sources, edges)
