@@ -1,10 +1,12 @@
 import collections
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sitelens.llm import embeddings, sharding, token_files, url_rules
 from sitelens.llm.components import connected_components
+from sitelens.llm.packing import WordTokenizer, tokenizer_definition
 
 
 def test_shards_share_slots_evenly_and_move_little():
@@ -98,3 +100,13 @@ def test_documents_are_found_across_blocks(spark, tmp_path, monkeypatch):
     (tmp_path / "empty.bin").write_bytes(b"")
     found = token_files.count_tokens(spark, f"file://{tmp_path}", 0).collect()
     assert {(r.path[-5], r.document, r.start, r.n_tokens) for r in found} == expected and len(found) == len(expected)
+
+
+def test_tokenizer_encodes_a_known_string_once():
+    tokenizer = WordTokenizer(tokenizer_definition())
+    texts = pa.array([" ".join(f"word{i}" for i in range(500)), None, "word1 word2"])
+    ids, offsets = tokenizer.encode(texts)
+    known = len(tokenizer.keys)
+    again, _ = tokenizer.encode(texts)
+    assert known == len(tokenizer.keys) == 500
+    assert ids.tolist() == again.tolist() and offsets[2] - offsets[1] == 1
