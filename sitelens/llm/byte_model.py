@@ -2,9 +2,10 @@
 
 The model is a tree of byte contexts.  A byte that its longest known context
 has not seen is coded after an escape to the next shorter context, where the
-bytes that the longer one had seen are excluded.  All training texts are
-counted; the tree keeps every context and byte with a fixed share of all
-bytes, so its size is bounded whatever the amount of text.
+bytes that the longer one had seen are excluded.  The tree holds every context
+of the training texts, however rare, so it grows with them: it is split among
+tasks by the last bytes of the context, and texts are scored where their
+contexts are.  Only bytes in common contexts are scored in place.
 """
 
 from __future__ import annotations
@@ -22,14 +23,17 @@ from sitelens.storage import ensure_checkpoint_dir
 
 #: Bytes of context.
 ORDER = 5
-#: A node of the tree, or a word looked up in place, has at least one in so many of all training bytes or tokens.
+#: A byte with its context, or a word, is looked up in place if it has at least one in so many of all training bytes or tokens.
 SHARE = 1 << 22
+#: Bytes of context that choose the part of the tree; all longer contexts that end in them are in the same part.
+PART_ORDER = 3
 
 DISCOUNT = 0.5
 
 _EDGE = 0xFF  # before the first and after the last byte of a text; no UTF-8 text holds it
 _END_WORD = -1
 _HELD = 1_500_000
+_ASKED = 512
 
 
 def _gram_blocks(texts: pa.Array, step: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -95,51 +99,101 @@ def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], counts[order]
 
 
-def build_tree(counts: DataFrame, share: int = SHARE) -> list[dict[str, np.ndarray]]:
-    """Nodes and contexts of each order, from 0 up; at most ``share`` nodes of each come to the driver.
+def _low(order: int) -> int:
+    """Mask of a byte and ``order`` bytes of context."""
+    return (1 << 8 * (order + 1)) - 1
 
-    ``gram``/``count``/``whole``: a context with a byte, its log count, and the log total
-    of the context.  ``context``: with ``escape`` when it is the longest known,
-    and ``total``/``further`` (log total and log escape) of the next shorter
-    context once its own bytes are excluded there.
-    """
-    grams = counts.where(~F.col("word"))
-    least = (grams.agg(F.sum("n")).first()[0] or 0) / share
-    levels = []
-    for order in range(ORDER + 1):
-        key = F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        levels.append(_collected(grams.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)))
-    return link_levels(levels)
+
+def _common_logs(grams: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes with full context that occur at least ``least`` times, and the log chance of each."""
+    keys, n = _collected(grams.where(F.col("n") >= least))
+    context = F.shiftrightunsigned("key", 8)
+    contexts, whole = _collected(grams.groupBy(context.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return keys, (np.log10(n - DISCOUNT) - np.log10(whole[np.searchsorted(contexts, keys >> np.uint64(8))])).astype(np.float32)
+
+
+def _part(key, parts: int):
+    """Part of the tree that holds a byte with its context, for a column or an array of integers."""
+    context = key.bitwiseAND(F.lit(_low(PART_ORDER) - 0xFF)) if isinstance(key, Column) else key.view(np.int64) & (_low(PART_ORDER) - 0xFF)
+    return context * 40503 % 1_000_003 % parts
+
+
+def _asked(keys: np.ndarray, texts: np.ndarray, parts: int) -> Iterator[tuple[int, int, bytes]]:
+    """The part, number and compressed list of bytes to score elsewhere, each with the number of its text."""
+    part = _part(keys, parts)
+    order = np.lexsort((keys, part))
+    keys, texts, part = keys[order], texts[order].astype(np.uint32), part[order]
+    edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+    for start, stop in zip(edges[:-1], edges[1:], strict=True):
+        for first in range(start, stop, _ASKED):
+            last = min(first + _ASKED, stop)
+            # Bytes of equal weight lie together, as those of sorted numbers are alike.
+            planes = [a[first:last].view(np.uint8).reshape(last - first, -1).T.tobytes() for a in (keys, texts)]
+            yield int(part[first]), last - first, pa.compress(b"".join(planes), "zstd", asbytes=True)
+
+
+def _unpacked(n: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed, 12 * n, "zstd"), np.uint8)
+    return tuple(np.ascontiguousarray(a.reshape(-1, n).T).view(kind)[:, 0] for a, kind in ((planes[: 8 * n], np.uint64), (planes[8 * n :], np.uint32)))
+
+
+def _answers(grams: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
+    """Rows (row, more): log chance of the bytes that each text asked for, by the whole tree."""
+    # Short contexts are shared by all parts; there are few.
+    short = _collected(grams.groupBy(F.col("key").bitwiseAND(F.lit(_low(PART_ORDER - 1))).alias("key")).agg(F.sum("n").alias("n")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, coded = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
+        for batch in batches:
+            own = batch.filter(batch["packed"].is_null())
+            if len(own):
+                known.append((own["key"].to_numpy().view(np.uint64), own["n"].to_numpy()))
+            batch = batch.filter(batch["packed"].is_valid())
+            if not len(batch):
+                continue
+            if coded is None:  # the part's share of the tree comes before all questions
+                keys, n = map(np.concatenate, zip(*known, strict=True))
+                known.clear()
+                coded = _coder(link_levels([_summed((short if k < PART_ORDER else (keys,))[0] & np.uint64(_low(k)), short[1] if k < PART_ORDER else n) for k in range(ORDER + 1)]))
+            lists = [(*_unpacked(n, packed), first) for first, n, packed in zip(*(batch[c].to_pylist() for c in ("key", "n", "packed")), strict=True)]
+            rows = np.concatenate([texts + np.int64(first) for _, texts, first in lists])
+            logs = np.concatenate([coded(keys) for keys in np.array_split(np.concatenate([keys for keys, _, _ in lists]), 1 + len(rows) // (1 << 19))])
+            rows, at = np.unique(rows, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, logs, len(rows)))], ["row", "more"])
+
+    tree = grams.select(_part(F.col("key"), parts).cast("int").alias("part"), "key", "n", F.lit(None).cast("binary").alias("packed"))
+    together = tree.unionByName(asked).repartitionById(parts, "part").sortWithinPartitions(F.col("packed").isNotNull(), "key")
+    return together.select("key", "n", "packed").mapInArrow(run, "row long, more double").groupBy("row").agg(F.sum("more").alias("more"))
 
 
 def link_levels(levels: list[tuple[np.ndarray, np.ndarray]]) -> list[dict[str, np.ndarray]]:
     """The tree from the sorted grams of each order and their counts.
 
-    Every count is lowered by ``DISCOUNT``; what that leaves of a context, with
-    the bytes that were too rare for the tree, is the chance of an escape.
+    Every count is lowered by ``DISCOUNT``; what that leaves of a context is the
+    chance of an escape.
+
+    ``gram``/``count``/``whole``: a context with a byte, its log count, and the log total
+    of the context.  ``context``: with ``escape`` when it is the longest known,
+    and ``total``/``further`` (log total and log escape) of the next shorter
+    context once its own bytes are excluded there.
     """
     tree, shorter = [], None
     for order, (keys, n) in enumerate(levels):
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] >> np.uint64(8) != keys[:-1] >> np.uint64(8)])) if len(keys) else np.zeros(0, np.int64)
         contexts, kinds = keys[starts] >> np.uint64(8), np.diff(np.append(starts, len(keys)))
-        sums = np.add.reduceat(n, starts) if len(keys) else n
-        whole = sums.astype(np.float64)
-        if order and len(keys):  # a context was seen as often as its last byte was coded
-            at = np.minimum(np.searchsorted(levels[order - 1][0], contexts), len(levels[order - 1][0]) - 1)
-            whole = np.where(levels[order - 1][0][at] == contexts, np.maximum(levels[order - 1][1][at], whole), whole)
-        spare = whole - sums
-        level = {"gram": keys, "count": np.log10(n - DISCOUNT), "whole": np.repeat(np.log10(whole), kinds), "context": contexts, "escape": np.log10(spare + DISCOUNT * kinds) - np.log10(whole)}
+        whole = (np.add.reduceat(n, starts) if len(keys) else n).astype(np.float64)
+        level = {"gram": keys, "count": np.log10(n - DISCOUNT), "whole": np.repeat(np.log10(whole), kinds), "context": contexts, "escape": np.log10(DISCOUNT * kinds) - np.log10(whole)}
         level["total"] = level["further"] = np.zeros(len(contexts))
         if order and len(keys):
-            above_contexts, above_whole, above_spare, above_kinds = shorter
+            above_contexts, above_whole, above_kinds = shorter
             above_keys, above_n = levels[order - 1]
             seen = np.add.reduceat(above_n[np.searchsorted(above_keys, keys & np.uint64((1 << 8 * order) - 1))], starts)
             at = np.searchsorted(above_contexts, contexts & np.uint64((1 << 8 * (order - 1)) - 1))
-            left, escaping = above_whole[at] - seen, above_spare[at] + DISCOUNT * (above_kinds[at] - kinds)
+            left, escaping = above_whole[at] - seen, DISCOUNT * (above_kinds[at] - kinds)
             level["total"] = np.log10(np.maximum(left, DISCOUNT))
             level["further"] = np.where(escaping > 0, np.log10(np.maximum(escaping, DISCOUNT)) - level["total"], 0)
         tree.append({name: a if a.dtype == np.uint64 else a.astype(np.float32) for name, a in level.items()})
-        shorter = contexts, whole, spare, kinds
+        shorter = contexts, whole, kinds
     return tree
 
 
@@ -162,14 +216,11 @@ def _finder(keys: np.ndarray):
     return find
 
 
-def _scorer(tree: list[dict[str, np.ndarray]]):
-    """Function from texts to the log10 probability of each, its end included."""
+def _coder(tree: list[dict[str, np.ndarray]]):
+    """Function from bytes with their contexts to the log10 probability of each."""
     grams, contexts = [_finder(level["gram"]) for level in tree], [_finder(level["context"]) for level in tree]
     unseen = -np.log10(max(1, 256 - len(tree[0]["gram"])))
 
-    def score(texts: pa.Array) -> np.ndarray:
-        return sum((np.bincount(text, coded(keys), len(texts)) for keys, text in _gram_blocks(texts)), np.zeros(len(texts)))
-
     def coded(keys: np.ndarray) -> np.ndarray:
         result, active = np.zeros(len(keys)), np.arange(len(keys))
         longest = np.ones(len(keys), bool)  # no context is known yet, so nothing is excluded
@@ -189,7 +240,7 @@ def _scorer(tree: list[dict[str, np.ndarray]]):
         result[active] += unseen
         return result
 
-    return score
+    return coded
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,14 +256,18 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     ensure_checkpoint_dir(docs.sparkSession)
     counts = count_texts(rows.where("training").select("text")).persist(StorageLevel.DISK_ONLY)
-    tree = build_tree(counts)
-    words = counts.where("word")
+    words, grams = counts.where("word"), counts.where(~F.col("word")).select("key", "n")
+    coded, different = grams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    frequent, frequent_logs = _common_logs(grams, coded / SHARE)
+    parts = 1 + max(different >> 19, coded >> 24)
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common, common_n = _collected(words.where(F.col("n") * SHARE >= tokens))
     log_n = np.log10(common_n + 1)
 
+    names = ["row", "id", "in_training", "n_tokens", "n_known", "logs", "score", "rare", "part", "n", "packed"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score, find, number = _scorer(tree), _finder(common), TaskContext.get().partitionId() << 40
+        find_gram, find, number = _finder(frequent), _finder(common), TaskContext.get().partitionId() << 40
         for batch in small_batches(batches, "text", 4 << 20):
             hashes, offsets = word_hashes(batch["text"])
             hashes = np.insert(hashes, offsets[1:], np.array([_END_WORD]).view(np.uint64))
@@ -221,18 +276,34 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             known = at >= 0
             logs = np.bincount(text[known], log_n[at[known]], len(batch))
             rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(text[~known], minlength=len(batch)))]).astype(np.int32)), pa.array(hashes[~known].view(np.int64)))
-            columns = [pa.array(number + np.arange(len(batch))), batch["id"], batch["training"], pa.array(sizes), pa.array(np.bincount(text[known], minlength=len(batch))), pa.array(logs), pa.array(score(batch["text"])), rare]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "in_training", "n_tokens", "n_known", "logs", "score", "rare"])
+            score, elsewhere = np.zeros(len(batch)), []
+            for grams_of, of in _gram_blocks(batch["text"]):
+                place = find_gram(grams_of)
+                there = place >= 0
+                score += np.bincount(of[there], frequent_logs[place[there]], len(batch))
+                elsewhere.append((grams_of[~there], of[~there]))
+            columns = [pa.array(number + np.arange(len(batch))), batch["id"], batch["training"], pa.array(sizes), pa.array(np.bincount(text[known], minlength=len(batch))), pa.array(logs), pa.array(score), rare]
+            yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(batch), kind) for kind in (pa.int32(), pa.int64(), pa.binary()))], names)
+            asked = list(_asked(*map(np.concatenate, zip(*elsewhere, strict=True)), parts)) if elsewhere else []
+            if asked:
+                part, n, packed = zip(*asked, strict=True)
+                blank = [pa.nulls(len(asked), column.type) for column in columns[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asked), number)), *blank, pa.array(part, pa.int32()), pa.array(n, pa.int64()), pa.array(packed, pa.binary())], names)
             number += len(batch)
 
-    scored = rows.mapInArrow(run, f"row long, id {dict(rows.dtypes)['id']}, in_training boolean, n_tokens long, n_known long, logs double, score double, rare array<long>").checkpoint()
+    # Two kinds of rows: one for each text, and lists of the bytes that a part of the tree has to score.
+    mixed = rows.mapInArrow(
+        run, f"row long, id {dict(rows.dtypes)['id']}, in_training boolean, n_tokens long, n_known long, logs double, score double, rare array<long>, part int, n long, packed binary"
+    ).checkpoint()
+    scored = mixed.where("part IS NULL").drop("part", "n", "packed")
+    answers = _answers(grams, mixed.where("part IS NOT NULL").select("part", F.col("row").alias("key"), "n", "packed"), parts)
     # Common words are looked up in place; the counts of rare ones are joined, and none of them can be a hot key.
     rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") * SHARE < tokens), "key")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     known = F.col("n_known") + F.coalesce("rare_known", F.lit(0))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "in_training", "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+    return scored.join(rare, "row", "left").join(answers, "row", "left").select(
+        F.col("id").alias(id_col), "in_training", "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")
     )
 
 
