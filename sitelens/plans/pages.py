@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.time import time_split, utc_date
@@ -280,14 +280,17 @@ def _menu_tokens(links: DataFrame) -> DataFrame:
 
 
 def nav_menu_near_duplicates(spark: SparkSession, source_dir: str, min_similarity: float = NEAR_DUPLICATE_MIN_SIMILARITY) -> DataFrame:
-    """Pages whose menu is nearly, but not exactly, their site's usual menu.
+    """Pages whose menu is nearly, but not exactly, a more common menu of their site.
 
     Template drift shows up as pages whose current menu (latest good fetch)
-    differs slightly from the menu most pages of the site share.  Each page's
-    menu is compared with that site template only, so the work is one join
-    of link tokens per page rather than a comparison of every page pair.
-    Similarity is the exact Jaccard index of the two sets of links, a link
-    being (depth, href, text with white space collapsed).
+    differs slightly from one that more pages of the site share.  A site may
+    have several templates, so all its different menus are compared, each pair
+    once; a page has one row for every such template.  Similarity is the exact
+    Jaccard index of the two sets of links, a link being (depth, href, text
+    with white space collapsed); ``min_similarity`` is above 0.
+
+    Two sets that similar share one of their rarest links, so only menus that
+    do are compared.
 
     Columns: host, url, page_id, template_page_id, template_urls (pages
     sharing the template), similarity, links_added, links_missing.
@@ -295,39 +298,27 @@ def nav_menu_near_duplicates(spark: SparkSession, source_dir: str, min_similarit
     ensure_checkpoint_dir(spark)
     # Links feed both the menus and the link tokens: parse the pages once.
     fetches = latest_good_pages(_pages(spark, source_dir)).checkpoint(eager=True)
-    links = fetches.select("page_id", F.inline("links"))
     menus = with_menus(fetches).withColumn("_h", F.sha2("menu_html", 256))
-    per_variant = menus.groupBy("host", "_h").agg(
-        F.count(F.lit(1)).alias("_urls"), F.min("page_id").alias("_rep")
-    )
-    top = F.row_number().over(Window.partitionBy("host").orderBy(F.col("_urls").desc(), F.col("_h")))
-    # One row per site (its most common menu): a small, per-site table.
-    template = per_variant.withColumn("_rk", top).filter("_rk = 1").select(
-        "host", F.col("_h").alias("_th"), F.col("_rep").alias("template_page_id"), F.col("_urls").alias("template_urls")
-    )
-    tokens = _menu_tokens(links)
-    candidates = menus.join(template, on="host").filter(F.col("_h") != F.col("_th"))
-    page_tokens = candidates.select("host", "page_id").join(tokens, on="page_id")
-    tmpl_tokens = template.select("host", F.col("template_page_id").alias("page_id")).join(tokens, on="page_id").select(
-        "host", "token", F.lit(True).alias("_in_t")
-    )
-    both = page_tokens.join(tmpl_tokens, on=["host", "token"], how="left")
-    per_page = both.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_in_t"), 1)).alias("_common")
-    )
-    t_size = tmpl_tokens.groupBy("host").agg(F.count(F.lit(1)).alias("_tn"))
-    scored = (
-        candidates.join(per_page, on="page_id", how="left")
-        .join(t_size, on="host", how="left")
-        .select(
-            "host", "url", "page_id", "template_page_id", "template_urls",
-            F.coalesce("_n", F.lit(0)).alias("_n"), F.coalesce("_common", F.lit(0)).alias("_c"),
-            F.coalesce("_tn", F.lit(0)).alias("_tn"),
-        )
-    )
-    union = F.col("_n") + F.col("_tn") - F.col("_c")
-    similarity = F.when(union > 0, F.col("_c") / union).otherwise(F.lit(1.0))
-    return scored.select(
-        "host", "url", "page_id", "template_page_id", "template_urls", similarity.alias("similarity"),
-        (F.col("_n") - F.col("_c")).alias("links_added"), (F.col("_tn") - F.col("_c")).alias("links_missing"),
+    variants = menus.groupBy("host", "_h").agg(F.count(F.lit(1)).alias("_urls"), F.min("page_id").alias("page_id"))
+    tokens = _menu_tokens(fetches.select("page_id", F.inline("links")))
+    # A menu without links holds one empty token, so it equals others without links.
+    links = variants.join(tokens, on="page_id", how="left").select("host", "_h", "_urls", "page_id", F.coalesce("token", F.lit("")).alias("token"))
+    spread = links.groupBy("host", "token").agg(F.count(F.lit(1)).alias("_spread"))
+    sets = links.join(spread, on=["host", "token"]).groupBy("host", "_h", "_urls", "page_id").agg(
+        F.sort_array(F.collect_list(F.struct("_spread", "token"))).alias("_s")
+    ).withColumn("_s", F.col("_s.token")).checkpoint(eager=True)
+    size = F.size("_s")
+    rarest = F.slice("_s", F.lit(1), size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1)
+    keys = sets.select("host", "_h", "_urls", F.explode(rarest).alias("token"))
+    one, other = keys.alias("a"), keys.alias("b")
+    more_common = F.struct("b._urls", "a._h") > F.struct("a._urls", "b._h")
+    pairs = one.join(other, on=["host", "token"]).filter(more_common).select("host", F.col("a._h").alias("_h"), F.col("b._h").alias("_th")).distinct()
+    template = sets.select("host", F.col("_h").alias("_th"), F.col("page_id").alias("template_page_id"), F.col("_urls").alias("template_urls"), F.col("_s").alias("_t"))
+    common = F.size(F.array_intersect("_s", "_t"))
+    near = pairs.join(sets.select("host", "_h", "_s"), on=["host", "_h"]).join(template, on=["host", "_th"]).select(
+        "host", "_h", "template_page_id", "template_urls", (common / (size + F.size("_t") - common)).alias("similarity"),
+        (size - common).cast("long").alias("links_added"), (F.size("_t") - common).cast("long").alias("links_missing"),
     ).filter(F.col("similarity") >= min_similarity)
+    return menus.select("host", "_h", "url", "page_id").join(near, on=["host", "_h"]).select(
+        "host", "url", "page_id", "template_page_id", "template_urls", "similarity", "links_added", "links_missing"
+    )

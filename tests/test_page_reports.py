@@ -241,3 +241,18 @@ def test_form_submission_wide_maps_cleaned_values(spark, sample):
     got = {r["submission_id"]: dict(r["fields"]) for r in forms.form_submission_wide(spark, sample).collect()}
     subs = {r["submission_id"] for r in rows(sample, "form_submissions")}
     assert got == {s: f for s, f in per_sub.items() if s in subs}
+
+
+def test_menu_drift_is_found_in_every_template_of_a_site(spark, tmp_path):
+    # Made up for the test: a site with two section menus, each with a page that lacks its last link, and a page without links.
+    def menu(section, n):
+        return "<nav><ul>" + "".join(f'<li><a href="/{section}/{k}">{section} {k}</a></li>' for k in range(n)) + "</ul></nav>"
+
+    bodies = [menu("shop", 10)] * 4 + [menu("shop", 9)] + [menu("help", 10)] * 3 + [menu("help", 9), "<p>none</p>"]
+    fetches = [(k, f"https://a.example/{k}", "a.example", 200, body) for k, body in enumerate(bodies)]
+    table = spark.createDataFrame(fetches, "page_id long, url string, host string, http_status int, html string")
+    table.selectExpr("page_id", "url", "host", "timestamp'2024-01-01' AS fetched_at", "http_status", "html").write.parquet(f"{tmp_path}/site_pages.parquet")
+    found = pages.nav_menu_near_duplicates(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id, r.template_page_id, r.template_urls, r.similarity, r.links_added, r.links_missing) for r in found) == [
+        (4, 0, 4, 0.9, 0, 1), (8, 5, 3, 0.9, 0, 1),
+    ]
