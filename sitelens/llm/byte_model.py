@@ -22,9 +22,10 @@ from sitelens.llm.words import small_batches, text_bytes, word_hashes
 from sitelens.storage import ensure_checkpoint_dir
 
 #: Bytes of context.
-ORDER = 5
-#: A byte with its context, or a word, is looked up in place if it has at least one in so many of all training bytes or tokens.
+ORDER = 6
+#: A word, or a byte with its context, is looked up in place if it has at least one in so many of all training tokens or bytes.
 SHARE = 1 << 22
+BYTE_SHARE = 1 << 24
 #: Bytes of context that choose the part of the tree; all longer contexts that end in them are in the same part.
 PART_ORDER = 3
 
@@ -258,7 +259,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     counts = count_texts(rows.where("training").select("text")).persist(StorageLevel.DISK_ONLY)
     words, grams = counts.where("word"), counts.where(~F.col("word")).select("key", "n")
     coded, different = grams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent, frequent_logs = _common_logs(grams, coded / SHARE)
+    frequent, frequent_logs = _common_logs(grams, coded / BYTE_SHARE)
     parts = 1 + max(different >> 19, coded >> 24)
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common, common_n = _collected(words.where(F.col("n") * SHARE >= tokens))
