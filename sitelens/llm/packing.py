@@ -80,11 +80,14 @@ class WordTokenizer:
         ends = np.flatnonzero(ids == self.mark["id"])
         return ids[ids != self.mark["id"]], np.diff(ends, prepend=-1) - 1
 
+    def spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Byte ranges of the strings that the texts are encoded by."""
+        return word_spans(data, offsets, ~np.isin(np.arange(256), [10, 32]))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by the end id, and the offset of each text."""
         data, offsets = text_bytes(texts)
-        blank = np.isin(np.arange(256), [10, 32])
-        starts, stops = word_spans(data, offsets, ~blank)
+        starts, stops = self.spans(data, offsets)
         encoded = pa.array(span_hashes(data, starts, stops, fold=False)).dictionary_encode()
         keys, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy(zero_copy_only=False)
         if len(self.keys) > MOST_STRINGS:
