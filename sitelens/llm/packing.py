@@ -51,6 +51,9 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
 class WordTokenizer:
     """A tokenizer that never joins text across blanks, run once per different blank-separated string."""
 
+    #: Strings that are encoded as one.
+    joined = 512
+
     def __init__(self, definition: str, end: int = END) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -75,7 +78,7 @@ class WordTokenizer:
         if any(mark in s for s in strings):
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             return np.array([i for e in encoded for i in e], np.uint32), np.array([len(e) for e in encoded])
-        joined = [mark.join(strings[k : k + 512]) + mark for k in range(0, len(strings), 512)]
+        joined = [mark.join(strings[k : k + self.joined]) + mark for k in range(0, len(strings), self.joined)]
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
         ends = np.flatnonzero(ids == self.mark["id"])
         return ids[ids != self.mark["id"]], np.diff(ends, prepend=-1) - 1

@@ -26,12 +26,20 @@ ORC = {"compression": "zstd", "orc.stripe.size": 64 << 20, "orc.row.index.stride
 #: Blocks that are summed up together when documents are placed in the whole corpus.
 SPAN = 1024
 
-_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
-_SIGN = np.isin(np.arange(256), [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])
-_PRINTED = np.isin(np.arange(256), range(33, 127))
-_BREAK = np.isin(np.arange(256), range(9, 14))
-# Bytes that surely begin a character other than white space.
-_VISIBLE = np.isin(np.arange(256), [*range(33, 127), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+
+def _pairs() -> np.ndarray:
+    """For every two bytes in a row: 1 if a cut lies between them, 2 if one lies before both, 4 and 8 around a line break."""
+    letter = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+    printed = np.isin(np.arange(256), range(33, 127))
+    sign = printed & ~letter & ~np.isin(np.arange(256), range(48, 58))
+    visible = printed | np.isin(np.arange(256), [*range(0xC3, 0xE1), *range(0xE4, 0xF5)])  # surely begins a character other than white space
+    line = np.isin(np.arange(256), range(9, 14))
+    blank = np.arange(256) == 32
+    kinds = [(1, letter, sign), (1, printed, line), (2, blank, visible), (4, printed, line), (8, line, visible)]
+    return np.bitwise_or.reduce([np.outer(a, b) * np.uint8(bit) for bit, a, b in kinds]).astype(np.uint8).ravel()
+
+
+_PAIRS = _pairs()
 
 
 class ByteTokenizer(WordTokenizer):
@@ -41,22 +49,26 @@ class ByteTokenizer(WordTokenizer):
     string is encoded once.  A special token's name within a text is ordinary text.
     """
 
+    joined = 64
+
     def spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        before, here = data[:-1], data[1:]
         cut = np.zeros(len(data), bool)
-        cut[1:] = (_LETTER[before] & _SIGN[here]) | (_PRINTED[before] & _BREAK[here])
-        cut[1:-1] |= (here[:-1] == 32) & _VISIBLE[here[1:]]
-        cut[2:] |= _PRINTED[data[:-2]] & _BREAK[before[1:]] & _VISIBLE[here[1:]]  # a single line break
+        if len(data) > 1:
+            pairs = _PAIRS[data[:-1].astype(np.uint16) << 8 | data[1:]]
+            pairs[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0  # bytes of different texts
+            cut[1:] = pairs & 1
+            cut[:-1] |= (pairs & 2).astype(bool)
+            cut[2:] |= (pairs[:-1] & pairs[1:] >> 1 & 4).astype(bool)  # after a single line break
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         return starts, np.append(starts[1:], len(data))[: len(starts)]
 
 
 def write_tokens(docs: DataFrame, folder: str, definition: str, id_col: str = "doc_id", text_col: str = "text", end: int = END) -> None:
-    """Write rows (doc_id, block, before, ids) in ascending id order, one document per row.
+    """Write rows (doc_id, block, before, size, ids) in ascending id order, one document per row.
 
-    ``ids`` are the text's token ids and the ``end`` id; ``before`` counts the
-    ids of earlier documents in the same block.  Blocks are ranges of document
+    ``ids`` are the text's ``size`` token ids, with the ``end`` id; ``before``
+    counts the ids of earlier documents in the same block.  Blocks are ranges of document
     ids.  A null text is empty, rows without an id come first, and rows that
     share one follow each other; many such rows are spread over several blocks.
     """
@@ -66,13 +78,14 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, id_col: str = "d
         for batch in small_batches(batches, "text"):
             ids, offsets = tokenizer.encode(batch["text"])
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(np.full(len(batch), block)), pa.array(before + offsets[:-1]), lists], ["doc_id", "block", "before", "ids"])
+            columns = [batch["id"], pa.array(np.full(len(batch), block)), pa.array(before + offsets[:-1]), pa.array(np.diff(offsets)), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "block", "before", "size", "ids"])
             before += int(offsets[-1])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     order = ["id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(run, f"doc_id {dict(rows.dtypes)['id']}, block long, before long, ids array<int>").write.options(**ORC).orc(folder)
+    ordered.mapInArrow(run, f"doc_id {dict(rows.dtypes)['id']}, block long, before long, size long, ids array<int>").write.options(**ORC).orc(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
@@ -99,9 +112,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["block"], batch["before"], pa.array(sizes.astype(np.int64)), pa.array(sums, pa.int64())], ["doc_id", "block", "before", "n_tokens", "ids_crc32"])
 
     stored = read_tokens(spark, folder)
-    rows = stored.mapInArrow(run, f"doc_id {dict(stored.dtypes)['doc_id']}, block long, before long, n_tokens long, ids_crc32 long")
+    rows = stored.select("doc_id", "block", "before", "ids").mapInArrow(run, f"doc_id {dict(stored.dtypes)['doc_id']}, block long, before long, n_tokens long, ids_crc32 long")
     # Earlier blocks are added up in two steps, so that no window holds all of them.
-    blocks = stored.groupBy("block").agg(F.max(F.col("before") + F.size("ids")).alias("ids")).withColumn("span", F.expr(f"block div {SPAN}"))
+    blocks = stored.groupBy("block").agg(F.max(F.col("before") + F.col("size")).alias("ids")).withColumn("span", F.expr(f"block div {SPAN}"))
     earlier = (Window.unboundedPreceding, -1)
     spans = blocks.groupBy("span").agg(F.sum("ids").alias("ids")).select("span", F.sum("ids").over(Window.orderBy("span").rowsBetween(*earlier)).alias("spans"))
     within = blocks.select("block", "span", F.sum("ids").over(Window.partitionBy("span").orderBy("block").rowsBetween(*earlier)).alias("blocks"))
