@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from sitelens.llm.words import small_batches, text_bytes, word_hashes
 from sitelens.storage import ensure_checkpoint_dir
@@ -35,6 +36,7 @@ _EDGE = 0xFF  # before the first and after the last byte of a text; no UTF-8 tex
 _END_WORD = -1
 _HELD = 1_500_000
 _ASKED = 512
+_SENT = 2 << 20
 
 
 def _gram_blocks(texts: pa.Array, step: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -121,9 +123,9 @@ def _part(key, parts: int):
 
 def _asked(keys: np.ndarray, texts: np.ndarray, parts: int) -> Iterator[tuple[int, int, bytes]]:
     """The part, number and compressed list of bytes to score elsewhere, each with the number of its text."""
-    part = _part(keys, parts)
+    part = _part(keys, parts).astype(np.int32)
     order = np.lexsort((keys, part))
-    keys, texts, part = keys[order], texts[order].astype(np.uint32), part[order]
+    keys, texts, part = keys[order], texts[order], part[order]
     edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
     for start, stop in zip(edges[:-1], edges[1:], strict=True):
         for first in range(start, stop, _ASKED):
@@ -267,6 +269,18 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     names = ["row", "id", "in_training", "n_tokens", "n_known", "logs", "score", "rare", "part", "n", "packed"]
 
+    def lists(elsewhere: list, number: int) -> Iterator[pa.RecordBatch]:
+        """Rows for the bytes to score elsewhere, which are then forgotten here."""
+        keys, texts = (np.concatenate([pair[k] for pair in elsewhere] or [np.zeros(0, kind)]) for k, kind in enumerate((np.uint64, np.uint32)))
+        elsewhere.clear()
+        asked = list(_asked(keys, texts, parts)) if len(keys) else []
+        if asked:
+            part, n, packed = zip(*asked, strict=True)
+            blank = [pa.nulls(len(asked), kind) for kind in (id_type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asked), number)), *blank, pa.array(part, pa.int32()), pa.array(n, pa.int64()), pa.array(packed, pa.binary())], names)
+
+    id_type = to_arrow_type(rows.schema["id"].dataType)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find_gram, find, number = _finder(frequent), _finder(common), TaskContext.get().partitionId() << 40
         for batch in small_batches(batches, "text", 4 << 20):
@@ -282,14 +296,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 place = find_gram(grams_of)
                 there = place >= 0
                 score += np.bincount(of[there], frequent_logs[place[there]], len(batch))
-                elsewhere.append((grams_of[~there], of[~there]))
+                elsewhere.append((grams_of[~there], of[~there].astype(np.uint32)))
+                if sum(len(keys) for keys, _ in elsewhere) > _SENT:
+                    yield from lists(elsewhere, number)
+            yield from lists(elsewhere, number)
             columns = [pa.array(number + np.arange(len(batch))), batch["id"], batch["training"], pa.array(sizes), pa.array(np.bincount(text[known], minlength=len(batch))), pa.array(logs), pa.array(score), rare]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(batch), kind) for kind in (pa.int32(), pa.int64(), pa.binary()))], names)
-            asked = list(_asked(*map(np.concatenate, zip(*elsewhere, strict=True)), parts)) if elsewhere else []
-            if asked:
-                part, n, packed = zip(*asked, strict=True)
-                blank = [pa.nulls(len(asked), column.type) for column in columns[1:]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asked), number)), *blank, pa.array(part, pa.int32()), pa.array(n, pa.int64()), pa.array(packed, pa.binary())], names)
             number += len(batch)
 
     # Two kinds of rows: one for each text, and lists of the bytes that a part of the tree has to score.

@@ -34,7 +34,12 @@ BASE_RULES = (
 )
 #: Published formats of private keys and service tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*"),
+    # The key may have encryption headers, and line breaks written as backslash escapes; its end line may be cut off.
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[\s\\rn]*Proc-Type: ?4,ENCRYPTED[\s\\rn]*DEK-Info: ?[A-Z0-9-]+,[0-9A-Fa-f]+)?"
+        r"[A-Za-z0-9+/=\s\\]*(?:-----END [A-Z ]*PRIVATE KEY-----)?",
+    ),
     SecretRule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
@@ -140,20 +145,20 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, text_col: str = "text") -> DataFrame:
-    """Add ``secrets``: every match of every rule, ordered by start, then by the order of the rules.
+def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, text_col: str = "text", out: str = "secrets") -> DataFrame:
+    """Add a column ``out``: every match of every rule, ordered by start, then by the order of the rules.
 
     An entry is (start, order, end, kind), its end exclusive.  Null and empty
-    texts have none.  An input column named ``secrets`` is replaced.  Rows are
+    texts have none.  An input column of that name is replaced.  Rows are
     scanned where they lie, each on its own.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     trigrams = sorted({t for query in queries for clause in query for needed in clause for t in needed})
     text = F.coalesce(docs[text_col], F.lit(""))
-    postings = F.col("secrets")
+    postings = F.col(out)
     none = F.from_json(F.lit("[]"), "array<struct<start:int,order:int,end:int,kind:string>>")
     found = [F.when(_holds(postings, trigrams, query), _spans(text, rule, k)).otherwise(none) for k, (rule, query) in enumerate(zip(rules, queries, strict=True))]
-    return docs.withColumn("secrets", _postings(text, trigrams)).withColumn("secrets", F.array_sort(F.concat(*found)))
+    return docs.withColumn(out, _postings(text, trigrams)).withColumn(out, F.array_sort(F.concat(*found)))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
@@ -168,8 +173,9 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]"
     def finish(state: Column) -> Column:
         return F.concat(state["out"], F.substring(F.col(text_col), state["at"] + 1, F.length(F.col(text_col))))
 
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, finish)).otherwise(F.col(text_col))
-    return find_secrets(docs, text_col=text_col).withColumn(text_col, masked).select(docs.columns)
+    spans = max(docs.columns, key=len) + "_secrets"  # no column of the input
+    masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(F.col(text_col))
+    return find_secrets(docs, text_col=text_col, out=spans).withColumn(text_col, masked).select(docs.columns)
 
 
 def _count(kind: str) -> Column:
