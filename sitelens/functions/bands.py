@@ -83,6 +83,22 @@ def check_bands(bands: list[Band]) -> None:
             raise ValueError(f"bands {n1!r} and {n2!r} overlap")
 
 
+def parse_condition(text: str, bands: list[Band]) -> tuple[str, Band]:
+    """Operator and band of a condition as stylesheets write it, such as ``<=medium``.
+
+    A band name alone means "inside the band".  Nothing is trimmed and case
+    matters; an unknown band is an error.
+    """
+    op = next((op for op in OPS if op != "=" and text.startswith(op)), "")
+    return op or "=", find_band(bands, text[len(op) :])
+
+
+def written_condition(v: Column, text: str, bands: list[Band]) -> Column:
+    """Boolean Column: does width ``v`` satisfy a condition such as ``<=medium``?"""
+    op, band = parse_condition(text, bands)
+    return condition(v, band, op)
+
+
 def find_band(bands: list[Band], name: str) -> Band:
     for b in bands:
         if b.name == name:

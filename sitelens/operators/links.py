@@ -46,7 +46,17 @@ def nav_links(pages: DataFrame, container: str = "nav") -> DataFrame:
     rows, and such pages are skipped before Python reads the rest.
     """
     named = pages.filter(F.lower("html").contains(container.lower()))
-    return named.select("page_id", links_in(F.col("html"), container).alias("links")).select("page_id", F.inline("links"))
+    return link_rows(named.select("page_id", links_in(F.col("html"), container).alias("links")))
+
+
+def link_rows(fetches: DataFrame) -> DataFrame:
+    """One row per entry of ``links``, next to the other columns.
+
+    ``inline`` would make Spark add a filter on the array and read every page a
+    second time for it; ``inline_outer`` gives a null row for pages without links.
+    """
+    others = [c for c in fetches.columns if c != "links"]
+    return fetches.select(*others, F.inline_outer("links")).where("link_pos IS NOT NULL")
 
 
 def render_link(depth: Column, href: Column, target: Column, text: Column) -> Column:
@@ -117,7 +127,7 @@ def latest_good_pages(pages: DataFrame, container: str = "nav") -> DataFrame:
 
 def latest_good_links(pages: DataFrame, container: str = "nav") -> DataFrame:
     """Links of each url's latest good fetch: url, host, page_id and the columns of a link."""
-    return latest_good_pages(pages, container).select("url", "host", "page_id", F.inline("links"))
+    return latest_good_pages(pages, container).select("url", "host", "page_id", "links").transform(link_rows)
 
 
 def with_menus(fetches: DataFrame) -> DataFrame:

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.time import delay_over, seconds_between, time_split, utc_date
+from sitelens.functions.urls import cut_query
+from sitelens.operators.asof import latest_before
+from sitelens.operators.common import distinct_events
 from sitelens.sources import read_table
 from sitelens.sources.tables import LOGS
+from sitelens.storage import ensure_checkpoint_dir
 
 LATE_SECONDS = 600
 SESSION_GAP = "30 minutes"
 SESSION_GAP_SECONDS = 1800
+#: No limit in practice: patterns may be as long as the paths.
+MOST_PAGES = 2**31 - 1
 
 
 def all_logs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,6 +107,36 @@ def user_distinct_approx_daily(spark: SparkSession, source_dir: str, rsd: float
     )
 
 
+def visit_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pages that each visit clicked on, in order: user_id, session_start, pages.
+
+    A page that directly follows itself counts once.  Visits without clicks have
+    no row.
+    """
+    clicks = read_table(spark, source_dir, "click_log").where("user_id IS NOT NULL").select("event_id", "user_id", "ts", cut_query(F.col("page_url")).alias("page"))
+    visits = user_sessions(spark, source_dir).select("user_id", "session_start", F.lit(0).alias("_one"))
+    placed = latest_before(distinct_events(clicks), visits, "user_id", "ts", "session_start", "_one", ["session_start"])
+    ordered = placed.groupBy("user_id", "session_start").agg(F.array_sort(F.collect_list(F.struct("ts", "event_id", "page")))["page"].alias("_all"))
+    moved_on = F.filter("_all", lambda page, k: ~page.eqNullSafe(F.get("_all", k - 1)))
+    return ordered.select("user_id", "session_start", moved_on.alias("pages"))
+
+
+def click_path_patterns(spark: SparkSession, source_dir: str, share: float = 0.01, least: int = 2) -> DataFrame:
+    """Sequences of two or more pages that many visits follow, other pages in between allowed.
+
+    Only visits to two or more pages count.  Patterns grow page by page from the
+    frequent ones (PrefixSpan), so no sequence that reaches both limits is missed,
+    however long it is.
+    """
+    ensure_checkpoint_dir(spark)
+    paths = visit_paths(spark, source_dir).where(F.size("pages") >= 2).select(F.transform("pages", lambda page: F.array(page)).alias("sequence")).checkpoint()
+    total = paths.count()
+    support = max(share, least / max(total, 1)) * (1 - 1e-9)
+    miner = PrefixSpan(minSupport=min(support, 1.0), maxPatternLength=MOST_PAGES)
+    found = miner.findFrequentSequentialPatterns(paths).where(F.size("sequence") >= 2)
+    return found.select(F.flatten("sequence").alias("pages"), F.col("freq").alias("visits"), (F.col("freq") / F.lit(total)).alias("share"))
+
+
 # Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
 
 _ALL_LOGS = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitelens.functions.time import delay_over, utc_date
+from sitelens.functions.time import delay_over, utc_date, utc_hour
 from sitelens.functions.urls import cut_query, host_of_url, internal_target
 from sitelens.operators.clicks import click_action, link_actions
 from sitelens.operators.common import distinct_events
@@ -73,6 +73,39 @@ def click_action_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     return spark.read.parquet(summary_path).select("event_date", "action", "clicks", "users")
 
 
+def restate_click_counts(spark: SparkSession, counts: DataFrame, clicks: DataFrame, table_dir: str, panel_id: str = PANEL_ID) -> DataFrame:
+    """Complete the hourly counts of the click stream with the late clicks it had to drop.
+
+    ``counts`` has one row (window_start, action, clicks) per hour and action as
+    the stream counted them, ``clicks`` is the log.  Late clicks are counted anew
+    from the log in every run and set beside the stream's counts, never added to
+    an earlier restatement, so running the job again changes nothing.  The table
+    is replaced as a whole, and readers see the old one until then.
+
+    Columns: window_start, action, clicks (all of them), late_clicks.
+    """
+    late = distinct_events(clicks.where(delay_over(F.col("ts"), F.col("received_at"), LATE_SECONDS)).select("event_id", "ts", "href", "target"))
+    added = late.groupBy(utc_hour(F.col("ts")).alias("window_start"), click_action(F.col("href"), F.col("target"), panel_id).alias("action")).agg(
+        F.count(F.lit(1)).alias("late_clicks")
+    )
+    zero = F.lit(0).cast("long")
+    late_clicks = F.coalesce("late_clicks", zero)
+    restated = counts.join(added, ["window_start", "action"], "full").select(
+        "window_start", "action", (F.coalesce("clicks", zero) + late_clicks).alias("clicks"), late_clicks.alias("late_clicks")
+    )
+    return spark.read.parquet(write_snapshot(restated, table_dir)).select("window_start", "action", "clicks", "late_clicks")
+
+
+CLICK_COUNTS_RESTATED_SQL = """
+WITH c AS (SELECT DISTINCT event_id, ts, href, target, epoch_us(received_at) - epoch_us(ts) > 600000000 AS late FROM click_log)
+SELECT date_trunc('hour', timezone('UTC', ts)) AS window_start,
+       CASE WHEN href IS NULL OR href IN ('', '#') THEN 'ignore' WHEN href = '#navPanel' THEN 'close'
+            WHEN target = '_blank' THEN 'new_window' ELSE 'same_window' END AS action,
+       count(*)::BIGINT AS clicks, count(*) FILTER (late)::BIGINT AS late_clicks
+FROM c GROUP BY 1, 2
+"""
+
+
 def click_top_hrefs(spark: SparkSession, source_dir: str, top: int = 10, panel_id: str = PANEL_ID) -> DataFrame:
     """Each site's ten most clicked navigating hrefs (ties by href)."""
     clicks = distinct_events(_clicks(spark, source_dir).select("event_id", "user_id", "page_url", "href", "target"))

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.functions.time import seconds_between
+from sitelens.functions.urls import cut_query
+from sitelens.operators.asof import latest_before
+from sitelens.operators.common import distinct_events
 from sitelens.operators.forms import (
     blank_value,
     clean_submissions,
@@ -14,6 +18,7 @@ from sitelens.operators.forms import (
     placeholder_fill,
     placeholder_strip,
 )
+from sitelens.operators.stats import frequent_values
 from sitelens.sources import read_table
 from sitelens.storage import job_dir, read_snapshot, write_snapshot
 
@@ -130,6 +135,40 @@ def form_submission_clean_job(spark: SparkSession, source_dir: str, out_dir: str
     return spark.read.parquet(path).select("submission_id", "form_id", "field_id", "name", "value")
 
 
+def form_source_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The page that each submission's visitor last clicked on before sending the form.
+
+    Source and delay are null for anonymous visitors and those who never clicked.
+    """
+    clicks = distinct_events(read_table(spark, source_dir, "click_log").select("event_id", "user_id", "ts", "page_url"))
+    subs = _subs(spark, source_dir).select("submission_id", "form_id", "user_id", "submitted_at")
+    found = latest_before(subs, clicks, "user_id", "submitted_at", "ts", "event_id", ["ts", "page_url"])
+    return found.select("submission_id", "form_id", cut_query(F.col("page_url")).alias("source_url"), seconds_between(F.col("ts"), F.col("submitted_at")).alias("seconds_before"))
+
+
+FORM_SOURCE_SQL = """
+WITH c AS (SELECT DISTINCT event_id, user_id, ts, page_url FROM click_log WHERE user_id IS NOT NULL),
+j AS (SELECT s.submission_id, s.form_id, s.submitted_at, c.ts, c.page_url,
+             row_number() OVER (PARTITION BY s.submission_id ORDER BY c.ts DESC NULLS LAST, c.event_id DESC) AS rn
+      FROM form_submissions s LEFT JOIN c ON c.user_id = s.user_id AND c.ts <= s.submitted_at)
+SELECT submission_id, form_id, split_part(page_url, '?', 1) AS source_url,
+       (epoch_us(submitted_at) - epoch_us(ts)) / 1e6 AS seconds_before
+FROM j WHERE rn = 1
+"""
+
+
+def form_common_answers(spark: SparkSession, source_dir: str, share: float = 0.01, least: int = 2) -> DataFrame:
+    """Answers that many submissions of a form share, per field, from the cleaned values.
+
+    Blank answers, passwords and buttons don't count.
+    """
+    specs = _specs(spark, source_dir).select("field_id", "type")
+    clean = form_submission_clean_job(spark, source_dir).join(specs, "field_id", "left")
+    answers = clean.where((F.col("value") != "") & ~F.coalesce("type", F.lit("")).isin("password", "submit", "reset"))
+    common = frequent_values(answers.select("form_id", "field_id", "name", "value"), ["form_id", "field_id", "name"], "value", share, least)
+    return common.select("form_id", "field_id", "name", "value", F.col("rows").alias("submissions"), "share")
+
+
 def form_submission_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """One record per submission with its cleaned fields as a name -> value map."""
     clean, _q = clean_tables(spark, source_dir)
@@ -263,3 +302,12 @@ SELECT c.submission_id, c.form_id, c.field_id, c.name,
        ELSE c.value END AS value
 FROM c JOIN field_specs s USING (field_id)
 """
+
+FORM_COMMON_ANSWERS_SQL = f"""
+WITH c AS ({FORM_SUBMISSION_CLEAN_SQL}),
+a AS (SELECT c.* FROM c JOIN field_specs s USING (field_id) WHERE value <> '' AND s.type NOT IN ('password', 'submit', 'reset')),
+n AS (SELECT form_id, field_id, name, value, count(*) AS submissions FROM a GROUP BY 1, 2, 3, 4),
+t AS (SELECT *, sum(submissions) OVER (PARTITION BY field_id) AS total FROM n)
+SELECT form_id, field_id, name, value, submissions::BIGINT AS submissions, (submissions / total)::DOUBLE AS share
+FROM t WHERE submissions >= 2 AND 100 * submissions >= total
+"""

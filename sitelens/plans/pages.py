@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.time import time_split, utc_date
-from sitelens.functions.urls import external_host, internal_target
+from sitelens.functions.text import plain_text
+from sitelens.functions.urls import external_host, host_of_url, internal_target
+from sitelens.operators.common import distinct_events
 from sitelens.operators.graph import bfs_distances, page_rank
 from sitelens.operators.links import (
     good_fetch,
@@ -16,16 +18,19 @@ from sitelens.operators.links import (
     latest_fetches,
     latest_good_links,
     latest_good_pages,
+    link_rows,
     links_in,
     nav_links,
     nav_menu,
     with_menus,
 )
+from sitelens.operators.menu_changes import menu_difference
 from sitelens.operators.sequence import sequence_scan
 from sitelens.sources import read_table
 from sitelens.storage import ensure_checkpoint_dir, job_dir, read_snapshot, write_snapshot
 
 UPSERT_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+PANEL_ID = "navPanel"
 MENU_COLUMNS = ["url", "host", "page_id", "fetched_at", "n_links", "menu_html"]
 
 
@@ -130,9 +135,9 @@ def nav_menu_upsert(spark: SparkSession, source_dir: str, out_dir: str | None =
     return spark.read.parquet(path).select(*MENU_COLUMNS)
 
 
-def nav_menu_changes(spark: SparkSession, source_dir: str, split_seconds: int = 7 * 86_400) -> DataFrame:
-    """Good fetches whose menu differs from the previous good fetch of the url."""
-    menus = with_menus(good_pages(_pages(spark, source_dir))).withColumn(
+def changed_menus(fetches: DataFrame, split_seconds: int = 7 * 86_400) -> DataFrame:
+    """Of good fetches with their links, those whose menu differs from the previous one of the url."""
+    menus = with_menus(fetches).withColumn(
         "_split", time_split(F.col("fetched_at"), split_seconds)
     )
     prev = F.struct(F.col("page_id").alias("page_id"), F.col("n_links").alias("n"), F.sha2("menu_html", 256).alias("h"))
@@ -144,6 +149,46 @@ def nav_menu_changes(spark: SparkSession, source_dir: str, split_seconds: int =
     )
 
 
+def nav_menu_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Good fetches whose menu differs from the previous good fetch of the url."""
+    return changed_menus(good_pages(_pages(spark, source_dir)))
+
+
+def nav_menu_diff_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a change log of the menus: links added, removed, renamed and moved since the fetch before.
+
+    The links of all good fetches are written first, so that every page is read
+    once, for finding the changed menus and for comparing them.
+    """
+    out = out_dir or job_dir(spark, "menu_changes", source_dir)
+    fetches = spark.read.parquet(write_snapshot(good_pages(_pages(spark, source_dir)), f"{out}/links"))
+    links = fetches.select("page_id", "links")
+    changes = changed_menus(fetches).select("url", "prev_page_id", "page_id")
+    pairs = changes.join(links.withColumnRenamed("links", "after"), "page_id").join(
+        links.select(F.col("page_id").alias("prev_page_id"), F.col("links").alias("before")), "prev_page_id"
+    )
+    compared = pairs.select("url", "prev_page_id", "page_id", menu_difference(F.col("before"), F.col("after")).alias("d"))
+    path = write_snapshot(compared.select("url", "prev_page_id", "page_id", "d.*"), f"{out}/changes")
+    return spark.read.parquet(path).select("url", "prev_page_id", "page_id", "added", "removed", "renamed", "moved")
+
+
+def nav_link_usage_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write how often visitors click each link of a site's current menus, also links nobody clicks.
+
+    Clicks are counted per host and target before they meet the menus, so a
+    popular link is one row in the join.
+    """
+    out = out_dir or job_dir(spark, "link_usage", source_dir)
+    links = latest_good_links(_pages(spark, source_dir)).where(~F.coalesce("href", F.lit("")).isin("", "#", f"#{PANEL_ID}"))
+    listed = links.groupBy("host", "href").agg(F.countDistinct("url").alias("pages"))
+    clicks = distinct_events(read_table(spark, source_dir, "click_log").select("event_id", "user_id", "page_url", "href"))
+    per_visitor = clicks.where("href IS NOT NULL").groupBy(host_of_url(F.col("page_url")).alias("host"), "href", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    used = per_visitor.groupBy("host", "href").agg(F.sum("n").alias("clicks"), F.count("user_id").alias("users"))
+    zero = F.lit(0)
+    usage = listed.join(used, ["host", "href"], "left").select("host", "href", "pages", F.coalesce("clicks", zero).alias("clicks"), F.coalesce("users", zero).alias("users"))
+    return spark.read.parquet(write_snapshot(usage, f"{out}/usage")).select("host", "href", "pages", "clicks", "users")
+
+
 def nav_menu_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site: urls, distinct menus and urls sharing the most common menu."""
     menus = current_menus(_pages(spark, source_dir))
@@ -192,7 +237,7 @@ def nav_broken_links(spark: SparkSession, source_dir: str) -> DataFrame:
 def nav_anchor_text_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Link targets labelled with two or more different texts within a site."""
     links = latest_good_links(_pages(spark, source_dir))
-    norm = F.trim(F.regexp_replace(F.col("text"), r"\s+", " "))
+    norm = plain_text(F.col("text"))
     kept = links.filter(F.col("href").isNotNull() & (F.col("href") != "")).withColumn("_t", norm)
     return kept.groupBy("host", "href").agg(
         F.array_sort(F.collect_set("_t")).alias("texts"), F.count(F.lit(1)).alias("links")
@@ -204,7 +249,7 @@ def nav_anchor_text_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def nav_distinct_hrefs_approx(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct hrefs per site over all fetches (HyperLogLog++)."""
     pages = _pages(spark, source_dir)
-    links = pages.select("host", links_in(F.col("html")).alias("links")).select("host", F.inline("links"))
+    links = link_rows(pages.select("host", links_in(F.col("html")).alias("links")))
     return links.groupBy("host").agg(F.approx_count_distinct("href", rsd).cast("double").alias("distinct_hrefs"))
 
 

@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.functions.bands import band_of, find_band, load_bands
+from sitelens.operators.asof import latest_before
+from sitelens.operators.common import distinct_events
 from sitelens.operators.panel import open_episodes, toggle_state
 from sitelens.operators.stats import exact_median
 from sitelens.sources import read_table
@@ -62,6 +65,23 @@ def panel_state_snapshot(spark: SparkSession, source_dir: str, as_of: dt.datetim
     )
 
 
+def panel_open_bands(spark: SparkSession, source_dir: str, panel: str = "navPanel", moved_at: str = "medium") -> DataFrame:
+    """Openings of a panel per width band of the visitor's latest viewport.
+
+    ``menu_in_panel`` tells whether the site keeps its menu in the panel at these
+    widths, which it does up to the band ``moved_at``.
+    """
+    bands = load_bands(read_table(spark, source_dir, "width_bands"))
+    opened = panel_episodes(spark, source_dir).where(F.col("panel") == panel).select("user_id", "open_ts")
+    viewports = distinct_events(read_table(spark, source_dir, "viewport_log").select("event_id", "user_id", "ts", "width").where("width IS NOT NULL"))
+    seen = latest_before(opened, viewports, "user_id", "open_ts", "ts", "event_id", ["width"])
+    widest = find_band(bands, moved_at)
+    inside = [b.name for b in bands if widest.hi is None or (b.hi is not None and b.hi <= widest.hi)]
+    return seen.groupBy(band_of(F.col("width"), bands).alias("band")).agg(F.count(F.lit(1)).alias("openings"), F.countDistinct("user_id").alias("users")).select(
+        "band", F.col("band").isin(inside).alias("menu_in_panel"), "openings", "users"
+    )
+
+
 # Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
 # The state is computed as "toggles since the latest hiding event are odd".
 
@@ -106,3 +126,14 @@ s AS (SELECT *, sum(tog::INT) OVER (PARTITION BY user_id, panel, epoch ORDER BY
              row_number() OVER (PARTITION BY user_id, panel ORDER BY ts DESC, event_id DESC) AS rn FROM e)
 SELECT user_id, panel, t % 2 = 1 AS visible, event_id AS last_event_id, ts AS last_ts FROM s WHERE rn = 1
 """
+
+PANEL_OPEN_BANDS_SQL = f"""
+WITH e AS (SELECT user_id, open_event_id, open_ts FROM ({PANEL_EPISODES_SQL}) WHERE panel = 'navPanel'),
+v AS (SELECT DISTINCT event_id, user_id, ts, width FROM viewport_log WHERE width IS NOT NULL AND user_id IS NOT NULL),
+j AS (SELECT e.*, v.width, row_number() OVER (PARTITION BY open_event_id ORDER BY v.ts DESC NULLS LAST, v.event_id DESC) AS rn
+      FROM e LEFT JOIN v ON v.user_id = e.user_id AND v.ts <= e.open_ts)
+SELECT b.band, CASE WHEN b.band IS NOT NULL THEN b.band IN ('medium', 'small', 'xsmall', 'xxsmall') END AS menu_in_panel,
+       count(*)::BIGINT AS openings, count(DISTINCT user_id)::BIGINT AS users
+FROM j LEFT JOIN width_bands b ON j.width >= coalesce(b.lo, j.width) AND j.width <= coalesce(b.hi, j.width)
+WHERE rn = 1 GROUP BY 1, 2
+"""

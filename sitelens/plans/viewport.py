@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitelens.functions.bands import OPS, band_of, band_rank_expr, condition, load_bands, media_query
+from sitelens.functions.bands import OPS, band_of, band_rank_expr, condition, load_bands, media_query, written_condition
 from sitelens.functions.time import seconds_between, time_split, utc_date
 from sitelens.operators.bands import band_filter, band_transitions
 from sitelens.operators.common import distinct_events
 from sitelens.operators.sequence import prepare_events, sequence_scan
 from sitelens.sources import read_table
+from sitelens.storage import job_dir, write_snapshot
 
 DWELL_CAP_SECONDS = 1800
 
@@ -341,3 +344,92 @@ SELECT CASE WHEN pixel_ratio > 1 THEN 'off_density' WHEN width IS NULL THEN NULL
        count(*) AS events, count(DISTINCT user_id) AS users
 FROM e GROUP BY 1
 """
+
+
+#: Conditions under which the site's stylesheets and scripts change the page.
+RESPONSIVE_RULES = ("<=xxsmall", "<=xsmall", "<=small", "<=medium", "<=large", "<=xlarge", ">small", ">medium", ">large")
+
+
+def responsive_rule_audience(spark: SparkSession, source_dir: str, conditions: Sequence[str] = RESPONSIVE_RULES) -> DataFrame:
+    """Events and visitors that each responsive rule reaches, and how often it switches on or off.
+
+    Conditions are written as in stylesheets.  All are judged in one scan of the
+    events; a visitor starts outside every condition, and a rule that nobody
+    meets has a row of zeros.
+    """
+    bands = _bands(spark, source_dir)
+    viewports = _viewports(spark, source_dir).where("width IS NOT NULL").withColumn("_met", F.array(*[written_condition(F.col("width"), text, bands) for text in conditions]))
+    known = prepare_events(viewports.where("user_id IS NOT NULL"), ["user_id"], time_split(F.col("ts"), 600))
+    scanned = sequence_scan(known, ["user_id"], ["ts", "event_id"], "_split", {"_before": ("prev", F.col("_met"))}).select("user_id", "_met", "_before")
+    anonymous = distinct_events(viewports.where("user_id IS NULL")).select("user_id", "_met", F.col("_met").alias("_before"))
+
+    def change(k: Column, met: Column) -> Column:
+        before = F.coalesce(F.get("_before", k), F.lit(False))
+        return F.struct(k.alias("rule"), met.alias("met"), (met & ~before).alias("enter"), (before & ~met).alias("leave"))
+
+    judged = scanned.unionByName(anonymous).select("user_id", F.inline(F.transform("_met", lambda met, k: change(k, met)))).where("met OR leave")
+    per_user = judged.groupBy("rule", "user_id").agg(*[F.count_if(name).alias(name) for name in ("met", "enter", "leave")])
+    counts = per_user.groupBy("rule").agg(
+        F.sum("met").alias("events"), F.count(F.when(F.col("met") > 0, F.col("user_id"))).alias("users"), F.sum("enter").alias("enters"), F.sum("leave").alias("leaves")
+    )
+    rules = spark.createDataFrame(list(enumerate(conditions)), "rule int, condition string")
+    return rules.join(counts, "rule", "left").select("condition", *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in ("events", "users", "enters", "leaves")])
+
+
+REACH_DAYS = (1, 7, 28)
+#: 2**14 registers keep the relative standard error of an estimate at 0.8 %.
+SKETCH_SIZE = 14
+
+
+def visitor_sketches(viewports: DataFrame, bands: list) -> DataFrame:
+    """One mergeable sketch of the visitors per UTC day and width band: event_date, band, visitors."""
+    seen = viewports.where("user_id IS NOT NULL AND width IS NOT NULL").select(utc_date(F.col("ts")).alias("event_date"), band_of(F.col("width"), bands).alias("band"), "user_id")
+    return seen.groupBy("event_date", "band").agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_SIZE)).alias("visitors"))
+
+
+def visitors_between(sketches: DataFrame, first: str, last: str) -> DataFrame:
+    """Estimated distinct visitors per band over the days from ``first`` to ``last``, from the sketches alone."""
+    some = sketches.where(F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return some.groupBy("band").agg(F.hll_sketch_estimate(F.hll_union_agg("visitors")).cast("double").alias("users"))
+
+
+def visitor_reach_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a sketch of the visitors per day and band; return the reach of the last 1, 7 and 28 days from them.
+
+    A sketch has a fixed size however many visitors there are, and the union of
+    two is the sketch of both days' visitors.  So any range of days can be
+    answered without the logs (``visitors_between``).  Replayed events change
+    nothing in a sketch.
+    """
+    out = out_dir or job_dir(spark, "visitor_reach", source_dir)
+    path = write_snapshot(visitor_sketches(_viewports(spark, source_dir), _bands(spark, source_dir)), f"{out}/sketches")
+    sketches = spark.read.parquet(path)
+    reported = sketches.select("event_date", "band")
+    # Each day's sketch counts for the days after it too, as far as the longest range goes.
+    ahead = sketches.select(F.explode(F.sequence(F.lit(0), F.lit(max(REACH_DAYS) - 1))).alias("age"), F.col("event_date").alias("day"), F.col("band").alias("_band"), "visitors")
+    ahead = ahead.withColumn("_date", F.date_add("day", F.col("age")))
+    joined = reported.join(ahead, (F.col("event_date") == F.col("_date")) & F.col("band").eqNullSafe(F.col("_band")))
+    reach = [F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("visitors")))).cast("double").alias(f"users_{days}d") for days in REACH_DAYS]
+    return joined.groupBy("event_date", "band").agg(*reach)
+
+
+RESPONSIVE_RULES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, ts, width FROM viewport_log WHERE width IS NOT NULL),
+r(condition, up, edge) AS (VALUES ('<=xxsmall', false, 360), ('<=xsmall', false, 480), ('<=small', false, 736), ('<=medium', false, 980),
+                                  ('<=large', false, 1280), ('<=xlarge', false, 1680), ('>small', true, 736), ('>medium', true, 980), ('>large', true, 1280)),
+m AS (SELECT condition, user_id, ts, event_id, (width > edge) = up AS met FROM e, r),
+l AS (SELECT *, user_id IS NOT NULL AND met <> coalesce(lag(met) OVER (PARTITION BY condition, user_id ORDER BY ts, event_id), false) AS turned FROM m)
+SELECT condition, count(*) FILTER (met)::BIGINT AS events, count(DISTINCT user_id) FILTER (met)::BIGINT AS users,
+       count(*) FILTER (turned AND met)::BIGINT AS enters, count(*) FILTER (turned AND NOT met)::BIGINT AS leaves
+FROM l GROUP BY 1
+"""
+
+VISITOR_REACH_EXACT_SQL = """
+WITH e AS (SELECT DISTINCT CAST(timezone('UTC', ts) AS DATE) AS day, b.band, user_id
+           FROM viewport_log v JOIN width_bands b ON v.width >= coalesce(b.lo, v.width) AND v.width <= coalesce(b.hi, v.width)
+           WHERE user_id IS NOT NULL),
+d AS (SELECT DISTINCT day AS event_date, band FROM e)
+SELECT d.event_date, d.band, count(DISTINCT user_id) FILTER (day = d.event_date) AS users_1d,
+       count(DISTINCT user_id) FILTER (day > d.event_date - 7) AS users_7d, count(DISTINCT user_id) AS users_28d
+FROM d JOIN e ON e.band = d.band AND e.day <= d.event_date AND e.day > d.event_date - 28 GROUP BY 1, 2
+"""

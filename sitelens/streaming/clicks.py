@@ -1,7 +1,9 @@
 """Hourly link-click action counts from the click stream.
 
-A windowed aggregation in append mode: each UTC hour is written once, when
-the watermark has passed its end.
+A windowed aggregation in append mode: what arrived in an hour of event time is
+written once, when the watermark has passed its end.  Clicks dated in the future
+arrive in an earlier hour than that of their date, so the table can hold several
+rows for an hour; readers add them up.
 """
 
 from __future__ import annotations
@@ -9,15 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.functions.time import utc_hour
 from sitelens.operators.clicks import click_action
 from sitelens.streaming.common import on_time_events, read_stream, run_until_caught_up, stream_checkpoint
 
 
 def hourly_action_counts(clicks: DataFrame, panel_id: str = "navPanel") -> DataFrame:
     kept = on_time_events(clicks)
-    labelled = kept.select("event_time", click_action(F.col("href"), F.col("target"), panel_id).alias("action"))
-    counts = labelled.groupBy(F.window("event_time", "1 hour").alias("w"), "action").agg(F.count(F.lit(1)).alias("clicks"))
-    return counts.select(F.col("w.start").alias("window_start"), "action", "clicks")
+    labelled = kept.select("event_time", utc_hour(F.col("ts")).alias("window_start"), click_action(F.col("href"), F.col("target"), panel_id).alias("action"))
+    counts = labelled.groupBy(F.window("event_time", "1 hour").alias("w"), "window_start", "action").agg(F.count(F.lit(1)).alias("clicks"))
+    return counts.select("window_start", "action", "clicks")
+
+
+def read_click_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per hour and action from the stream's table."""
+    written = spark.read.schema("window_start timestamp, action string, clicks long").parquet(table_dir)
+    return written.groupBy("window_start", "action").agg(F.sum("clicks").alias("clicks"))
 
 
 def start_click_count_job(
@@ -42,4 +51,4 @@ def start_click_count_job(
 
 def run_click_count_job(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str | None = None, **options) -> DataFrame:
     run_until_caught_up(start_click_count_job(spark, source_path, table_dir, checkpoint, **options))
-    return spark.read.parquet(table_dir).select("window_start", "action", "clicks")
+    return read_click_counts(spark, table_dir)
