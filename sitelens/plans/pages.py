@@ -330,7 +330,7 @@ def nav_menu_near_duplicates(spark: SparkSession, source_dir: str, min_similarit
     Template drift shows up as pages whose current menu (latest good fetch)
     differs slightly from one that more pages of the site share.  A site may
     have several templates, so all its different menus are compared, each pair
-    once; a page has one row for every such template.  Similarity is the exact
+    once; a page has one row, with the template closest to it.  Similarity is the exact
     Jaccard index of the two sets of links, a link being (depth, href, text
     with white space collapsed); ``min_similarity`` is above 0.
 
@@ -364,6 +364,7 @@ def nav_menu_near_duplicates(spark: SparkSession, source_dir: str, min_similarit
         "host", "_h", "template_page_id", "template_urls", (common / (size + F.size("_t") - common)).alias("similarity"),
         (size - common).cast("long").alias("links_added"), (F.size("_t") - common).cast("long").alias("links_missing"),
     ).filter(F.col("similarity") >= min_similarity)
-    return menus.select("host", "_h", "url", "page_id").join(near, on=["host", "_h"]).select(
-        "host", "url", "page_id", "template_page_id", "template_urls", "similarity", "links_added", "links_missing"
-    )
+    found = ["template_page_id", "template_urls", "similarity", "links_added", "links_missing"]
+    closest = F.max_by(F.struct(*found), F.struct("similarity", "template_urls", -F.col("template_page_id"))).alias("_near")
+    near = near.groupBy("host", "_h").agg(closest).select("host", "_h", "_near.*")
+    return menus.select("host", "_h", "url", "page_id").join(near, on=["host", "_h"]).select("host", "url", "page_id", *found)

@@ -32,6 +32,7 @@ from sitelens.workers import ship_package
 
 OUTPUT_SCHEMA = "user_id long, panel string, visible boolean, last_event_id long, last_ts_us long, events long"
 STATE_SCHEMA = "visible boolean, events long, last_event_id long, last_ts long, buffer string"
+KEYS, ORDER = ["user_id", "panel"], ["last_ts", "last_event_id", "events"]
 TABLE_COLUMNS = ["user_id", "panel", "visible", "last_event_id", "last_ts", "events"]
 
 
@@ -105,7 +106,7 @@ def start_panel_state_job(
     stream = read_stream(spark, source_path, "panel_log", max_files_per_trigger)
     writer = (
         panel_state_stream(stream)
-        .writeStream.foreachBatch(lambda batch, batch_id: append_changes(batch, table_dir, batch_id))
+        .writeStream.foreachBatch(lambda batch, batch_id: append_changes(batch, table_dir, batch_id, KEYS, ORDER))
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "panel_state", source_path, table_dir))
         .outputMode("update")
     )
@@ -115,7 +116,7 @@ def start_panel_state_job(
 
 def panel_state_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current state per (user_id, panel): the version that knows the most events."""
-    return current_rows(spark, table_dir, ["user_id", "panel"], ["last_ts", "last_event_id", "events"]).select(*TABLE_COLUMNS)
+    return current_rows(spark, table_dir, KEYS, ORDER).select(*TABLE_COLUMNS)
 
 
 def run_panel_state_job(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str | None = None, **options) -> DataFrame:

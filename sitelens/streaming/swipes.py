@@ -1,11 +1,16 @@
 """Continuous swipe detection from the touch stream (append each swipe once).
 
-Per device, state holds the current anchor (the latest start, with the sides
+A device's events are dealt into slices of time, each a group of its own, so a
+busy device or a backlog is spread over several tasks.  A slice finds the swipes
+of the gestures that start in it; it also gets the events that follow, as far as
+an anchor lasts, which continue or replace its gestures.
+
+Per slice, state holds the current anchor (the latest start, with the sides
 it has already fired) and the events not yet final.  Each call merges new
 events into the buffer, walks the final ones (before the watermark) in
 ``(ts, event_id)`` order, and emits every side's first qualifying move.  An
 anchor is not used by moves more than ``max_anchor_age_s`` after its start;
-state of an idle device is dropped once its anchor has expired.
+state of an idle slice is dropped once its anchor has expired.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from sitelens.streaming.common import (
 )
 
 MAX_ANCHOR_AGE_S = 1800
+SLICE_SECONDS = 3600
 OUTPUT_SCHEMA = "user_id long, gesture_id long, side string, event_id long, ts_us long"
 STATE_SCHEMA = "anchor_id long, anchor_ts long, anchor_x int, anchor_y int, fired string, buffer string"
 
@@ -48,7 +54,7 @@ def _sides(dx: int, dy: int) -> list[str]:
 
 def _detect(max_age_us: int):
     def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (user_id,) = key
+        user_id, _slice = key
         if state.exists:
             a_id, a_ts, a_x, a_y, fired_s, buf_s = state.get
             fired = set(fired_s.split(",")) if fired_s else set()
@@ -58,21 +64,22 @@ def _detect(max_age_us: int):
             fired, buf = set(), []
         for pdf in pdfs:
             buf.extend(
-                [int(t), int(e), k, None if pd.isna(x) else int(x), None if pd.isna(y) else int(y)]
-                for t, e, k, x, y in zip(pdf["ts_us"], pdf["event_id"], pdf["kind"], pdf["x"], pdf["y"])
+                [int(t), int(e), k, None if pd.isna(x) else int(x), None if pd.isna(y) else int(y), bool(own)]
+                for t, e, k, x, y, own in zip(pdf["ts_us"], pdf["event_id"], pdf["kind"], pdf["x"], pdf["y"], pdf["own"])
             )
         buf.sort(key=lambda r: (r[0], r[1]))
         watermark_us = state.getCurrentWatermarkMs() * 1000
         out = []
         done = 0
-        for ts, eid, kind, x, y in buf:
+        for ts, eid, kind, x, y, own in buf:
             if ts >= watermark_us:
                 break
             done += 1
             if x is None or y is None:
                 continue
             if kind == "start":
-                a_id, a_ts, a_x, a_y, fired = eid, ts, x, y, set()
+                # A gesture that starts after the slice ends the one before, but is reported elsewhere.
+                a_id, a_ts, a_x, a_y, fired = (eid, ts, x, y, set()) if own else (None, None, None, None, set())
             elif kind == "move" and a_id is not None and ts - a_ts <= max_age_us:
                 for side in _sides(a_x - x, a_y - y):
                     if side not in fired:
@@ -93,12 +100,15 @@ def _detect(max_age_us: int):
     return run
 
 
-def swipe_stream(touches: DataFrame, max_anchor_age_s: int = MAX_ANCHOR_AGE_S) -> DataFrame:
+def swipe_stream(touches: DataFrame, max_anchor_age_s: int = MAX_ANCHOR_AGE_S, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Streaming swipes ``(user_id, gesture_id, side, event_id, ts)`` from raw touches."""
     ship_package()
     kept = on_time_events(touches).filter(F.col("user_id").isNotNull() & F.col("kind").isin("start", "move"))
     events = kept.select("user_id", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "kind", "x", "y")
-    swipes = events.groupBy("user_id").applyInPandasWithState(
+    second = 1_000_000
+    first, last = (F.floor((F.col("ts_us") - age * second) / (slice_seconds * second)) for age in (max_anchor_age_s, 0))
+    sliced = events.withColumn("slice", F.explode(F.sequence(first, last))).withColumn("own", F.col("slice") == last)
+    swipes = sliced.groupBy("user_id", "slice").applyInPandasWithState(
         _detect(max_anchor_age_s * 1_000_000),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,

@@ -5,6 +5,7 @@ All input rows are made up for the tests.
 
 import datetime as dt
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -17,6 +18,7 @@ from sitelens.operators.panel import toggle_state
 from sitelens.operators.touch import swipe_detect
 from sitelens.sources.tables import SCHEMAS
 from sitelens.streaming import panel, swipes, transitions
+from sitelens.streaming.common import append_changes, current_rows, read_stream, run_until_caught_up
 
 T0 = pd.Timestamp("2026-03-02 12:00:00", tz="UTC")
 
@@ -150,3 +152,35 @@ def test_band_transition_stream_equals_batch(spark, tmp_path):
     want = band_transitions(src.filter(~delay_over(F.col("ts"), F.col("received_at"), 600)), "user_id", "width",
                             default_bands(), ">", "medium").select("user_id", "event_id", "ts", "width", "edge")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_busy_device_is_dealt_into_slices(spark, tmp_path):
+    """Gestures that cross slices, with every slice a group of its own, equal the batch form."""
+    rows = _touch_rows(11)
+    beat = _heartbeat(rows, "touch_log")
+    beat[1], beat[4], beat[7] = 1, "end", 1
+    for i, chunk in enumerate([*_replay(spark, rows, "touch_log", "", 2)[0], [beat]]):
+        _write(spark, chunk, "touch_log", f"{tmp_path}/in/p{i}")
+    stream = read_stream(spark, f"{tmp_path}/in/*", "touch_log", 1)
+    query = swipes.swipe_stream(stream, max_anchor_age_s=600, slice_seconds=2).writeStream.format("parquet").outputMode("append")
+    run_until_caught_up(query.option("checkpointLocation", f"{tmp_path}/ckpt").trigger(availableNow=True).start(f"{tmp_path}/out"))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").select("user_id", "gesture_id", "side", "event_id", "ts").collect())
+    on_time = _frame(spark, rows, "touch_log").filter(~delay_over(F.col("ts"), F.col("received_at"), 600))
+    want = swipe_detect(on_time, max_anchor_age_s=600).select("user_id", "gesture_id", "side", "event_id", "ts")
+    assert got == sorted(tuple(r) for r in want.collect()) and got
+
+
+def test_compaction_keeps_the_current_table(spark, tmp_path):
+    table, keys, order = f"{tmp_path}/table", ["k"], ["v"]
+    rnd, latest = random.Random(5), {}
+    for batch in range(7):
+        rows = [(rnd.randrange(9), rnd.randrange(1000), batch) for _ in range(6)]
+        for k, v, b in rows:
+            latest[k] = max(latest.get(k, (-1, -1)), (v, b))
+        frame = spark.createDataFrame(rows, "k int, v int, b int").dropDuplicates(["k", "v"])
+        append_changes(frame, table, batch, keys, order, compact_every=3)
+        if batch == 5:
+            append_changes(frame, table, batch, keys, order, compact_every=99)  # a replayed batch
+        assert {r.k: r.v for r in current_rows(spark, table, keys, order).collect()} == {k: v for k, (v, _) in latest.items()}
+    plan = current_rows(spark, table, keys, order)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_batch_id[^\]]* > 5", plan), plan  # folders of compacted batches are skipped
