@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.functions.bands import band_of, load_bands
 from sitelens.functions.time import delay_over, seconds_between, time_split, utc_date
 from sitelens.functions.urls import cut_query
 from sitelens.operators.asof import latest_before
 from sitelens.operators.common import distinct_events
 from sitelens.sources import read_table
 from sitelens.sources.tables import LOGS
-from sitelens.storage import ensure_checkpoint_dir
+from sitelens.storage import ensure_checkpoint_dir, job_dir, write_snapshot
 
 LATE_SECONDS = 600
 SESSION_GAP = "30 minutes"
@@ -71,32 +74,75 @@ def user_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def user_sessions(spark: SparkSession, source_dir: str, split_seconds: int = 3600) -> DataFrame:
-    """Sessions per visitor over all logs, split by more than 30 minutes of inactivity.
+def visits(events: DataFrame, counts: dict[str, Column], first: dict[str, Column] | None = None, last: dict[str, Column] | None = None, split_seconds: int = 3600) -> DataFrame:
+    """Visits of every ``user_id``, split by more than 30 minutes without an event.
+
+    Columns: user_id, visit_start, visit_end, the number of events that meet each
+    condition in ``counts``, and the least value of each column in ``first`` and
+    the greatest in ``last``, which are structs that lead with the order.
 
     Two ``session_window`` aggregations keep a very active visitor from
-    landing in one task: the first builds session pieces per (visitor, hour
+    landing in one task: the first builds pieces per (visitor, hour
     slice), so one visitor's events are spread over its slices; the second
     merges pieces whose gap is at most 30 minutes, using a per-piece gap of
     ``(end - start) + 30 minutes`` so a piece's window reaches 30 minutes
     past its last event.  The second step sees one row per piece.
     """
-    events = _known_visitor_events(spark, source_dir).withColumn("_split", time_split(F.col("ts"), split_seconds))
-    pieces = events.groupBy("user_id", "_split", F.session_window("ts", SESSION_GAP).alias("s")).agg(
+    first, last = first or {}, last or {}
+    pieces = events.withColumn("_split", time_split(F.col("ts"), split_seconds)).groupBy("user_id", "_split", F.session_window("ts", SESSION_GAP).alias("s")).agg(
         F.min("ts").alias("p_start"),
         F.max("ts").alias("p_end"),
-        F.count(F.lit(1)).alias("p_events"),
-        F.count(F.when(F.col("log") == "click_log", 1)).alias("p_clicks"),
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+        *[F.min(value).alias(name) for name, value in first.items()],
+        *[F.max(value).alias(name) for name, value in last.items()],
     )
     span_us = F.unix_micros("p_end") - F.unix_micros("p_start") + SESSION_GAP_SECONDS * 1_000_000
     zero = F.lit(0)
     gap = F.make_interval(zero, zero, zero, zero, zero, zero, (span_us / 1_000_000).cast("decimal(18,6)"))
     return pieces.groupBy("user_id", F.session_window("p_start", gap).alias("s")).agg(
-        F.min("p_start").alias("session_start"),
-        F.max("p_end").alias("session_end"),
-        F.sum("p_events").alias("events"),
-        F.sum("p_clicks").alias("clicks"),
-    ).select("user_id", "session_start", "session_end", "events", "clicks")
+        F.min("p_start").alias("visit_start"),
+        F.max("p_end").alias("visit_end"),
+        *[F.sum(name).alias(name) for name in counts],
+        *[F.min(name).alias(name) for name in first],
+        *[F.max(name).alias(name) for name in last],
+    ).drop("s")
+
+
+def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions per visitor over all logs, split by more than 30 minutes of inactivity."""
+    found = visits(_known_visitor_events(spark, source_dir), {"events": F.lit(True), "clicks": F.col("log") == "click_log"})
+    return found.select("user_id", F.col("visit_start").alias("session_start"), F.col("visit_end").alias("session_end"), "events", "clicks")
+
+
+def visit_table_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per visit: landing and exit page, width band, clicks and form submissions.
+
+    A visit holds a visitor's log events and submissions without a break of more
+    than 30 minutes.  The band is that of its first known viewport width.
+    """
+    out = out_dir or job_dir(spark, "visits", source_dir)
+    none = {"page": F.lit(None).cast("string"), "width": F.lit(None).cast("int")}
+    own = {"click_log": {"page": cut_query(F.col("page_url"))}, "viewport_log": {"width": F.col("width")}}
+    tables = [
+        read_table(spark, source_dir, name).select(F.lit(name).alias("log"), "event_id", "user_id", "ts", *[value.alias(c) for c, value in (none | own.get(name, {})).items()])
+        for name in LOGS
+    ]
+    sent = read_table(spark, source_dir, "form_submissions")
+    tables.append(sent.select(F.lit("form_submissions").alias("log"), F.col("submission_id").alias("event_id"), "user_id", F.col("submitted_at").alias("ts"), *[value.alias(c) for c, value in none.items()]))
+    events = reduce(DataFrame.unionByName, tables).where("user_id IS NOT NULL").dropDuplicates(["log", "event_id"])
+    clicked = F.when(F.col("log") == "click_log", F.struct("ts", "event_id", "page"))
+    found = visits(
+        events,
+        {"clicks": F.col("log") == "click_log", "submissions": F.col("log") == "form_submissions"},
+        first={"landing": clicked, "viewport": F.when(F.col("width").isNotNull(), F.struct("ts", "event_id", "width"))},
+        last={"exit": clicked},
+    )
+    bands = load_bands(read_table(spark, source_dir, "width_bands"))
+    table = found.select(
+        "user_id", "visit_start", "visit_end", F.col("landing.page").alias("landing_url"), F.col("exit.page").alias("exit_url"),
+        band_of(F.col("viewport.width"), bands).alias("band"), "clicks", "submissions",
+    )
+    return spark.read.parquet(write_snapshot(table, f"{out}/visits")).select(*table.columns)
 
 
 def user_distinct_approx_daily(spark: SparkSession, source_dir: str, rsd: float = 0.005) -> DataFrame:
@@ -177,3 +223,21 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGI
        count(*) FILTER (WHERE log = 'click_log')::BIGINT AS clicks
 FROM s GROUP BY user_id, sid
 """
+
+VISIT_TABLE_SQL = """
+WITH d AS (SELECT DISTINCT 'c' AS log, event_id, user_id, ts, split_part(page_url, '?', 1) AS page, NULL::INT AS width FROM click_log
+           UNION SELECT 'v', event_id, user_id, ts, NULL, width FROM viewport_log
+           UNION SELECT 't', event_id, user_id, ts, NULL, NULL FROM touch_log
+           UNION SELECT 'p', event_id, user_id, ts, NULL, NULL FROM panel_log
+           UNION SELECT 's', submission_id, user_id, submitted_at, NULL, NULL FROM form_submissions),
+g AS (SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000)::INT AS broke FROM d WHERE user_id IS NOT NULL
+      WINDOW w AS (PARTITION BY user_id ORDER BY ts, log, event_id)),
+v AS (SELECT *, sum(coalesce(broke, 0)) OVER (PARTITION BY user_id ORDER BY ts, log, event_id ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+t AS (SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end,
+             arg_min(page, (ts, event_id)) FILTER (log = 'c') AS landing_url, arg_max(page, (ts, event_id)) FILTER (log = 'c') AS exit_url,
+             arg_min(width, (ts, event_id)) FILTER (width IS NOT NULL) AS width,
+             count(*) FILTER (log = 'c')::BIGINT AS clicks, count(*) FILTER (log = 's')::BIGINT AS submissions
+      FROM v GROUP BY user_id, visit)
+SELECT user_id, visit_start, visit_end, landing_url, exit_url, b.band, clicks, submissions
+FROM t LEFT JOIN width_bands b ON t.width >= coalesce(b.lo, t.width) AND t.width <= coalesce(b.hi, t.width)
+"""

@@ -54,6 +54,7 @@ CASES = [
     (panel.panel_episodes, panel.PANEL_EPISODES_SQL),
     (panel.panel_close_causes, panel.PANEL_CLOSE_CAUSES_SQL),
     (panel.panel_state_snapshot, panel.PANEL_STATE_SNAPSHOT_SQL),
+    (activity.visit_table_job, activity.VISIT_TABLE_SQL),
     (forms.form_source_attribution, forms.FORM_SOURCE_SQL),
     (forms.form_common_answers, forms.FORM_COMMON_ANSWERS_SQL),
     (panel.panel_open_bands, panel.PANEL_OPEN_BANDS_SQL),

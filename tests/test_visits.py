@@ -8,13 +8,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sitelens.functions.bands import default_bands, parse_condition
 from sitelens.operators.asof import latest_before
 from sitelens.operators.menu_changes import common_in_order, compare_menus
 from sitelens.operators.stats import frequent_values
-from sitelens.plans import activity, clicks, pages, viewport
-from sitelens.functions.bands import default_bands, parse_condition
+from sitelens.plans import activity, clicks, erasure, pages, viewport
 from sitelens.sources import read_table
 from sitelens.sources.tables import SCHEMAS
+from sitelens.storage import read_snapshot
 from sitelens.streaming.clicks import run_click_count_job
 from tests.oracle import duck_rows
 
@@ -166,3 +167,20 @@ def test_every_link_query_reads_each_page_once(spark, sf001):
     for query in (pages.nav_links_all, pages.nav_menu_all, pages.nav_distinct_hrefs_approx):
         plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_erasing_visitors_leaves_all_other_rows(spark, data_root, tmp_path, sample):
+    source = f"{data_root}/{sample}"
+    asking = read_table(spark, source, "click_log").where("user_id % 10 = 1").select("user_id")
+    asking = asking.union(read_table(spark, source, "touch_log").where("user_id % 10 = 1").select("user_id")).union(spark.createDataFrame([(None,)], "user_id long"))
+    gone = {r.user_id for r in asking.collect()} - {None}
+    report = {r.table_name: r for r in erasure.erase_visitors(spark, source, asking, str(tmp_path)).collect()}
+    sent = {r.submission_id for r in read_table(spark, source, "form_submissions").collect() if r.user_id in gone}
+    for name, row in report.items():
+        key, keys = ("submission_id", sent) if name == "form_values" else ("user_id", gone)
+        before = read_table(spark, source, name).collect()
+        left = collections.Counter(read_snapshot(spark, f"{tmp_path}/{name}").select(*SCHEMAS[name].names).collect())
+        assert left == collections.Counter(r for r in before if r[key] not in keys)
+        assert (row.rows_before, row.rows_left) == (len(before), left.total()) and row.rows_erased == len(before) - left.total()
+    assert len(report) == 6 and gone
