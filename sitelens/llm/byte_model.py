@@ -36,7 +36,8 @@ _EDGE = 0xFF  # before the first and after the last byte of a text; no UTF-8 tex
 _END_WORD = -1
 _HELD = 1_500_000
 _ASKED = 512
-_SENT = 2 << 20
+#: Bytes of text that a task scores, and sends elsewhere, at once.
+_SENT = 1 << 20
 
 
 def _gram_blocks(texts: pa.Array, step: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -283,7 +284,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find_gram, find, number = _finder(frequent), _finder(common), TaskContext.get().partitionId() << 40
-        for batch in small_batches(batches, "text", 4 << 20):
+        for batch in small_batches(batches, "text", _SENT):
             hashes, offsets = word_hashes(batch["text"])
             hashes = np.insert(hashes, offsets[1:], np.array([_END_WORD]).view(np.uint64))
             sizes = np.diff(offsets) + 1
