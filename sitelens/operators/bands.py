@@ -59,16 +59,12 @@ def band_transitions(
     kept = df.filter(F.col(key).isNotNull() & F.col(col).isNotNull())
     prepared = prepare_events(kept, [key], time_split(F.col(ts), split_seconds), event_key=event_id)
     cond = condition(F.col(col), b, op)
-    scanned = sequence_scan(
-        prepared.withColumn("_in", cond),
-        [key],
-        [ts, event_id],
-        "_split",
-        {"_was_in": ("prev", F.col("_in"))},
-    )
+    return crossings(prepared.withColumn("_in", cond), key, [ts, event_id], "_split").drop("_in", "_split")
+
+
+def crossings(df: DataFrame, key: str, order: Sequence[str], split: str, inside: str = "_in") -> DataFrame:
+    """Rows whose ``inside`` differs from that of the key's row before, with ``edge``; a key starts outside."""
+    scanned = sequence_scan(df, [key], order, split, {"_was_in": ("prev", F.col(inside))})
     was_in = F.coalesce(F.col("_was_in"), F.lit(False))
-    return (
-        scanned.filter(F.col("_in") != was_in)
-        .withColumn("edge", F.when(F.col("_in"), F.lit("enter")).otherwise(F.lit("leave")))
-        .drop("_in", "_was_in", "_split")
-    )
+    edge = F.when(F.col(inside), F.lit("enter")).otherwise(F.lit("leave"))
+    return scanned.filter(F.col(inside) != was_in).withColumn("edge", edge).drop("_was_in")

@@ -10,14 +10,10 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.storage import ensure_checkpoint_dir
-from sitelens.workers import ship_package
 
 CHECKPOINT_EVERY = 10
 
@@ -27,9 +23,8 @@ def _iterate_scores(nodes: DataFrame, edges: DataFrame, damping: float, tol: flo
 
     One join and one aggregation per iteration.  Every ``CHECKPOINT_EVERY``
     iterations ``y`` is checkpointed and compared with the previous checkpoint;
-    iteration stops once ``max|change| <= tol * max(y)`` (the rule of the
-    in-task solver) or after the worst-case count from the contraction rate
-    (``d**k < tol``).
+    iteration stops once ``max|change| <= tol * max(y)`` or after the
+    worst-case count from the contraction rate (``d**k < tol``).
     """
     iterations = max(1, math.ceil(math.log(tol) / math.log(damping)))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
@@ -61,76 +56,19 @@ def _iterate_scores(nodes: DataFrame, edges: DataFrame, damping: float, tol: flo
     return y
 
 
-def _solve_group(damping: float, tol: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        node_rows = pdf[pdf["kind"] == "n"]
-        names = node_rows["node"].to_numpy()
-        index = {n: i for i, n in enumerate(names)}
-        e = pdf[pdf["kind"] == "e"]
-        src = np.array([index[v] for v in e["src"]], dtype=np.int64)
-        dst = np.array([index[v] for v in e["dst"]], dtype=np.int64)
-        n = len(names)
-        y = np.ones(n)
-        if len(src):
-            weight = damping / np.bincount(src, minlength=n)[src]
-            for _ in range(10_000):
-                nxt = 1.0 + np.bincount(dst, weights=weight * y[src], minlength=n)
-                done = np.max(np.abs(nxt - y)) <= tol * np.max(nxt)
-                y = nxt
-                if done:
-                    break
-        return pd.DataFrame({"node": names, "y": y})
-
-    return run
-
-
-def page_rank(
-    spark: SparkSession,
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-12,
-    max_group_rows: int = 2_000_000,
-) -> DataFrame:
+def page_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
-    ``nodes(node, group)`` and ``edges(src, dst)`` (distinct, no self loops,
-    both ends nodes, nearly always of the same group; for link graphs the group
-    is the site).
-    Returns ``(node, rank)`` with ranks summing to 1: the unique solution of
-    ``r = (1-d)/N + d * (M r + D/N)``, where ``D`` is the rank held by nodes
-    without out-links.
-
-    That solution is ``y / sum(y)`` with ``y = 1 + d * M y``.  ``M`` seldom
-    links two groups, so ``y`` is solved per group: groups of at most
-    ``max_group_rows`` nodes plus edges (counted first) are solved inside one
-    task with numpy; larger groups, and those with an edge to or from another
-    group, are iterated as distributed joins.  Only
-    the final normalisation is global, a single sum.
+    ``nodes(node)`` and ``edges(src, dst)`` (distinct, no self loops, both ends
+    nodes).  Returns ``(node, rank)`` with ranks summing to 1: the unique
+    solution of ``r = (1-d)/N + d * (M r + D/N)``, where ``D`` is the rank held
+    by nodes without out-links.
+
+    That solution is ``y / sum(y)`` with ``y = 1 + d * M y``, so the nodes
+    without out-links need no sum of their own in every iteration.
     """
     ensure_checkpoint_dir(spark)
-    ship_package()
-    e = edges.join(nodes.select(F.col("node").alias("src"), "group"), on="src").join(
-        nodes.select(F.col("node").alias("dst"), F.col("group").alias("to_group")), on="dst"
-    )
-    parts = nodes.select(
-        "group", "node", F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
-        F.lit("n").alias("kind"),
-    ).unionByName(
-        e.select("group", F.lit(None).cast("string").alias("node"), "src", "dst", F.lit("e").alias("kind"))
-    )
-    # Size of each group as the rows one task would receive: nodes and edges.
-    sizes = parts.groupBy("group").agg(F.count(F.lit(1)).alias("_rows"))
-    crossing = e.filter(F.col("group") != F.col("to_group"))
-    joined = crossing.select(F.explode(F.array("group", "to_group")).alias("group"))
-    big = sizes.filter(F.col("_rows") > max_group_rows).select("group").unionByName(joined).distinct()
-    small_parts = parts.join(big, on="group", how="left_anti")
-    scores = small_parts.groupBy("group").applyInPandas(_solve_group(damping, tol), "node string, y double")
-    if big.limit(1).count():
-        big_nodes = nodes.join(big, on="group", how="left_semi").select("node")
-        big_edges = e.join(big, on="group", how="left_semi").select("src", "dst")
-        scores = scores.unionByName(_iterate_scores(big_nodes, big_edges, damping, tol))
-    scores = scores.checkpoint(eager=True)
+    scores = _iterate_scores(nodes.select("node"), edges, damping, tol).checkpoint(eager=True)
     total = scores.agg(F.sum("y").alias("t")).first()["t"]
     return scores.select("node", (F.col("y") / F.lit(total)).alias("rank"))
 

@@ -1,11 +1,18 @@
 """Continuous panel state: a per-visitor state table kept current by upsert.
 
-State per (user_id, panel) is the state after its final events (those before
-the watermark) plus the newer events still buffered.  Every call emits the
-state after all known events in ``(ts, event_id)`` order, so the state table
-is exact after each micro-batch even when events arrive out of order.
-Rows go to a change table (one version per key and micro-batch); the current
-table is, per key, the version that knows the latest and the most events.
+A visitor's events are dealt into slices of time, each a group of its own, so a
+busy visitor or a backlog is spread over several tasks.  What a slice does to a
+panel does not depend on the state before it: either something in it hid the
+panel, and the toggles after that decide, or its toggles flip the earlier state
+an odd or even number of times.  The current state of a panel is the effect of
+its slices in order.
+
+State per (user_id, panel, slice) is the effect of its final events (those
+before the watermark) plus the newer events still buffered; it is dropped when
+the slice is over.  Every call emits the effect of all known events in
+``(ts, event_id)`` order, so the table is exact after each micro-batch even when
+events arrive out of order.  Rows go to a change table; compaction merges the
+slices that are over into one row per panel.
 """
 
 from __future__ import annotations
@@ -13,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -30,69 +37,79 @@ from sitelens.streaming.common import (
 )
 from sitelens.workers import ship_package
 
-OUTPUT_SCHEMA = "user_id long, panel string, visible boolean, last_event_id long, last_ts_us long, events long"
-STATE_SCHEMA = "visible boolean, events long, last_event_id long, last_ts long, buffer string"
-KEYS, ORDER = ["user_id", "panel"], ["last_ts", "last_event_id", "events"]
-TABLE_COLUMNS = ["user_id", "panel", "visible", "last_event_id", "last_ts", "events"]
+SLICE_SECONDS = 3600
+OUTPUT_SCHEMA = "user_id long, panel string, slice long, hidden boolean, odd boolean, last_event_id long, last_ts_us long, events long, over boolean"
+STATE_SCHEMA = "hidden boolean, odd boolean, events long, last_event_id long, last_ts long, buffer string"
+KEYS, ORDER = ["user_id", "panel", "slice"], ["over", "last_ts", "last_event_id", "events"]
 
 
-def _step(visible: bool, kind: str | None, hide: frozenset) -> bool:
-    if kind == "toggle":
-        return not visible
-    if kind in hide:
-        return False
-    return visible
+def _effect(hidden: bool, odd: bool, kinds: Iterable[str | None], hide: frozenset) -> tuple[bool, bool]:
+    """Whether anything hid the panel, and whether an odd number of toggles came after that."""
+    for kind in kinds:
+        if kind == "toggle":
+            odd = not odd
+        elif kind in hide:
+            hidden, odd = True, False
+    return hidden, odd
 
 
-def _track(hide: frozenset):
+def _track(hide: frozenset, slice_us: int):
     def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, panel = key
-        if state.exists:
-            visible, events, last_id, last_ts, buf_s = state.get
-            buf = loads(buf_s)
-        else:
-            visible, events, last_id, last_ts, buf = False, 0, None, None, []
+        hidden, odd, events, last_id, last_ts, waiting = state.get if state.exists else (False, False, 0, None, None, "")
+        buf = loads(waiting)
         for pdf in pdfs:
-            buf.extend(
-                [int(t), int(e), None if k is None or (isinstance(k, float) and pd.isna(k)) else str(k)]
-                for t, e, k in zip(pdf["ts_us"], pdf["event_id"], pdf["kind"])
-            )
+            buf.extend([int(t), int(e), k if isinstance(k, str) else None] for t, e, k in zip(pdf["ts_us"], pdf["event_id"], pdf["kind"]))
         buf.sort(key=lambda r: (r[0], r[1]))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        done = 0
-        for ts, eid, kind in buf:
-            if ts >= watermark_us:
-                break
-            visible = _step(visible, kind, hide)
-            events, last_id, last_ts = events + 1, eid, ts
-            done += 1
-        buf = buf[done:]
-        now_visible, now_id, now_ts = visible, last_id, last_ts
-        for ts, eid, kind in buf:
-            now_visible, now_id, now_ts = _step(now_visible, kind, hide), eid, ts
-        state.update((visible, events, last_id, last_ts, dumps(buf)))
+        watermark_us, end_us = state.getCurrentWatermarkMs() * 1000, (int(key[2]) + 1) * slice_us
+        done = [row for row in buf if row[0] < watermark_us]
+        buf = buf[len(done) :]
+        hidden, odd = _effect(hidden, odd, (kind for _, _, kind in done), hide)
+        if done:
+            events, last_ts, last_id = events + len(done), *done[-1][:2]
+        over = end_us <= watermark_us
+        if over:
+            state.remove()
+        else:
+            state.update((hidden, odd, events, last_id, last_ts, dumps(buf)))
+            state.setTimeoutTimestamp(end_us // 1000 + 1)
+        hidden, odd = _effect(hidden, odd, (kind for _, _, kind in buf), hide)
         if buf:
-            state.setTimeoutTimestamp(buf[-1][0] // 1000 + 1)
-        yield pd.DataFrame(
-            [(user_id, panel, now_visible, now_id, now_ts, events + len(buf))],
-            columns=["user_id", "panel", "visible", "last_event_id", "last_ts_us", "events"],
-        )
+            last_ts, last_id = buf[-1][:2]
+        yield pd.DataFrame([(*key, hidden, odd, last_id, last_ts, events + len(buf), over)], columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
 
     return run
 
 
-def panel_state_stream(events: DataFrame, hide_on: Iterable[str] = DEFAULT_HIDE_ON) -> DataFrame:
-    """Streaming state rows (one per key changed in a micro-batch)."""
+def panel_state_stream(events: DataFrame, hide_on: Iterable[str] = DEFAULT_HIDE_ON, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Streaming effects of slices (one row per slice changed in a micro-batch)."""
     ship_package()
     hide = frozenset(list(ALWAYS_HIDE) + [k for k in OPTIONAL_HIDE if k in set(hide_on)])
     kept = on_time_events(events).filter(F.col("user_id").isNotNull())
     rows = kept.select("user_id", "panel", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "kind")
-    states = rows.groupBy("user_id", "panel").applyInPandasWithState(
-        _track(hide), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    slice_us = slice_seconds * 1_000_000
+    effects = rows.withColumn("slice", F.floor(F.col("ts_us") / slice_us)).groupBy(*KEYS).applyInPandasWithState(
+        _track(hide, slice_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
-    return states.select(
-        "user_id", "panel", "visible", "last_event_id", F.timestamp_micros("last_ts_us").alias("last_ts"), "events"
+    return effects.withColumn("last_ts", F.timestamp_micros("last_ts_us")).drop("last_ts_us")
+
+
+def _merged(effects: DataFrame) -> DataFrame:
+    """One row per panel with the effect of all its slices in order, under the number of the last slice."""
+    hidden_in = F.max(F.when(F.col("hidden"), F.col("slice"))).over(Window.partitionBy("user_id", "panel"))
+    counts = F.col("odd") & (F.col("_hidden_in").isNull() | (F.col("slice") >= F.col("_hidden_in")))
+    last = F.max_by(F.struct("last_event_id", "last_ts"), F.struct("last_ts", "last_event_id"))
+    merged = effects.withColumn("_hidden_in", hidden_in).groupBy("user_id", "panel").agg(
+        F.max("slice").alias("slice"), F.max("hidden").alias("hidden"), (F.count_if(counts) % 2 == 1).alias("odd"), last.alias("_last"), F.sum("events").alias("events"), F.min("over").alias("over")
     )
+    return merged.select("*", "_last.*").select(*effects.columns)
+
+
+def merge_finished(effects: DataFrame) -> DataFrame:
+    """Merge the slices before the first one that can still change; the others stay as they are."""
+    changing = effects.where(~F.col("over")).agg(F.min("slice")).first()[0]
+    if changing is None:
+        return _merged(effects)
+    return _merged(effects.where(F.col("slice") < changing)).unionByName(effects.where(F.col("slice") >= changing))
 
 
 def start_panel_state_job(
@@ -106,7 +123,7 @@ def start_panel_state_job(
     stream = read_stream(spark, source_path, "panel_log", max_files_per_trigger)
     writer = (
         panel_state_stream(stream)
-        .writeStream.foreachBatch(lambda batch, batch_id: append_changes(batch, table_dir, batch_id, KEYS, ORDER))
+        .writeStream.foreachBatch(lambda batch, batch_id: append_changes(batch, table_dir, batch_id, KEYS, ORDER, merge=merge_finished))
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "panel_state", source_path, table_dir))
         .outputMode("update")
     )
@@ -115,8 +132,9 @@ def start_panel_state_job(
 
 
 def panel_state_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current state per (user_id, panel): the version that knows the most events."""
-    return current_rows(spark, table_dir, KEYS, ORDER).select(*TABLE_COLUMNS)
+    """Current state per (user_id, panel), which starts hidden."""
+    merged = _merged(current_rows(spark, table_dir, KEYS, ORDER))
+    return merged.select("user_id", "panel", F.col("odd").alias("visible"), "last_event_id", "last_ts", "events")
 
 
 def run_panel_state_job(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str | None = None, **options) -> DataFrame:

@@ -1,8 +1,14 @@
-"""Continuous band transitions from the viewport stream (append each once).
+"""Continuous band transitions from the viewport stream.
 
-Per visitor, state holds the condition value after its final events and the
-events not yet final; a transition is emitted once its row is before the
-watermark, i.e. once no earlier row can still arrive.
+A visitor's events are dealt into slices of time, each a group of its own, so a
+busy visitor or a backlog is spread over several tasks.  A slice appends, once
+each, its first event and every event whose condition differs from the one
+before.  Whether a first event is a transition depends on the slice before it,
+which ``transition_table`` looks up when the table is read.
+
+Per slice, state holds the condition of its latest final event and the events
+not yet final; an event is final once its time is before the watermark, i.e. once
+no earlier one can still arrive.  State is dropped when the slice is over.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sitelens.functions.bands import Band, condition, find_band
+from sitelens.operators.bands import crossings
 from sitelens.streaming.common import (
     dumps,
     loads,
@@ -25,48 +32,58 @@ from sitelens.streaming.common import (
 )
 from sitelens.workers import ship_package
 
-OUTPUT_SCHEMA = "user_id long, event_id long, ts_us long, width int, edge string"
+SLICE_SECONDS = 3600
+OUTPUT_SCHEMA = "user_id long, slice long, event_id long, ts_us long, width int, inside boolean"
 STATE_SCHEMA = "inside boolean, buffer string"
 
 
-def _edges(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (user_id,) = key
-    if state.exists:
-        inside, buf_s = state.get
-        buf = loads(buf_s)
-    else:
-        inside, buf = False, []
-    for pdf in pdfs:
-        buf.extend([int(t), int(e), int(w), bool(c)] for t, e, w, c in zip(pdf["ts_us"], pdf["event_id"], pdf["width"], pdf["cond"]))
-    buf.sort(key=lambda r: (r[0], r[1]))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    out, done = [], 0
-    for ts, eid, width, cond in buf:
-        if ts >= watermark_us:
-            break
-        if cond != inside:
-            out.append((user_id, eid, ts, width, "enter" if cond else "leave"))
-            inside = cond
-        done += 1
-    buf = buf[done:]
-    state.update((inside, dumps(buf)))
-    if buf:
-        state.setTimeoutTimestamp(buf[-1][0] // 1000 + 1)
-    if out:
-        yield pd.DataFrame(out, columns=["user_id", "event_id", "ts_us", "width", "edge"])
-
-
-def band_transition_stream(viewports: DataFrame, band: Band, op: str = ">") -> DataFrame:
+def _changes(slice_us: int):
+    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        inside, waiting = state.get if state.exists else (None, "")
+        buf = loads(waiting)
+        for pdf in pdfs:
+            buf.extend([int(t), int(e), int(w), bool(c)] for t, e, w, c in zip(pdf["ts_us"], pdf["event_id"], pdf["width"], pdf["inside"]))
+        buf.sort(key=lambda r: (r[0], r[1]))
+        watermark_us, end_us = state.getCurrentWatermarkMs() * 1000, (int(key[1]) + 1) * slice_us
+        out, done = [], 0
+        for ts, event_id, width, now_inside in buf:
+            if ts >= watermark_us:
+                break
+            if now_inside != inside:
+                out.append((*key, event_id, ts, width, now_inside))
+                inside = now_inside
+            done += 1
+        buf = buf[done:]
+        if end_us <= watermark_us:
+            state.remove()
+        else:
+            state.update((inside, dumps(buf)))
+            state.setTimeoutTimestamp((buf[-1][0] if buf else end_us) // 1000 + 1)
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "slice", "event_id", "ts_us", "width", "inside"])
+
+    return run
+
+
+def band_change_stream(viewports: DataFrame, band: Band, op: str = ">", slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Streaming first events and changes of every slice."""
     ship_package()
     kept = on_time_events(viewports).filter(F.col("user_id").isNotNull() & F.col("width").isNotNull())
+    slice_us = slice_seconds * 1_000_000
     rows = kept.select(
         "user_id", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "width",
-        condition(F.col("width"), band, op).alias("cond"),
+        condition(F.col("width"), band, op).alias("inside"),
+    ).withColumn("slice", F.floor(F.col("ts_us") / slice_us))
+    out = rows.groupBy("user_id", "slice").applyInPandasWithState(
+        _changes(slice_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
-    out = rows.groupBy("user_id").applyInPandasWithState(
-        _edges, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return out.select("user_id", "event_id", F.timestamp_micros("ts_us").alias("ts"), "width", "edge")
+    return out.withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us")
+
+
+def transition_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every moment a visitor entered or left the condition, from the table that the stream appends to."""
+    changes = spark.read.parquet(table_dir).repartition("user_id", "slice")
+    return crossings(changes, "user_id", ["ts", "event_id"], "slice", "inside").select("user_id", "event_id", "ts", "width", "edge")
 
 
 def start_band_transition_job(
@@ -82,7 +99,7 @@ def start_band_transition_job(
 ):
     stream = read_stream(spark, source_path, "viewport_log", max_files_per_trigger)
     writer = (
-        band_transition_stream(stream, find_band(bands, band), op)
+        band_change_stream(stream, find_band(bands, band), op)
         .writeStream.format("parquet")
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "band_transitions", source_path, table_dir))
@@ -94,4 +111,4 @@ def start_band_transition_job(
 
 def run_band_transition_job(spark: SparkSession, source_path: str, bands: list[Band], table_dir: str, checkpoint: str | None = None, **options) -> DataFrame:
     run_until_caught_up(start_band_transition_job(spark, source_path, bands, table_dir, checkpoint, **options))
-    return spark.read.parquet(table_dir).select("user_id", "event_id", "ts", "width", "edge")
+    return transition_table(spark, table_dir)

@@ -1,4 +1,4 @@
-"""Link-graph solvers: per-group and distributed paths against direct solutions."""
+"""Link-graph solvers against direct solutions."""
 
 import collections
 import random
@@ -37,31 +37,14 @@ def dense_rank(nodes, edges, d):
     return dict(zip(names, r))
 
 
-# (seed, max_group_rows, tol, rel): 0 rows forces every group onto the
-# distributed iteration, whose iteration count follows from tol.
-@pytest.mark.parametrize(
-    "seed,max_group_rows,tol,rel", [(1, 2_000_000, 1e-12, 1e-8), (2, 2_000_000, 1e-12, 1e-8), (1, 0, 1e-6, 1e-4)]
-)
-def test_page_rank_matches_dense_solve(spark, seed, max_group_rows, tol, rel):
+@pytest.mark.parametrize("seed,between,tol,rel", [(1, [], 1e-12, 1e-8), (2, [("a0", "b1")], 1e-6, 1e-4)])
+def test_page_rank_matches_dense_solve(spark, seed, between, tol, rel):
     nodes, edges = random_graph(seed)
-    n_df = spark.createDataFrame(nodes, "node string, group string")
-    e_df = spark.createDataFrame(edges, "src string, dst string")
-    ranks = page_rank(spark, n_df, e_df, tol=tol, max_group_rows=max_group_rows)
-    got = {r["node"]: r["rank"] for r in ranks.collect()}
-    want = dense_rank(nodes, edges, 0.85)
-    assert set(got) == set(want)
+    edges = edges + between
+    n_df = spark.createDataFrame([(v,) for v, _ in nodes], "node string")
+    got = {r["node"]: r["rank"] for r in page_rank(spark, n_df, spark.createDataFrame(edges, "src string, dst string"), tol=tol).collect()}
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
-    for v in want:
-        assert got[v] == pytest.approx(want[v], rel=rel)
-
-
-def test_page_rank_with_an_edge_between_groups(spark):
-    nodes, edges = random_graph(1)
-    edges = edges + [("a0", "b1")]
-    ranks = page_rank(
-        spark, spark.createDataFrame(nodes, "node string, group string"), spark.createDataFrame(edges, "src string, dst string"), tol=1e-6
-    )
-    assert {r["node"]: r["rank"] for r in ranks.collect()} == pytest.approx(dense_rank(nodes, edges, 0.85), rel=1e-4)
+    assert got == pytest.approx(dense_rank(nodes, edges, 0.85), rel=rel)
 
 
 def loop_bfs(sources, edges):

@@ -17,6 +17,7 @@ from sitelens.operators.bands import band_transitions
 from sitelens.operators.panel import toggle_state
 from sitelens.operators.touch import swipe_detect
 from sitelens.sources.tables import SCHEMAS
+from sitelens.storage import read_snapshot
 from sitelens.streaming import panel, swipes, transitions
 from sitelens.streaming.common import append_changes, current_rows, read_stream, run_until_caught_up
 
@@ -120,6 +121,29 @@ def test_panel_state_stream_equals_batch_across_restart(spark, tmp_path):
     assert got == sorted(tuple(r) for r in want.collect())
 
 
+def test_panel_slices_merge_into_the_same_states(spark, tmp_path):
+    """Slices of two minutes, compacted after every second batch, equal the batch form."""
+    rows, table = _panel_rows(8), f"{tmp_path}/table"
+    for i, chunk in enumerate(_replay(spark, rows, "panel_log", "", 7)[0]):
+        _write(spark, chunk, "panel_log", f"{tmp_path}/in/p{i}")
+
+    def write(batch, batch_id):
+        append_changes(batch, table, batch_id, panel.KEYS, panel.ORDER, compact_every=2, merge=panel.merge_finished)
+
+    stream = panel.panel_state_stream(read_stream(spark, f"{tmp_path}/in/*", "panel_log", 1), slice_seconds=120)
+    query = stream.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", f"{tmp_path}/ckpt")
+    run_until_caught_up(query.trigger(availableNow=True).start())
+    got = {(r.user_id, r.panel): (r.visible, r.last_event_id, r.events) for r in panel.panel_state_table(spark, table).collect()}
+
+    states = toggle_state(_frame(spark, rows, "panel_log").filter(~delay_over(F.col("ts"), F.col("received_at"), 600))).collect()
+    want = {}
+    for r in sorted(states, key=lambda r: (r.ts, r.event_id)):
+        want[r.user_id, r.panel] = (r.visible, r.event_id, want.get((r.user_id, r.panel), (0, 0, 0))[2] + 1)
+    assert got == want
+    slices = spark.read.parquet(f"{table}/changes").select(*panel.KEYS).distinct().count()
+    assert read_snapshot(spark, f"{table}/compacted").count() < slices
+
+
 def test_one_date_in_the_future_makes_no_other_event_late(spark, tmp_path):
     # Made-up events: the second one's clock is ten years ahead.
     def at(seconds):
@@ -154,6 +178,20 @@ def test_band_transition_stream_equals_batch(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_band_changes_of_short_slices_equal_batch(spark, tmp_path):
+    rows = [[i, i % 2, T0 + pd.Timedelta(seconds=i * 37), T0 + pd.Timedelta(seconds=i * 37 + 1), width, 600, 1.0, "resize"]
+            for i, width in enumerate(random.Random(9).choices([700, 1300], k=90))]
+    for i, chunk in enumerate([*_replay(spark, rows, "viewport_log", "", 3)[0], [_heartbeat(rows, "viewport_log")]]):
+        _write(spark, chunk, "viewport_log", f"{tmp_path}/in/p{i}")
+    stream = transitions.band_change_stream(read_stream(spark, f"{tmp_path}/in/*", "viewport_log", 1), default_bands()[3], slice_seconds=100)
+    query = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{tmp_path}/ckpt")
+    run_until_caught_up(query.trigger(availableNow=True).start(f"{tmp_path}/out"))
+    want = band_transitions(_frame(spark, rows, "viewport_log"), "user_id", "width", default_bands(), ">", "medium")
+    columns = ["user_id", "event_id", "ts", "width", "edge"]
+    got = transitions.transition_table(spark, f"{tmp_path}/out").select(*columns).collect()
+    assert sorted(got) == sorted(want.select(*columns).collect()) and got
+
+
 def test_busy_device_is_dealt_into_slices(spark, tmp_path):
     """Gestures that cross slices, with every slice a group of its own, equal the batch form."""
     rows = _touch_rows(11)
