@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.bands import Band, band_of, condition, find_band, load_bands
 from sitelens.functions.time import time_split
+from sitelens.operators.asof import latest_before
 from sitelens.operators.sequence import prepare_events, sequence_scan
 
 DEFAULT_SPLIT_SECONDS = 600
@@ -31,6 +32,29 @@ def band_assign(df: DataFrame, col: str, bands: DataFrame | Sequence[Band], out:
     return df.withColumn(out, band_of(F.col(col), _bands(bands)))
 
 
+def band_in_force(df: DataFrame, col: str, site: str, ts: str, history: DataFrame, out: str = "band") -> DataFrame:
+    """Add ``out``: the band that held ``col`` on the row's site at the row's time.
+
+    ``history(site, valid_from, band, lo, hi)`` holds every version of every
+    site's bands; a version replaces the one before it as a whole.  ``lo`` and
+    ``hi`` are inclusive and null where unbounded; where bands of a version
+    overlap, the one that starts lowest counts.  Rows without a site, a time, a
+    width, or a version in force keep a null band.
+
+    The version is found by an as-of join that deals a site's rows into slices
+    of time, so a site with most of all rows is spread over many tasks.
+    """
+    bands = F.sort_array(F.collect_list(F.struct("lo", "hi", "band"))).alias("_bands")
+    versions = history.groupBy(F.col("site").alias(site), F.col("valid_from").alias("_valid_from")).agg(bands)
+    value = F.col(col)
+
+    def holds(band: Column) -> Column:
+        return (band["lo"].isNull() | (value >= band["lo"])) & (band["hi"].isNull() | (value <= band["hi"])) & value.isNotNull()
+
+    found = latest_before(df, versions, site, ts, "_valid_from", "_valid_from", ["_bands"])
+    return found.withColumn(out, F.get(F.filter("_bands", holds), F.lit(0))["band"]).drop("_bands")
+
+
 def band_filter(df: DataFrame, col: str, bands: DataFrame | Sequence[Band], op: str, band: str) -> DataFrame:
     """Rows whose ``col`` satisfies ``op`` against the named band."""
     b = find_band(_bands(bands), band)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from heapq import heappop, heappush
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.functions.text import count_literal, replace_literal
+from sitelens.workers import ship_package
 
 
 def load_rules(rules: DataFrame, rule_set: str) -> list[tuple[int, int, str, str | None]]:
@@ -49,6 +54,62 @@ def text_rewrite(df: DataFrame, col: str, rules: Sequence[tuple[str, str | None]
     return res.withColumn(col, F.col("_rewritten")).drop("_rewritten")
 
 
+def _rewriter(rules: Sequence[tuple[str, str | None]]) -> Callable[[str], str]:
+    """Function that applies the rules in order, but tries only those whose search string the text holds."""
+    numbers = defaultdict(list)
+    for number, (search, _) in enumerate(rules):
+        numbers[search].append(number)
+    searches = ahocorasick.Automaton()
+    for search, same in numbers.items():
+        searches.add_word(search, same)
+    searches.make_automaton()
+    around = max(map(len, numbers)) - 1
+
+    def rewrite(text: str) -> str:
+        known = {number for _, same in searches.iter(text) for number in same}
+        waiting = sorted(known)
+        while waiting:
+            number = heappop(waiting)
+            search, replacement = rules[number][0], rules[number][1] or ""
+            pieces = text.split(search)
+            text = replacement.join(pieces)
+            # Only text that touches a replacement can hold a search string that was not there before.
+            reach, at, spots = len(replacement) + around, 0, []
+            for piece in pieces[:-1]:
+                at += len(piece)
+                spots.append(text[max(0, at - around) : at + reach])
+                at += len(replacement)
+            for spot in spots:
+                for later in {n for _, same in searches.iter(spot) for n in same if n > number} - known:
+                    known.add(later)
+                    heappush(waiting, later)
+        return text
+
+    return rewrite
+
+
+def text_rewrite_many(df: DataFrame, col: str, rules: Sequence[tuple[str, str | None]], changed: str = "changed") -> DataFrame:
+    """``text_rewrite`` of a text column for thousands of rules, with the same result.
+
+    One pass over a text finds the rules that can apply to it, so the cost
+    grows with the text and its replacements rather than with the rules.  The
+    rules, which people write, are sent to every task.
+    """
+    if not all(search for search, _ in rules):
+        raise ValueError("a rule has an empty search string")
+    ship_package()
+    rules = list(rules)
+
+    @F.pandas_udf("string")
+    def rewritten(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        rewrite = _rewriter(rules)
+        for texts in batches:
+            yield texts.map(rewrite, na_action="ignore")
+
+    out = df.withColumn("_rewritten", rewritten(F.col(col)) if rules else F.col(col))
+    return out.withColumn(changed, F.coalesce(F.col("_rewritten") != F.col(col), F.lit(False))).withColumn(col, F.col("_rewritten")).drop("_rewritten")
+
+
 def rule_hits(df: DataFrame, col: str, rules: Sequence[tuple[int, int, str, str | None]]) -> DataFrame:
     """Replacements made by each rule when the rules run in order.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.operators.rewrite import load_rules, rule_hits, text_rewrite
+from sitelens.operators.rewrite import load_rules, rule_hits, text_rewrite, text_rewrite_many
 from sitelens.sources import read_table
 from sitelens.storage import job_dir, write_snapshot
 
@@ -29,6 +29,11 @@ def text_rewrite_assets(spark: SparkSession, source_dir: str, rule_set: str = "a
     return out.select("asset_id", "body", "changed")
 
 
+def rewritten_assets(spark: SparkSession, source_dir: str, rules: list[tuple[str, str | None]]) -> DataFrame:
+    """Every asset body rewritten with a long list of ordered rules, such as moved paths or colours."""
+    return text_rewrite_many(_assets(spark, source_dir).select("asset_id", "body"), "body", rules).select("asset_id", "body", "changed")
+
+
 def text_rewrite_rule_hits(spark: SparkSession, source_dir: str, rule_set: str = "svg_url") -> DataFrame:
     """Replacements each rule of the SVG preset makes across all SVG assets."""
     rules = _rules(spark, source_dir, rule_set)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.bands import OPS, band_of, band_rank_expr, condition, load_bands, media_query, written_condition
 from sitelens.functions.time import seconds_between, time_split, utc_date
-from sitelens.operators.bands import band_filter, band_transitions
+from sitelens.functions.urls import host_of_url
+from sitelens.operators.asof import latest_before
+from sitelens.operators.bands import band_filter, band_in_force, band_transitions
 from sitelens.operators.common import distinct_events
 from sitelens.operators.sequence import prepare_events, sequence_scan
 from sitelens.sources import read_table
@@ -153,6 +155,20 @@ def viewport_width_quantiles(spark: SparkSession, source_dir: str, accuracy: int
     )
 
 
+def site_band_events(spark: SparkSession, source_dir: str, history: DataFrame) -> DataFrame:
+    """Viewport events with their site and the band that it used at that time.
+
+    The site is that of the page the visitor last clicked on; it is null, like
+    the band, for anonymous visitors and those who had not clicked before.
+    ``history`` holds the versions of every site's bands, see ``band_in_force``.
+    """
+    clicks = distinct_events(read_table(spark, source_dir, "click_log").select("event_id", "user_id", "ts", "page_url"))
+    clicks = clicks.select("user_id", F.col("event_id").alias("click_id"), F.col("ts").alias("clicked_at"), host_of_url(F.col("page_url")).alias("site"))
+    events = distinct_events(read_table(spark, source_dir, "viewport_log").select("event_id", "user_id", "ts", "width"))
+    placed = latest_before(events, clicks, "user_id", "ts", "clicked_at", "click_id", ["site"])
+    return band_in_force(placed, "width", "site", "ts", history).select("event_id", "user_id", "site", "ts", "width", "band")
+
+
 # Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
 
 _BAND_JOIN = (

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.bands import Band, condition, default_bands
 from sitelens.functions.text import SVG_URL_RULES, rewrite
-from sitelens.operators.bands import band_assign, band_filter, band_transitions
+from sitelens.operators.bands import band_assign, band_filter, band_in_force, band_transitions
 from sitelens.operators.clicks import link_actions
 from sitelens.operators.forms import defaults_reset, placeholder_fill, placeholder_strip
 from sitelens.operators.links import nav_menu
 from sitelens.operators.panel import open_episodes, toggle_state
 from sitelens.operators.ranking import prioritize
-from sitelens.operators.rewrite import rule_hits, text_rewrite
+from sitelens.operators.rewrite import rule_hits, text_rewrite, text_rewrite_many
 from sitelens.operators.sequence import sequence_scan
 from sitelens.operators.stats import exact_median
 from sitelens.operators.touch import gesture_summary, swipe_detect
@@ -258,6 +258,51 @@ def test_text_rewrite_and_hits(spark):
     assert hits == {1: (3, 2), 2: (2, 2)}
 
 
+def test_many_rules_equal_every_rule_in_order(spark):
+    """Short made-up rules over two letters, so that replacements keep making room for later rules."""
+    rnd = random.Random(4)
+
+    def word(least, most):
+        return "".join(rnd.choices("ab", k=rnd.randint(least, most)))
+
+    texts = [(i, None if i == 7 else word(0, 60)) for i in range(300)]
+    df = spark.createDataFrame(texts, "i int, t string")
+    for _ in range(4):
+        rules = [(word(2, 6), rnd.choice([None, word(0, 4)])) for _ in range(60)]
+        want = {}
+        for i, text in texts:
+            new = text
+            for search, replacement in rules:
+                new = new if new is None else new.replace(search, replacement or "")
+            want[i] = (new, new != text)
+        assert {r["i"]: (r["t"], r["changed"]) for r in text_rewrite_many(df, "t", rules).collect()} == want
+    assert text_rewrite_many(df, "t", []).where("changed").isEmpty()
+    with pytest.raises(ValueError, match="empty"):
+        text_rewrite_many(df, "t", [("", "a")])
+
+
+def test_band_in_force_matches_trying_every_band(spark):
+    rnd = random.Random(6)
+    history = []
+    for site in ("a", "b"):
+        for since in (0, 500, 7000):
+            cuts = sorted(rnd.sample(range(1, 90), 3))
+            ends = zip([None, *[c + 1 for c in cuts]], [*cuts, None if since else 95], strict=True)
+            history += [(site, ts(since), f"{site}{since}-{n}", lo, hi) for n, (lo, hi) in enumerate(ends)]
+    rows = [(i, rnd.choice(["a", "a", "b", "c", None]), ts(rnd.choice([-5, 0, 499, 500, 501, 6999, 7000, 90_000])), rnd.choice([None, *range(100)])) for i in range(400)]
+    rows += [(1000, "a", None, 5), *rows[:3]]
+
+    def plain(site, at, width):
+        starts = [since for s, since, *_ in history if s == site and at is not None and since <= at]
+        return next((band for s, since, band, lo, hi in history if starts and width is not None and (s, since) == (site, max(starts))
+                     and (lo is None or lo <= width) and (hi is None or width <= hi)), None)
+
+    df = spark.createDataFrame(rows, "i int, site string, at timestamp, width int")
+    found = band_in_force(df, "width", "site", "at", spark.createDataFrame(history, "site string, valid_from timestamp, band string, lo int, hi int"))
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["i"], r["band"] or "") for r in found.collect()) == sorted((i, plain(site, at, width) or "") for i, site, at, width in rows)
+
+
 def test_nav_menu_markup_and_escaping(spark):
     links = spark.createDataFrame(
         [(1, 1, 1, "", "_blank", "C"), (1, 0, 0, '/a?x=1&y="2"', None, "A & <B>")],
