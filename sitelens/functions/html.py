@@ -63,6 +63,7 @@ DOCUMENT = frozenset("body head html".split())
 ATTRIBUTE = re.compile(
     r"""[\s/]*([^\s/>][^\s/>=]*)(?:\s*(=)\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII
 )
+TAG_NAME = re.compile(r"[^\t\n\r\f />]*")
 ENTITY = re.compile(r"&(?:#(?:[0-9]+|[xX][0-9a-fA-F]+);?|([a-zA-Z0-9]+(?:;|(?![=a-zA-Z0-9]))))")
 
 
@@ -89,8 +90,28 @@ class _LinkParser(HTMLParser):
         self.starts: list[int] = []  # text parts of the current link when each element opened
         self.links: list[tuple] = []  # (inside the container, depth, href, target, text parts)
         self.link: tuple | None = None  # the link that text belongs to
+        self.tag_text = ""
         self.link_open = False  # False: its parent ended first, so it opens again with the next text
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # line numbers are not used
+
+    def parse_starttag(self, i: int) -> int:
+        """Read a start tag without its attributes, which only links need."""
+        end = self.check_for_whole_start_tag(i)
+        if end < 0 or self.rawdata.startswith("/>", end - 2):
+            self.tag_text = ""
+            return super().parse_starttag(i)
+        self.tag_text = self.rawdata[i:end]
+        tag = TAG_NAME.match(self.tag_text, 1)[0].lower()
+        self.handle_starttag(tag, ())
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+        return end
+
+    def get_starttag_text(self) -> str:
+        return self.tag_text or super().get_starttag_text()
+
     def _find(self, tags, stop) -> int:
         """Index of the innermost open element among ``tags``, or -1 if one of ``stop`` comes first."""
         for i in range(len(self.stack) - 1, -1, -1):
