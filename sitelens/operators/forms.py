@@ -104,16 +104,22 @@ def normalise_email(value: Column) -> Column:
 
 
 def clean_submissions(values: DataFrame, submissions: DataFrame, specs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate and clean submitted values.
-
-    Returns ``(clean, quarantine)``.  Exact copies count once.  Quarantined,
-    with ``reason``: rows whose field has no spec (``unknown_field``), whose
-    submission is unknown (``unknown_submission``) or belongs to another form
-    (``form_mismatch``), and every row of a (submission_id, field_id) pair that
-    holds more than one distinct value (``conflicting_values``; null counts as
-    a value).  The rest get ``placeholder_strip``'s rules and come out as one
-    row per (submission_id, field_id): submission_id, form_id, field_id, name,
-    value.
+    """``(clean, quarantine)``: the accepted and the rejected rows of ``checked_submissions``."""
+    checked = checked_submissions(values, submissions, specs)
+    clean = checked.where("reason IS NULL").drop("reason")
+    return clean, checked.where("reason IS NOT NULL").select("submission_id", "field_id", "value", "reason")
+
+
+def checked_submissions(values: DataFrame, submissions: DataFrame, specs: DataFrame) -> DataFrame:
+    """Validate and clean submitted values: submission_id, form_id, field_id, name, value, reason.
+
+    Exact copies count once.  Rejected, with ``reason``: rows whose field has no
+    spec (``unknown_field``), whose submission is unknown
+    (``unknown_submission``) or belongs to another form (``form_mismatch``), and
+    every row of a (submission_id, field_id) pair that holds more than one
+    distinct value (``conflicting_values``; null counts as a value).  They keep
+    their value.  The rest have no reason, get ``placeholder_strip``'s rules and
+    come out as one row per (submission_id, field_id).
     """
     # Copies are removed before anything is shuffled by submission (the
     # aggregation keeps one row per copy group in every map task), so a row
@@ -141,17 +147,15 @@ def clean_submissions(values: DataFrame, submissions: DataFrame, specs: DataFram
         .when(F.col("_spec_form_id") != F.col("_sub_form_id"), F.lit("form_mismatch"))
         .when(F.col("_pair_rows") > 1, F.lit("conflicting_values"))
     )
-    df = df.withColumn("reason", reason)
-    quarantine = df.filter(F.col("reason").isNotNull()).select("submission_id", "field_id", "value", "reason")
-    ok = df.filter(F.col("reason").isNull())
+    accepted = F.col("reason").isNull()
     applies = F.col("_spec_type").isin(*STRIP_TYPES)
-    polyfill = applies & F.col("_spec_name").endswith(POLYFILL_SUFFIX)
+    polyfill = F.coalesce(applies & F.col("_spec_name").endswith(POLYFILL_SUFFIX), F.lit(False))
     echo = applies & F.coalesce(F.col("value") == F.col("_spec_placeholder"), F.lit(False))
-    clean = ok.filter(~polyfill).select(
+    return df.withColumn("reason", reason).filter(~(accepted & polyfill)).select(
         "submission_id",
         F.col("_sub_form_id").alias("form_id"),
         "field_id",
         F.col("_spec_name").alias("name"),
-        F.when(echo, F.lit("")).otherwise(F.col("value")).alias("value"),
+        F.when(accepted & echo, F.lit("")).otherwise(F.col("value")).alias("value"),
+        "reason",
     )
-    return clean, quarantine

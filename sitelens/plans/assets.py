@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitelens.operators.rewrite import load_rules, rule_hits, text_rewrite, text_rewrite_many
 from sitelens.sources import read_table
-from sitelens.storage import job_dir, write_snapshot
+from sitelens.storage import job_dir, write_checked
 
 SVG = "image/svg+xml"
 DATA_URL_PREFIX = 'url("data:image/svg+xml;charset=utf8,'
@@ -42,23 +42,19 @@ def text_rewrite_rule_hits(spark: SparkSession, source_dir: str, rule_set: str =
     return hits.select("rule_id", "seq", "search", "hits", F.col("rows").alias("assets"))
 
 
-def encoded_svg_assets(spark: SparkSession, source_dir: str, rule_set: str = "svg_url") -> tuple[DataFrame, DataFrame]:
+def encoded_svg_assets(spark: SparkSession, source_dir: str, rule_set: str = "svg_url") -> DataFrame:
+    """SVG assets as CSS data-URL values; without a body the value is null and ``reason`` is set."""
     rules = [(s, r) for _id, _seq, s, r in _rules(spark, source_dir, rule_set)]
-    svg = _assets(spark, source_dir).filter(F.col("media_type") == SVG)
-    quarantine = svg.filter(F.col("body").isNull()).select("asset_id", "path", F.lit("null_body").alias("reason"))
-    encoded = text_rewrite(svg.filter(F.col("body").isNotNull()).select("asset_id", "path", "body"), "body", rules, changed=None)
-    out = encoded.select(
-        "asset_id", "path", F.concat(F.lit(DATA_URL_PREFIX), F.col("body"), F.lit(DATA_URL_SUFFIX)).alias("css_value")
-    )
-    return out, quarantine
+    svg = _assets(spark, source_dir).filter(F.col("media_type") == SVG).select("asset_id", "path", "body")
+    value = F.concat(F.lit(DATA_URL_PREFIX), F.col("body"), F.lit(DATA_URL_SUFFIX)).alias("css_value")
+    reason = F.when(F.col("body").isNull(), F.lit("null_body")).alias("reason")
+    return text_rewrite(svg, "body", rules, changed=None).select("asset_id", "path", value, reason)
 
 
 def style_asset_encode_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every SVG asset as a CSS data-URL value; null bodies to quarantine."""
     out = out_dir or job_dir(spark, "svg_data_urls", source_dir)
-    encoded, quarantine = encoded_svg_assets(spark, source_dir)
-    write_snapshot(quarantine, f"{out}/quarantine")
-    path = write_snapshot(encoded, f"{out}/encoded")
+    path = write_checked(encoded_svg_assets(spark, source_dir), out, "encoded", [])
     return spark.read.parquet(path).select("asset_id", "path", "css_value")
 
 

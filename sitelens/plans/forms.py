@@ -11,6 +11,7 @@ from sitelens.operators.asof import latest_before
 from sitelens.operators.common import distinct_events
 from sitelens.operators.forms import (
     blank_value,
+    checked_submissions,
     clean_submissions,
     default_value_for,
     defaults_reset,
@@ -20,7 +21,7 @@ from sitelens.operators.forms import (
 )
 from sitelens.operators.stats import frequent_values
 from sitelens.sources import read_table
-from sitelens.storage import job_dir, read_snapshot, write_snapshot
+from sitelens.storage import job_dir, read_snapshot, write_checked, write_snapshot
 
 
 def _values(spark, source_dir):
@@ -124,14 +125,13 @@ def clean_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataF
 
 
 def form_submission_clean_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned values (partitioned by form_id) and the quarantine.
+    """Write the cleaned values and the quarantine, both partitioned by form_id, in one pass.
 
     Returns the cleaned table as written.
     """
     out = out_dir or job_dir(spark, "form_values_clean", source_dir)
-    clean, quarantine = clean_tables(spark, source_dir)
-    write_snapshot(quarantine, f"{out}/quarantine")
-    path = write_snapshot(clean, f"{out}/clean", partition_by=["form_id"])
+    checked = checked_submissions(_values(spark, source_dir), _subs(spark, source_dir), _specs(spark, source_dir))
+    path = write_checked(checked, out, "clean", ["form_id"])
     return spark.read.parquet(path).select("submission_id", "form_id", "field_id", "name", "value")
 
 

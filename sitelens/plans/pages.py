@@ -27,7 +27,7 @@ from sitelens.operators.links import (
 from sitelens.operators.menu_changes import menu_difference
 from sitelens.operators.sequence import sequence_scan
 from sitelens.sources import read_table
-from sitelens.storage import ensure_checkpoint_dir, job_dir, read_snapshot, write_snapshot
+from sitelens.storage import ensure_checkpoint_dir, job_dir, read_snapshot, write_checked, write_snapshot
 
 UPSERT_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 PANEL_ID = "navPanel"
@@ -71,11 +71,10 @@ def validate_fetches(pages: DataFrame) -> DataFrame:
 
 
 def page_fetch_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write valid fetches partitioned by fetch_date, invalid ones to quarantine."""
+    """Write valid fetches and, to quarantine, invalid ones, both partitioned by fetch_date, in one pass."""
     out = out_dir or job_dir(spark, "page_fetches", source_dir)
     checked = validate_fetches(_pages(spark, source_dir))
-    write_snapshot(checked.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
-    path = write_snapshot(checked.filter(F.col("reason").isNull()).drop("reason"), f"{out}/fetches", ["fetch_date"])
+    path = write_checked(checked, out, "fetches", ["fetch_date"])
     return spark.read.parquet(path).select(
         "page_id", "url", "host", "fetched_at", "http_status", "html", "fetch_date", F.col("html_chars").cast("int")
     )

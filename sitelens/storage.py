@@ -62,19 +62,35 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None
     ``read_snapshot`` reads the newest committed version, so a failed or
     running write is never read and replacing the table is atomic for readers.
     """
-    root = table_dir.rstrip("/")
     version = new_version()
-    path = f"{root}/data/{version}"
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark = df.sparkSession
-    record = spark.createDataFrame([(version, path)], "version string, path string")
-    record.coalesce(1).write.mode("append").json(f"{root}/commits")
+    path = f"{table_dir.rstrip('/')}/data/{version}"
+    df.write.mode("error").partitionBy(*partition_by or ()).parquet(path)
+    _publish(df.sparkSession, table_dir, version, path)
     return path
 
 
+def _publish(spark: SparkSession, table_dir: str, version: str, path: str) -> None:
+    record = spark.createDataFrame([(version, path)], "version string, path string")
+    record.coalesce(1).write.mode("append").json(f"{table_dir.rstrip('/')}/commits")
+
+
+def write_checked(checked: DataFrame, out_dir: str, table: str, partition_by: list[str]) -> str:
+    """Write rows without a ``reason`` as ``table`` and the others as ``quarantine``, computing them once.
+
+    Returns the folder of the accepted rows, which have a null ``reason``.  Both
+    tables are published like those of ``write_snapshot`` and are partitioned alike.
+    """
+    spark, version = checked.sparkSession, new_version()
+    path = f"{out_dir.rstrip('/')}/data/{version}"
+    checked.withColumn("accepted", F.col("reason").isNull()).write.mode("error").partitionBy("accepted", *partition_by).parquet(path)
+    nothing = spark.createDataFrame([], checked.schema)
+    for name, accepted in (("quarantine", "false"), (table, "true")):
+        # A file without rows gives a table its columns where no row went to it.
+        nothing.write.mode("append").parquet(f"{path}/accepted={accepted}")
+        _publish(spark, f"{out_dir.rstrip('/')}/{name}", version, f"{path}/accepted={accepted}")
+    return f"{path}/accepted=true"
+
+
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest committed version of a table, or None."""
     try:
