@@ -1,7 +1,9 @@
 import collections
+import hashlib
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 
 from sitelens.llm import embeddings, sharding, token_files, url_rules
@@ -18,6 +20,26 @@ def test_shards_share_slots_evenly_and_move_little():
     assert moved < 0.15 * 1009
 
 
+def signed_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest(text, 42), "big", signed=True)
+
+
+def test_placement_matches_whole_preference_lists(spark):
+    """Every shard lists all slots in its order of preference, and strikes off what others took."""
+    names, size = ["a", "b", "c", "d"], 31
+    lists = []
+    for name in names:
+        digest = hashlib.blake2b(name.encode(), digest_size=16).digest()
+        first, step = (int.from_bytes(half, "little") for half in (digest[:8], digest[8:]))
+        lists.append([(first + k * (step % (size - 1) + 1)) % size for k in range(size)])
+    owner = {}
+    for turn in range(size):
+        wanted = lists[turn % len(names)]
+        owner[next(slot for slot in wanted if slot not in owner)] = names[turn % len(names)]
+    placed = sharding.assign_shards(spark.range(-50, 200).toDF("doc_id"), names, "doc_id", size=size).collect()
+    assert {r.doc_id: r.shard for r in placed} == {k: owner[signed_hash(str(k)) % size] for k in range(-50, 200)}
+
+
 def test_every_row_gets_a_shard(docs, no_docs):
     placed = sharding.assign_shards(docs.withColumn("shard", F.lit("old")), ["a", "b", "c"], "doc_id", fallback="text", size=101).collect()
     assert len(placed) == docs.count() and {r.shard for r in placed} <= {"a", "b", "c"}
