@@ -61,6 +61,25 @@ def test_links_after_an_inner_close_of_an_unclosed_outer_nav_are_kept():
     assert [h for _d, h, _t, _x in nav_links_of(html, "nav")] == ["/a", "/b"]
 
 
+def test_a_batch_of_pages_takes_little_memory():
+    """The objects made for 4,000 made-up pages of 100 links stay below what one dict per link would need."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from sitelens.operators.links import links_of_pages
+
+    page = "<nav>" + "".join(f'<a href="/page/{k}">Page {k}</a>' for k in range(100)) + "</nav>"
+    pages = pa.array([page, None, "<p>no menu</p>", *[page] * 4000])
+    tracemalloc.start()
+    links = links_of_pages(pages, "nav")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 << 20
+    assert links[0].as_py()[99] == {"link_pos": 99, "depth": 0, "href": "/page/99", "target": None, "text": "Page 99"}
+    assert links[1].as_py() == links[2].as_py() == [] and links[0] == links[4002]
+
+
 def test_nav_links_reads_whole_pages(spark):
     from sitelens.operators.links import nav_links
 
