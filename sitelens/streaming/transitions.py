@@ -1,12 +1,12 @@
 """Continuous band transitions from the viewport stream.
 
-A visitor's events are dealt into slices of time, each a group of its own, so a
-busy visitor or a backlog is spread over several tasks.  A slice appends, once
-each, its first event and every event whose condition differs from the one
-before.  Whether a first event is a transition depends on the slice before it,
+A visitor's events are dealt into slices of time, so a busy visitor or a backlog
+is spread over several tasks.  The visitors of a slice share a few groups, since
+Spark calls Python once per group.  For each visitor a slice appends, once each,
+the first event and every event whose condition differs from the one before.  Whether a first event is a transition depends on the slice before it,
 which ``transition_table`` looks up when the table is read.
 
-Per slice, state holds the condition of its latest final event and the events
+Per visitor, state holds the condition of the latest final event and the events
 not yet final; an event is final once its time is before the watermark, i.e. once
 no earlier one can still arrive.  State is dropped when the slice is over.
 """
@@ -33,32 +33,37 @@ from sitelens.streaming.common import (
 from sitelens.workers import ship_package
 
 SLICE_SECONDS = 3600
+#: Groups that the visitors of a slice are dealt into.
+GROUPS = 16
 OUTPUT_SCHEMA = "user_id long, slice long, event_id long, ts_us long, width int, inside boolean"
-STATE_SCHEMA = "inside boolean, buffer string"
+STATE_SCHEMA = "visitors string"
 
 
 def _changes(slice_us: int):
     def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        inside, waiting = state.get if state.exists else (None, "")
-        buf = loads(waiting)
+        number, visitors = int(key[0]), {user: (inside, buf) for user, inside, buf in loads(state.get[0] if state.exists else None)}
         for pdf in pdfs:
-            buf.extend([int(t), int(e), int(w), bool(c)] for t, e, w, c in zip(pdf["ts_us"], pdf["event_id"], pdf["width"], pdf["inside"]))
-        buf.sort(key=lambda r: (r[0], r[1]))
-        watermark_us, end_us = state.getCurrentWatermarkMs() * 1000, (int(key[1]) + 1) * slice_us
-        out, done = [], 0
-        for ts, event_id, width, now_inside in buf:
-            if ts >= watermark_us:
-                break
-            if now_inside != inside:
-                out.append((*key, event_id, ts, width, now_inside))
-                inside = now_inside
-            done += 1
-        buf = buf[done:]
+            for u, t, e, w, c in zip(pdf["user_id"], pdf["ts_us"], pdf["event_id"], pdf["width"], pdf["inside"]):
+                visitors.setdefault(int(u), (None, []))[1].append([int(t), int(e), int(w), bool(c)])
+        watermark_us, end_us = state.getCurrentWatermarkMs() * 1000, (number + 1) * slice_us
+        out, kept, latest = [], [], None
+        for user, (inside, buf) in visitors.items():
+            buf.sort(key=lambda r: (r[0], r[1]))
+            done = 0
+            for ts, event_id, width, now_inside in buf:
+                if ts >= watermark_us:
+                    latest = max(latest or 0, buf[-1][0])
+                    break
+                if now_inside != inside:
+                    out.append((user, number, event_id, ts, width, now_inside))
+                    inside = now_inside
+                done += 1
+            kept.append([user, inside, buf[done:]])
         if end_us <= watermark_us:
             state.remove()
         else:
-            state.update((inside, dumps(buf)))
-            state.setTimeoutTimestamp((buf[-1][0] if buf else end_us) // 1000 + 1)
+            state.update((dumps(kept),))
+            state.setTimeoutTimestamp((latest or end_us) // 1000 + 1)
         if out:
             yield pd.DataFrame(out, columns=["user_id", "slice", "event_id", "ts_us", "width", "inside"])
 
@@ -74,7 +79,8 @@ def band_change_stream(viewports: DataFrame, band: Band, op: str = ">", slice_se
         "user_id", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "width",
         condition(F.col("width"), band, op).alias("inside"),
     ).withColumn("slice", F.floor(F.col("ts_us") / slice_us))
-    out = rows.groupBy("user_id", "slice").applyInPandasWithState(
+    grouped = rows.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(GROUPS)))
+    out = grouped.groupBy("slice", "group").applyInPandasWithState(
         _changes(slice_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return out.withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us")

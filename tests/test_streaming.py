@@ -178,6 +178,18 @@ def test_band_transition_stream_equals_batch(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_visitors_of_a_slice_share_groups(spark, tmp_path):
+    """State of 300 made-up visitors within one hour is held in few groups."""
+    rows = [[i, i, T0 + pd.Timedelta(seconds=i), T0 + pd.Timedelta(seconds=i + 1), 1300, 600, 1.0, "load"] for i in range(300)]
+    _write(spark, rows, "viewport_log", f"{tmp_path}/in/p0")
+    stream = transitions.band_change_stream(read_stream(spark, f"{tmp_path}/in/*", "viewport_log"), default_bands()[3])
+    query = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{tmp_path}/ckpt")
+    query = query.trigger(availableNow=True).start(f"{tmp_path}/out")
+    run_until_caught_up(query)
+    held = [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "applyInPandasWithState"]
+    assert 0 < max(held) <= transitions.GROUPS
+
+
 def test_band_changes_of_short_slices_equal_batch(spark, tmp_path):
     rows = [[i, i % 2, T0 + pd.Timedelta(seconds=i * 37), T0 + pd.Timedelta(seconds=i * 37 + 1), width, 600, 1.0, "resize"]
             for i, width in enumerate(random.Random(9).choices([700, 1300], k=90))]
