@@ -1,17 +1,17 @@
 """Continuous panel state: a per-visitor state table kept current by upsert.
 
-A visitor's events are dealt into slices of time, each a group of its own, so a
-busy visitor or a backlog is spread over several tasks.  What a slice does to a
-panel does not depend on the state before it: either something in it hid the
+A visitor's events are dealt into slices of time, so a busy visitor or a backlog
+is spread over several tasks.  The visitors of a slice share a few groups, since
+Spark calls Python once per group.  What a slice does to a panel does not depend on the state before it: either something in it hid the
 panel, and the toggles after that decide, or its toggles flip the earlier state
 an odd or even number of times.  The current state of a panel is the effect of
 its slices in order.
 
-State per (user_id, panel, slice) is the effect of its final events (those
-before the watermark) plus the newer events still buffered; it is dropped when
-the slice is over.  Every call emits the effect of all known events in
-``(ts, event_id)`` order, so the table is exact after each micro-batch even when
-events arrive out of order.  Rows go to a change table; compaction merges the
+Per panel of a visitor, state holds the effect of the slice's final events (those
+before the watermark) and the newer events still waiting; it is dropped when the
+slice is over.  Every call emits, for the panels with new events, the effect of all
+known events in ``(ts, event_id)`` order, so the table is exact after each
+micro-batch even when events arrive out of order.  Rows go to a change table; compaction merges the
 slices that are over into one row per panel.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sitelens.operators.panel import ALWAYS_HIDE, DEFAULT_HIDE_ON, OPTIONAL_HIDE
 from sitelens.streaming.common import (
+    GROUPS,
     append_changes,
     current_rows,
     dumps,
@@ -34,48 +35,59 @@ from sitelens.streaming.common import (
     read_stream,
     run_until_caught_up,
     stream_checkpoint,
+    visitor_group,
 )
 from sitelens.workers import ship_package
 
 SLICE_SECONDS = 3600
 OUTPUT_SCHEMA = "user_id long, panel string, slice long, hidden boolean, odd boolean, last_event_id long, last_ts_us long, events long, over boolean"
-STATE_SCHEMA = "hidden boolean, odd boolean, events long, last_event_id long, last_ts long, buffer string"
+STATE_SCHEMA = "panels string"
 KEYS, ORDER = ["user_id", "panel", "slice"], ["over", "last_ts", "last_event_id", "events"]
+#: What an event does to its panel.
+NOTHING, TOGGLE, HIDE = range(3)
 
 
-def _effect(hidden: bool, odd: bool, kinds: Iterable[str | None], hide: frozenset) -> tuple[bool, bool]:
+def _effect(hidden: bool, odd: bool, actions: Iterable[int]) -> tuple[bool, bool]:
     """Whether anything hid the panel, and whether an odd number of toggles came after that."""
-    for kind in kinds:
-        if kind == "toggle":
+    for action in actions:
+        if action == TOGGLE:
             odd = not odd
-        elif kind in hide:
+        elif action == HIDE:
             hidden, odd = True, False
     return hidden, odd
 
 
-def _track(hide: frozenset, slice_us: int):
+def _track(slice_us: int):
     def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        hidden, odd, events, last_id, last_ts, waiting = state.get if state.exists else (False, False, 0, None, None, "")
-        buf = loads(waiting)
+        number, changed = int(key[0]), set()
+        panels = {(user, panel): known for user, panel, *known in loads(state.get[0] if state.exists else None)}
         for pdf in pdfs:
-            buf.extend([int(t), int(e), k if isinstance(k, str) else None] for t, e, k in zip(pdf["ts_us"], pdf["event_id"], pdf["kind"]))
-        buf.sort(key=lambda r: (r[0], r[1]))
-        watermark_us, end_us = state.getCurrentWatermarkMs() * 1000, (int(key[2]) + 1) * slice_us
-        done = [row for row in buf if row[0] < watermark_us]
-        buf = buf[len(done) :]
-        hidden, odd = _effect(hidden, odd, (kind for _, _, kind in done), hide)
-        if done:
-            events, last_ts, last_id = events + len(done), *done[-1][:2]
+            for user, panel, *event in zip(*(pdf[c].tolist() for c in ("user_id", "panel", "ts_us", "event_id", "action"))):
+                panels.setdefault((user, panel), [False, False, 0, None, None, []])[-1].append(event)
+                changed.add((user, panel))
+        watermark_us, end_us = state.getCurrentWatermarkMs() * 1000, (number + 1) * slice_us
         over = end_us <= watermark_us
+        out, kept = [], []
+        for which, (hidden, odd, events, last_ts, last_id, waiting) in panels.items():
+            waiting.sort()
+            done = [event for event in waiting if event[0] < watermark_us]
+            waiting = waiting[len(done) :]
+            if done:
+                hidden, odd = _effect(hidden, odd, (action for _, _, action in done))
+                events, last_ts, last_id = events + len(done), *done[-1][:2]
+            kept.append([*which, hidden, odd, events, last_ts, last_id, waiting])
+            if over or which in changed:
+                if waiting:
+                    hidden, odd = _effect(hidden, odd, (action for _, _, action in waiting))
+                    last_ts, last_id = waiting[-1][:2]
+                out.append((*which, number, hidden, odd, last_id, last_ts, events + len(waiting), over))
         if over:
             state.remove()
         else:
-            state.update((hidden, odd, events, last_id, last_ts, dumps(buf)))
+            state.update((dumps(kept),))
             state.setTimeoutTimestamp(end_us // 1000 + 1)
-        hidden, odd = _effect(hidden, odd, (kind for _, _, kind in buf), hide)
-        if buf:
-            last_ts, last_id = buf[-1][:2]
-        yield pd.DataFrame([(*key, hidden, odd, last_id, last_ts, events + len(buf), over)], columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
+        if out:
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
 
     return run
 
@@ -83,12 +95,14 @@ def _track(hide: frozenset, slice_us: int):
 def panel_state_stream(events: DataFrame, hide_on: Iterable[str] = DEFAULT_HIDE_ON, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Streaming effects of slices (one row per slice changed in a micro-batch)."""
     ship_package()
-    hide = frozenset(list(ALWAYS_HIDE) + [k for k in OPTIONAL_HIDE if k in set(hide_on)])
+    hide = [*ALWAYS_HIDE, *(k for k in OPTIONAL_HIDE if k in set(hide_on))]
     kept = on_time_events(events).filter(F.col("user_id").isNotNull())
-    rows = kept.select("user_id", "panel", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "kind")
+    action = F.when(F.col("kind") == "toggle", TOGGLE).when(F.col("kind").isin(*hide), HIDE).otherwise(NOTHING)
+    rows = kept.select("user_id", "panel", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), action.alias("action"))
     slice_us = slice_seconds * 1_000_000
-    effects = rows.withColumn("slice", F.floor(F.col("ts_us") / slice_us)).groupBy(*KEYS).applyInPandasWithState(
-        _track(hide, slice_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    sliced = rows.withColumn("slice", F.floor(F.col("ts_us") / slice_us)).withColumn("group", visitor_group(F.col("user_id"), GROUPS))
+    effects = sliced.groupBy("slice", "group").applyInPandasWithState(
+        _track(slice_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
     return effects.withColumn("last_ts", F.timestamp_micros("last_ts_us")).drop("last_ts_us")
 

@@ -23,18 +23,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sitelens.functions.bands import Band, condition, find_band
 from sitelens.operators.bands import crossings
 from sitelens.streaming.common import (
+    GROUPS,
     dumps,
     loads,
     on_time_events,
     read_stream,
     run_until_caught_up,
     stream_checkpoint,
+    visitor_group,
 )
 from sitelens.workers import ship_package
 
 SLICE_SECONDS = 3600
-#: Groups that the visitors of a slice are dealt into.
-GROUPS = 16
 OUTPUT_SCHEMA = "user_id long, slice long, event_id long, ts_us long, width int, inside boolean"
 STATE_SCHEMA = "visitors string"
 
@@ -79,7 +79,7 @@ def band_change_stream(viewports: DataFrame, band: Band, op: str = ">", slice_se
         "user_id", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "width",
         condition(F.col("width"), band, op).alias("inside"),
     ).withColumn("slice", F.floor(F.col("ts_us") / slice_us))
-    grouped = rows.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(GROUPS)))
+    grouped = rows.withColumn("group", visitor_group(F.col("user_id"), GROUPS))
     out = grouped.groupBy("slice", "group").applyInPandasWithState(
         _changes(slice_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -190,6 +190,21 @@ def test_visitors_of_a_slice_share_groups(spark, tmp_path):
     assert 0 < max(held) <= transitions.GROUPS
 
 
+def _groups_held(stream, folder, mode):
+    """The most groups that the state of a stream held at once."""
+    query = stream.writeStream.format("noop").outputMode(mode).option("checkpointLocation", f"{folder}/ckpt").trigger(availableNow=True).start()
+    run_until_caught_up(query)
+    return max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "applyInPandasWithState")
+
+
+def test_panels_of_a_slice_share_groups(spark, tmp_path):
+    """State of 300 made-up visitors within one hour is held in few groups."""
+    rows = [[i, i, T0 + pd.Timedelta(seconds=i), T0 + pd.Timedelta(seconds=i + 1), "toggle", "navPanel"] for i in range(300)]
+    _write(spark, rows, "panel_log", f"{tmp_path}/in/p0")
+    held = _groups_held(panel.panel_state_stream(read_stream(spark, f"{tmp_path}/in/*", "panel_log")), tmp_path, "update")
+    assert 0 < held <= panel.GROUPS
+
+
 def test_band_changes_of_short_slices_equal_batch(spark, tmp_path):
     rows = [[i, i % 2, T0 + pd.Timedelta(seconds=i * 37), T0 + pd.Timedelta(seconds=i * 37 + 1), width, 600, 1.0, "resize"]
             for i, width in enumerate(random.Random(9).choices([700, 1300], k=90))]
