@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from sitelens.functions.html import nav_links_of
+from sitelens.operators.links import good_pages
 from sitelens.plans import activity, clicks, forms, pages, viewport
+from sitelens.sources import read_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -256,3 +258,9 @@ def test_menu_drift_is_found_in_every_template_of_a_site(spark, tmp_path):
     assert sorted((r.page_id, r.template_page_id, r.template_urls, r.similarity, r.links_added, r.links_missing) for r in found) == [
         (4, 0, 4, 0.9, 0, 1), (8, 5, 3, 0.9, 0, 1),
     ]
+
+
+def test_links_of_stored_fetches_are_not_broadcast(spark, sf001, tmp_path):
+    good_pages(read_table(spark, sf001, "site_pages")).write.parquet(f"{tmp_path}/links")
+    plan = pages.compared_menus(spark.read.parquet(f"{tmp_path}/links"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[page_id", plan) and not re.search(r"BroadcastHashJoin \[(prev_)?page_id", plan), plan
