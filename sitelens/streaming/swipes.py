@@ -1,22 +1,24 @@
 """Continuous swipe detection from the touch stream (append each swipe once).
 
-A device's events are dealt into slices of time, each a group of its own, so a
-busy device or a backlog is spread over several tasks.  A slice finds the swipes
-of the gestures that start in it; it also gets the events that follow, as far as
-an anchor lasts, which continue or replace its gestures.
-
-Per slice, state holds the current anchor (the latest start, with the sides
-it has already fired) and the events not yet final.  Each call merges new
-events into the buffer, walks the final ones (before the watermark) in
-``(ts, event_id)`` order, and emits every side's first qualifying move.  An
-anchor is not used by moves more than ``max_anchor_age_s`` after its start;
-state of an idle slice is dropped once its anchor has expired.
+A device's events are dealt into slices of time, so a busy device or a backlog is
+spread over several tasks.  The devices of a slice share a few groups, since Spark
+calls Python once per group.  A slice finds the swipes of the gestures that start
+in it; it also gets the events that follow, as far as an anchor lasts, which
+continue or replace its gestures.
+
+State holds the events not yet final and, per device, the current anchor (the
+latest start) with the swipes already found from it.  Each call puts them in
+``(ts, event_id)`` order with the new events, looks at the final ones (before the
+watermark), and emits every side's first qualifying move.  An anchor is not used
+by moves more than ``max_anchor_age_s`` after its start; state of an idle slice is
+dropped once its anchors have expired.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,77 +27,70 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sitelens.operators.touch import ACROSS, ALONG
 from sitelens.workers import ship_package
 from sitelens.streaming.common import (
-    dumps,
-    loads,
+    GROUPS,
     on_time_events,
     read_stream,
     run_until_caught_up,
     stream_checkpoint,
+    visitor_group,
 )
 
 MAX_ANCHOR_AGE_S = 1800
 SLICE_SECONDS = 3600
 OUTPUT_SCHEMA = "user_id long, gesture_id long, side string, event_id long, ts_us long"
-STATE_SCHEMA = "anchor_id long, anchor_ts long, anchor_x int, anchor_y int, fired string, buffer string"
-
-
-def _sides(dx: int, dy: int) -> list[str]:
-    out = []
-    if abs(dy) < ACROSS and dx > ALONG:
-        out.append("left")
-    if abs(dy) < ACROSS and dx < -ALONG:
-        out.append("right")
-    if abs(dx) < ACROSS and dy > ALONG:
-        out.append("top")
-    if abs(dx) < ACROSS and dy < -ALONG:
-        out.append("bottom")
-    return out
+STATE_SCHEMA = "touches binary"
+TOUCH = ["user_id", "ts_us", "event_id", "role", "x", "y"]
+#: A gesture that starts after the slice ends the one before, but is reported elsewhere.
+MOVE, REPORTED_MOVE, START_ELSEWHERE, START = range(4)
+SIDES = np.array(["left", "right", "top", "bottom"])
+
+
+def find_swipes(touches: np.ndarray, max_age_us: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every gesture's first move to each side, from rows of ``TOUCH`` by device and time.
+
+    Returns the places of these moves, their sides, and for every row the place of
+    the latest start so far (-1 before the first one).
+    """
+    user, ts, _event, role, x, y = touches.T
+    starts = role >= START_ELSEWHERE
+    anchor = np.maximum.accumulate(np.where(starts, np.arange(len(touches)), -1))
+    used = (anchor >= 0) & ~starts & (user[anchor] == user) & (role[anchor] == START) & (ts - ts[anchor] <= max_age_us)
+    dx, dy = x[anchor] - x, y[anchor] - y
+    flat, upright = abs(dy) < ACROSS, abs(dx) < ACROSS
+    side = np.select([flat & (dx > ALONG), flat & (dx < -ALONG), upright & (dy > ALONG), upright & (dy < -ALONG)], range(4), -1)
+    found = np.flatnonzero(used & (side >= 0))
+    _, first = np.unique(anchor[found] * len(SIDES) + side[found], return_index=True)
+    return found[first], side[found[first]], anchor
 
 
 def _detect(max_age_us: int):
     def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, _slice = key
-        if state.exists:
-            a_id, a_ts, a_x, a_y, fired_s, buf_s = state.get
-            fired = set(fired_s.split(",")) if fired_s else set()
-            buf = loads(buf_s)
-        else:
-            a_id = a_ts = a_x = a_y = None
-            fired, buf = set(), []
-        for pdf in pdfs:
-            buf.extend(
-                [int(t), int(e), k, None if pd.isna(x) else int(x), None if pd.isna(y) else int(y), bool(own)]
-                for t, e, k, x, y, own in zip(pdf["ts_us"], pdf["event_id"], pdf["kind"], pdf["x"], pdf["y"], pdf["own"])
-            )
-        buf.sort(key=lambda r: (r[0], r[1]))
+        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(TOUCH))
+        touches = np.concatenate([known, *(pdf[TOUCH].to_numpy(np.int64) for pdf in pdfs)])
+        touches = touches[np.lexsort((touches[:, 2], touches[:, 1], touches[:, 0]))]
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        out = []
-        done = 0
-        for ts, eid, kind, x, y, own in buf:
-            if ts >= watermark_us:
-                break
-            done += 1
-            if x is None or y is None:
-                continue
-            if kind == "start":
-                # A gesture that starts after the slice ends the one before, but is reported elsewhere.
-                a_id, a_ts, a_x, a_y, fired = (eid, ts, x, y, set()) if own else (None, None, None, None, set())
-            elif kind == "move" and a_id is not None and ts - a_ts <= max_age_us:
-                for side in _sides(a_x - x, a_y - y):
-                    if side not in fired:
-                        fired.add(side)
-                        out.append((user_id, a_id, side, eid, ts))
-        buf = buf[done:]
-        if buf:
-            state.update((a_id, a_ts, a_x, a_y, ",".join(sorted(fired)), dumps(buf)))
-            state.setTimeoutTimestamp(buf[-1][0] // 1000 + 1)
-        elif a_id is not None and a_ts + max_age_us >= watermark_us:
-            state.update((a_id, a_ts, a_x, a_y, ",".join(sorted(fired)), ""))
-            state.setTimeoutTimestamp((a_ts + max_age_us) // 1000 + 1)
+        final = touches[:, 1] < watermark_us
+        waiting, touches = touches[~final], touches[final]
+        user, ts, event, role, _x, _y = touches.T
+        moves, sides, anchor = find_swipes(touches, max_age_us)
+
+        # Later moves can use the last start of each device, if it is of this slice and has not expired.
+        last = np.flatnonzero(np.append(user[1:] != user[:-1], True)[: len(user)])
+        last = last[(anchor[last] >= 0) & (user[anchor[last]] == user[last])]
+        anchors = anchor[last]
+        anchors = anchors[(role[anchors] == START) & (ts[anchors] + max_age_us >= watermark_us)]
+        reported = touches[moves[np.isin(anchor[moves], anchors)]]
+        reported[:, 3] = REPORTED_MOVE
+        kept = np.concatenate([touches[anchors], reported, waiting])
+        if len(kept):
+            state.update((kept.tobytes(),))
+            state.setTimeoutTimestamp(int(waiting[:, 1].max() if len(waiting) else ts[anchors].max() + max_age_us) // 1000 + 1)
         else:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "gesture_id", "side", "event_id", "ts_us"])
+        new = role[moves] == MOVE
+        moves, sides = moves[new], sides[new]
+        if len(moves):
+            yield pd.DataFrame({"user_id": user[moves], "gesture_id": event[anchor[moves]], "side": SIDES[sides], "event_id": event[moves], "ts_us": ts[moves]})
 
     return run
 
@@ -103,12 +98,14 @@ def _detect(max_age_us: int):
 def swipe_stream(touches: DataFrame, max_anchor_age_s: int = MAX_ANCHOR_AGE_S, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Streaming swipes ``(user_id, gesture_id, side, event_id, ts)`` from raw touches."""
     ship_package()
-    kept = on_time_events(touches).filter(F.col("user_id").isNotNull() & F.col("kind").isin("start", "move"))
-    events = kept.select("user_id", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "kind", "x", "y")
+    placed = F.col("x").isNotNull() & F.col("y").isNotNull()
+    kept = on_time_events(touches).filter(F.col("user_id").isNotNull() & F.col("kind").isin("start", "move") & placed)
+    events = kept.select("user_id", "event_id", "event_time", F.unix_micros("ts").alias("ts_us"), "kind", F.col("x").cast("long"), F.col("y").cast("long"))
     second = 1_000_000
     first, last = (F.floor((F.col("ts_us") - age * second) / (slice_seconds * second)) for age in (max_anchor_age_s, 0))
-    sliced = events.withColumn("slice", F.explode(F.sequence(first, last))).withColumn("own", F.col("slice") == last)
-    swipes = sliced.groupBy("user_id", "slice").applyInPandasWithState(
+    sliced = events.withColumn("slice", F.explode(F.sequence(first, last))).withColumn("group", visitor_group(F.col("user_id"), GROUPS))
+    role = F.when(F.col("kind") == "move", MOVE).when(F.col("slice") == last, START).otherwise(START_ELSEWHERE)
+    swipes = sliced.withColumn("role", role.cast("long")).drop("kind").groupBy("slice", "group").applyInPandasWithState(
         _detect(max_anchor_age_s * 1_000_000),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,

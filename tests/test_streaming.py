@@ -205,6 +205,14 @@ def test_panels_of_a_slice_share_groups(spark, tmp_path):
     assert 0 < held <= panel.GROUPS
 
 
+def test_devices_of_a_slice_share_groups(spark, tmp_path):
+    """State of 300 made-up devices within half an hour is held in few groups."""
+    rows = [[i, i, T0 + pd.Timedelta(seconds=1800 + i), T0 + pd.Timedelta(seconds=1801 + i), "start", 10, 10, 1] for i in range(300)]
+    _write(spark, rows, "touch_log", f"{tmp_path}/in/p0")
+    held = _groups_held(swipes.swipe_stream(read_stream(spark, f"{tmp_path}/in/*", "touch_log")), tmp_path, "append")
+    assert 0 < held <= swipes.GROUPS
+
+
 def test_band_changes_of_short_slices_equal_batch(spark, tmp_path):
     rows = [[i, i % 2, T0 + pd.Timedelta(seconds=i * 37), T0 + pd.Timedelta(seconds=i * 37 + 1), width, 600, 1.0, "resize"]
             for i, width in enumerate(random.Random(9).choices([700, 1300], k=90))]
