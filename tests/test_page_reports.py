@@ -1,7 +1,9 @@
 """Page and link reports against brute-force Python over the sample tables."""
 
 import collections
+import hashlib
 import html as htmllib
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -264,3 +266,23 @@ def test_links_of_stored_fetches_are_not_broadcast(spark, sf001, tmp_path):
     good_pages(read_table(spark, sf001, "site_pages")).write.parquet(f"{tmp_path}/links")
     plan = pages.compared_menus(spark.read.parquet(f"{tmp_path}/links"))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortMergeJoin \[page_id", plan) and not re.search(r"BroadcastHashJoin \[(prev_)?page_id", plan), plan
+
+
+def test_near_duplicate_menus_equal_comparing_all_pairs(spark, tmp_path):
+    # Made up for the test: 60 random menus of a site, many of them alike.
+    rnd, menus = random.Random(4), []
+    for _ in range(60):
+        base = set(rnd.choice(menus)) if menus and rnd.random() < 0.8 else set(rnd.sample(range(40), rnd.randint(3, 15)))
+        menus.append(frozenset(base ^ set(rnd.sample(range(40), rnd.randint(0, 2))) or {0}))
+    bodies = ["<nav>" + "".join(f'<a href="/{k}">{k}</a>' for k in sorted(menu)) + "</nav>" for menu in menus]
+    table = spark.createDataFrame([(k, f"https://a.example/{k}", "a.example", 200, body) for k, body in enumerate(bodies)], "page_id long, url string, host string, http_status int, html string")
+    table.selectExpr("page_id", "url", "host", "timestamp'2024-01-01' AS fetched_at", "http_status", "html").write.parquet(f"{tmp_path}/site_pages.parquet")
+    count = collections.Counter(menus)
+    digest = {menu: hashlib.sha256(render(nav_links_of(bodies[menus.index(menu)])).encode()).hexdigest() for menu in count}
+    want = {}
+    for k, menu in enumerate(menus):
+        near = [(len(menu & other) / len(menu | other), count[other], -menus.index(other)) for other in count if (count[other], digest[menu]) > (count[menu], digest[other])]
+        if near and max(near)[0] >= 0.8:
+            want[k] = max(near)
+    found = pages.nav_menu_near_duplicates(spark, str(tmp_path)).collect()
+    assert {r.page_id: (r.similarity, r.template_urls, -r.template_page_id) for r in found} == want and want
