@@ -18,7 +18,6 @@ from sitelens.sources.tables import LOGS
 from sitelens.storage import ensure_checkpoint_dir, job_dir, write_snapshot
 
 LATE_SECONDS = 600
-SESSION_GAP = "30 minutes"
 SESSION_GAP_SECONDS = 1800
 #: No limit in practice: patterns may be as long as the paths.
 MOST_PAGES = 2**31 - 1
@@ -57,7 +56,13 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _known_visitor_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return all_logs(spark, source_dir).filter(F.col("user_id").isNotNull()).dropDuplicates(["log", "event_id"])
+    """Distinct events of known visitors: log, event_id, user_id, ts.
+
+    Copies are removed log by log, so a task holds the events of one log only,
+    with no log name for each.
+    """
+    events = {name: read_table(spark, source_dir, name).where("user_id IS NOT NULL").select("event_id", "user_id", "ts") for name in LOGS}
+    return reduce(DataFrame.unionByName, [distinct_events(df).withColumn("log", F.lit(name)) for name, df in events.items()])
 
 
 def user_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,22 +79,23 @@ def user_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def visits(events: DataFrame, counts: dict[str, Column], first: dict[str, Column] | None = None, last: dict[str, Column] | None = None, split_seconds: int = 3600) -> DataFrame:
+def visits(events: DataFrame, counts: dict[str, Column], first: dict[str, Column] | None = None, last: dict[str, Column] | None = None) -> DataFrame:
     """Visits of every ``user_id``, split by more than 30 minutes without an event.
 
     Columns: user_id, visit_start, visit_end, the number of events that meet each
     condition in ``counts``, and the least value of each column in ``first`` and
     the greatest in ``last``, which are structs that lead with the order.
 
-    Two ``session_window`` aggregations keep a very active visitor from
-    landing in one task: the first builds pieces per (visitor, hour
-    slice), so one visitor's events are spread over its slices; the second
-    merges pieces whose gap is at most 30 minutes, using a per-piece gap of
-    ``(end - start) + 30 minutes`` so a piece's window reaches 30 minutes
-    past its last event.  The second step sees one row per piece.
+    Events of a visitor within the same half hour of the clock are never more
+    than 30 minutes apart, so they are first folded into one piece.  That needs
+    no sorting of the events, and spreads a very active visitor over many tasks.
+    A ``session_window`` then merges pieces whose gap is at most 30 minutes,
+    using a per-piece gap of ``(end - start) + 30 minutes`` so a piece's window
+    reaches 30 minutes past its last event.
     """
     first, last = first or {}, last or {}
-    pieces = events.withColumn("_split", time_split(F.col("ts"), split_seconds)).groupBy("user_id", "_split", F.session_window("ts", SESSION_GAP).alias("s")).agg(
+    half_hour = time_split(F.col("ts"), SESSION_GAP_SECONDS).alias("_split")
+    pieces = events.where("ts IS NOT NULL").groupBy("user_id", half_hour).agg(
         F.min("ts").alias("p_start"),
         F.max("ts").alias("p_end"),
         *[F.count_if(condition).alias(name) for name, condition in counts.items()],

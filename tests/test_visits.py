@@ -42,6 +42,17 @@ def test_latest_before_matches_a_loop(spark):
     assert "CartesianProduct" not in (plan := found._jdf.queryExecution().toString()) and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_visits_fold_events_before_sorting_them(spark):
+    """Events around the half hours of the clock; only their pieces are sorted into visits."""
+    times = {1: [0, 1799, 1800, 3600, 5400, 7201, 9001], 2: [1799, 3599, 5400, 5401, 9000, 10_801], None: [5]}
+    rows = [(who, at(t), t % 2 == 1) for who, seconds in times.items() for t in seconds] + [(3, None, True), (3, at(7), True)]
+    found = activity.visits(spark.createDataFrame(rows, "user_id long, ts timestamp, odd boolean").where("user_id IS NOT NULL"), {"events": F.lit(True), "odd": F.col("odd")})
+    assert sorted((r.user_id, r.visit_start.timestamp() - START.timestamp(), r.visit_end.timestamp() - START.timestamp(), r.events, r.odd) for r in found.collect()) == [
+        (1, 0, 5400, 5, 1), (1, 7201, 9001, 2, 2), (2, 1799, 3599, 2, 2), (2, 5400, 5401, 2, 1), (2, 9000, 9000, 1, 0), (2, 10_801, 10_801, 1, 1), (3, 7, 7, 1, 1),
+    ]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("MergingSessions") == 1
+
+
 def longest_common(a, b):
     lengths = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, j in itertools.product(range(len(a)), range(len(b))):
