@@ -3,30 +3,33 @@
 The model is a tree of byte contexts.  A byte that its longest known context
 has not seen is coded after an escape to the next shorter context, where the
 bytes that the longer one had seen are excluded.  The tree holds every context
-of the training texts, however rare, so it grows with them: it is split among
-tasks by the last bytes of the context, and texts are scored where their
-contexts are.  Only bytes in common contexts are scored in place.
+of the training texts, however rare, so it grows with them and is split among
+tasks by the last bytes of the context.
+
+Texts are dealt into groups of a few megabytes.  A group sends each part of the
+tree its different contexts once, with their counts in the training texts; the
+part adds up the counts of all groups and returns the log chances, with which
+the group's texts are scored.  Words are counted in the same way.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from sitelens.llm.words import small_batches, text_bytes, word_hashes
-from sitelens.storage import ensure_checkpoint_dir
 
 #: Bytes of context.
 ORDER = 6
-#: A word, or a byte with its context, is looked up in place if it has at least one in so many of all training tokens or bytes.
-SHARE = 1 << 22
+#: Bytes of text for each part of the tree, and for each group of texts.
 BYTE_SHARE = 1 << 24
+GROUP_SHARE = 1 << 24
 #: Bytes of context that choose the part of the tree; all longer contexts that end in them are in the same part.
 PART_ORDER = 3
 
@@ -34,10 +37,14 @@ DISCOUNT = 0.5
 
 _EDGE = 0xFF  # before the first and after the last byte of a text; no UTF-8 text holds it
 _END_WORD = -1
+_WORD = np.uint64(1 << 62)  # marks the key of a word; those of bytes with their context are smaller
 _HELD = 1_500_000
-_ASKED = 512
-#: Bytes of text that a task scores, and sends elsewhere, at once.
-_SENT = 1 << 20
+#: Keys in a list.
+_LISTED = 1 << 12
+#: Keys of a part whose tree is built at once.
+_BUILT = 1 << 18
+#: Bytes of text that a task reads at once.
+_READ = 1 << 20
 
 
 def _gram_blocks(texts: pa.Array, step: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,17 +55,16 @@ def _gram_blocks(texts: pa.Array, step: int = 1 << 19) -> Iterator[tuple[np.ndar
     data, offsets = text_bytes(texts)
     sizes = np.diff(offsets)
     ends = offsets[1:] + ORDER * np.arange(1, len(sizes) + 1)
-    padded = np.full(len(data) + ORDER * len(sizes) + 1, _EDGE, np.uint8)
+    padded = np.full(len(data) + ORDER * len(sizes) + 2, _EDGE, np.uint8)
     for first, last, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), ends.tolist(), strict=True):
         padded[end - last + first : end] = data[first:last]
-    for first in range(ORDER, len(padded), step):
-        last = min(first + step, len(padded))
-        places = np.arange(first, last)
-        text = np.searchsorted(ends, places)
-        grams = np.zeros(last - first, np.uint64)
-        for k in range(ORDER + 1):
-            grams = grams << np.uint64(8) | padded[first - ORDER + k : last - ORDER + k]
-        coded = places >= (ends - sizes)[text]
+    for first in range(ORDER, len(padded) - 1, step):
+        last = min(first + step, len(padded) - 1)
+        # Eight bytes from each place, as one number, of which the last is not needed.
+        grams = np.ndarray(last - first, ">u8", padded, first - ORDER, (1,)).astype(np.uint64) >> np.uint64(8)
+        here = slice(*np.searchsorted(ends, [first, last - 1]) + [0, 1])
+        text = np.repeat(np.arange(len(ends))[here], np.diff(np.minimum(ends[here] + 1, last), prepend=first))
+        coded = np.arange(first, last) >= (ends - sizes)[text]
         yield grams[coded], text[coded]
 
 
@@ -67,14 +73,14 @@ def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     if counts is None:
         keys = np.sort(keys)
     else:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     return keys[starts], np.diff(np.append(starts, len(keys))) if counts is None else np.add.reduceat(counts, starts) if len(keys) else counts
 
 
 def count_texts(texts: DataFrame) -> DataFrame:
-    """Rows (word, key, n): how often each byte with its context, and each word, occurs in all texts."""
+    """Rows (word, key, n): how often each byte with a short context, and each word, occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bool, list] = {False: [], True: []}
@@ -83,12 +89,12 @@ def count_texts(texts: DataFrame) -> DataFrame:
             for word, parts in held.items():
                 if parts:
                     keys, counts = _summed(*map(np.concatenate, zip(*parts, strict=True)))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(counts)], ["word", "key", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), word)), pa.array(keys.astype(np.uint64).view(np.int64)), pa.array(counts)], ["word", "key", "n"])
                     parts.clear()
 
         for batch in small_batches(batches, "text", 4 << 20):
-            held[False] += [_summed(grams) for grams, _ in _gram_blocks(batch["text"])]
-            held[True].append(_summed(np.append(word_hashes(batch["text"])[0], np.full(len(batch), _END_WORD).view(np.uint64))))
+            held[False] += [_summed((grams & np.uint64(_low(PART_ORDER - 1))).astype(np.uint32)) for grams, _ in _gram_blocks(batch["text"])]
+            held[True].append(_summed(_tokens(batch["text"])[0]))
             if sum(len(keys) for parts in held.values() for keys, _ in parts) > _HELD:
                 yield from flush()
         yield from flush()
@@ -96,11 +102,11 @@ def count_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
 
 
-def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = rows.select("key", "n").toArrow()
-    keys, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], counts[order]
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Key of every word and of the end of every text, and the number of its text."""
+    hashes, offsets = word_hashes(texts)
+    hashes = np.insert(hashes, offsets[1:], np.array([_END_WORD]).view(np.uint64))
+    return hashes >> np.uint64(2) | _WORD, np.repeat(np.arange(len(texts)), np.diff(offsets) + 1)
 
 
 def _low(order: int) -> int:
@@ -108,66 +114,105 @@ def _low(order: int) -> int:
     return (1 << 8 * (order + 1)) - 1
 
 
-def _common_logs(grams: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes with full context that occur at least ``least`` times, and the log chance of each."""
-    keys, n = _collected(grams.where(F.col("n") >= least))
-    context = F.shiftrightunsigned("key", 8)
-    contexts, whole = _collected(grams.groupBy(context.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    return keys, (np.log10(n - DISCOUNT) - np.log10(whole[np.searchsorted(contexts, keys >> np.uint64(8))])).astype(np.float32)
-
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Part of the tree that holds a byte with its context."""
+    return (keys.view(np.int64) & (_low(PART_ORDER) - 0xFF)) * 40503 % 1_000_003 % parts
 
-def _part(key, parts: int):
-    """Part of the tree that holds a byte with its context, for a column or an array of integers."""
-    context = key.bitwiseAND(F.lit(_low(PART_ORDER) - 0xFF)) if isinstance(key, Column) else key.view(np.int64) & (_low(PART_ORDER) - 0xFF)
-    return context * 40503 % 1_000_003 % parts
 
+def _packed(keys: np.ndarray, values: np.ndarray) -> bytes:
+    # Bytes of equal weight lie together, as those of sorted numbers are alike.
+    return pa.compress(b"".join(a.view(np.uint8).reshape(len(a), 8).T.tobytes() for a in (keys, values)), "zstd", asbytes=True)
 
-def _asked(keys: np.ndarray, texts: np.ndarray, parts: int) -> Iterator[tuple[int, int, bytes]]:
-    """The part, number and compressed list of bytes to score elsewhere, each with the number of its text."""
-    part = _part(keys, parts).astype(np.int32)
-    order = np.lexsort((keys, part))
-    keys, texts, part = keys[order], texts[order], part[order]
-    edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
-    for start, stop in zip(edges[:-1], edges[1:], strict=True):
-        for first in range(start, stop, _ASKED):
-            last = min(first + _ASKED, stop)
-            # Bytes of equal weight lie together, as those of sorted numbers are alike.
-            planes = [a[first:last].view(np.uint8).reshape(last - first, -1).T.tobytes() for a in (keys, texts)]
-            yield int(part[first]), last - first, pa.compress(b"".join(planes), "zstd", asbytes=True)
 
+def _unpacked(lists: pa.RecordBatch, kind: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys and values of each list."""
+    for n, packed in zip(lists["n"].to_pylist(), lists["packed"], strict=True):
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 16 * n, "zstd"), np.uint8).reshape(2, 8, n)
+        keys, values = (np.ascontiguousarray(a.T).view(np.uint64)[:, 0] for a in planes)
+        yield keys, values.view(kind)
 
-def _unpacked(n: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(pa.decompress(packed, 12 * n, "zstd"), np.uint8)
-    return tuple(np.ascontiguousarray(a.reshape(-1, n).T).view(kind)[:, 0] for a, kind in ((planes[: 8 * n], np.uint64), (planes[8 * n :], np.uint32)))
 
-
-def _answers(grams: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
-    """Rows (row, more): log chance of the bytes that each text asked for, by the whole tree."""
-    # Short contexts are shared by all parts; there are few.
-    short = _collected(grams.groupBy(F.col("key").bitwiseAND(F.lit(_low(PART_ORDER - 1))).alias("key")).agg(F.sum("n").alias("n")))
+def _questions(rows: DataFrame, parts: int) -> DataFrame:
+    """Rows (part, home, n, packed): lists of the different keys of each group of texts, with their counts in its training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, coded = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
-        for batch in batches:
-            own = batch.filter(batch["packed"].is_null())
-            if len(own):
-                known.append((own["key"].to_numpy().view(np.uint64), own["n"].to_numpy()))
-            batch = batch.filter(batch["packed"].is_valid())
-            if not len(batch):
+        held, keys, n = [], np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            marked = np.concatenate(held)
+            held.clear()
+            marked.sort()
+            own = marked >> np.uint64(1)
+            starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            own, trained = own[starts], np.add.reduceat(marked & np.uint64(1), starts).view(np.int64)
+            return _summed(np.concatenate([keys, own]), np.concatenate([n, trained])) if len(keys) else (own, trained)
+
+        for batch in small_batches(batches, "text", _READ):
+            home, training = batch["home"][0].as_py(), batch["training"].to_numpy(zero_copy_only=False).astype(np.uint64)
+            for grams, text in (*_gram_blocks(batch["text"]), _tokens(batch["text"])):
+                held.append(grams << np.uint64(1) | training[text])
+                if sum(map(len, held)) > max(4 * _HELD, len(keys)):
+                    keys, n = merged()
+        if held:
+            keys, n = merged()
+        part = _part(keys, parts).astype(np.min_scalar_type(parts))
+        order = np.argsort(part, kind="stable")
+        keys, n, part = keys[order], n[order], part[order]
+        edges = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]]).tolist()
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
+            spans = [(first, min(first + _LISTED, stop)) for first in range(start, stop, _LISTED)]
+            lists = [_packed(keys[first:last], n[first:last]) for first, last in spans]
+            same = [pa.array(np.full(len(spans), k, np.int32)) for k in (part[start], home)]
+            yield pa.RecordBatch.from_arrays([*same, pa.array([last - first for first, last in spans], pa.int32()), pa.array(lists, pa.binary())], ["part", "home", "n", "packed"])
+
+    return rows.groupBy("home").applyInArrow(run, "part int, home int, n int, packed binary")
+
+
+def _answers(questions: DataFrame, short: tuple[np.ndarray, np.ndarray], parts: int) -> DataFrame:
+    """Rows (home, n, packed): the same lists with the log chance of each byte, or the count of each word, in all training texts."""
+
+    def chances(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Log chances by the whole tree, of which a slice is built at a time for the bytes that are new in their full context."""
+        context, slices = keys >> np.uint64(8), 1 + len(keys) // _BUILT
+        starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+        whole = np.repeat(np.add.reduceat(n, starts), np.diff(np.append(starts, len(keys))))
+        seen, logs = n > 0, np.zeros(len(keys))
+        logs[seen] = (np.log10(n[seen] - DISCOUNT) - np.log10(whole[seen])).astype(np.float32)
+        own = _part(keys, parts * slices) // parts
+        for k in range(slices):
+            known, new = (np.flatnonzero((own == k) & of) for of in (seen, ~seen))
+            if not len(new):
                 continue
-            if coded is None:  # the part's share of the tree comes before all questions
-                keys, n = map(np.concatenate, zip(*known, strict=True))
-                known.clear()
-                coded = _coder(link_levels([_summed((short if k < PART_ORDER else (keys,))[0] & np.uint64(_low(k)), short[1] if k < PART_ORDER else n) for k in range(ORDER + 1)]))
-            lists = [(*_unpacked(n, packed), first) for first, n, packed in zip(*(batch[c].to_pylist() for c in ("key", "n", "packed")), strict=True)]
-            rows = np.concatenate([texts + np.int64(first) for _, texts, first in lists])
-            logs = np.concatenate([coded(keys) for keys in np.array_split(np.concatenate([keys for keys, _, _ in lists]), 1 + len(rows) // (1 << 19))])
-            rows, at = np.unique(rows, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, logs, len(rows)))], ["row", "more"])
+            levels = [_summed(short[0] & np.uint64(_low(k)), short[1]) if k < PART_ORDER else _summed(keys[known] & np.uint64(_low(k)), n[known]) for k in range(ORDER + 1)]
+            logs[new] = _coder(link_levels(levels))(keys[new])
+        return logs
 
-    tree = grams.select(_part(F.col("key"), parts).cast("int").alias("part"), "key", "n", F.lit(None).cast("binary").alias("packed"))
-    together = tree.unionByName(asked).repartitionById(parts, "part").sortWithinPartitions(F.col("packed").isNotNull(), "key")
-    return together.select("key", "n", "packed").mapInArrow(run, "row long, more double").groupBy("row").agg(F.sum("more").alias("more"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The lists are needed again once all counts are known; they can be many for a common context.
+        with tempfile.TemporaryFile() as file:
+            keys, n, held, writer = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], None
+            for batch in batches:
+                writer = writer or pa.ipc.new_stream(file, batch.schema)
+                writer.write_batch(batch)
+                for pair in _unpacked(batch, np.int64):
+                    held.append(pair)
+                    if len(held) * _LISTED > max(_HELD, len(keys)):
+                        keys, n = _summed(*map(np.concatenate, zip((keys, n), *held, strict=True)))
+                        held.clear()
+            if writer is None:
+                return
+            writer.close()
+            keys, n = _summed(*map(np.concatenate, zip((keys, n), *held, strict=True)))
+            held.clear()
+            words = int(np.searchsorted(keys, _WORD))
+            values = np.concatenate([chances(keys[:words], n[:words]) if words else [], n[words:].astype(np.float64)])
+            find = _finder(keys)
+            file.seek(0)
+            for batch in pa.ipc.open_stream(file):
+                lists = [_packed(wanted, values[find(wanted)]) for wanted, _ in _unpacked(batch, np.int64)]
+                yield pa.RecordBatch.from_arrays([batch["home"], batch["n"], pa.array(lists, pa.binary())], ["home", "n", "packed"])
+
+    return questions.repartitionById(parts, "part").select("home", "n", "packed").mapInArrow(run, "home int, n int, packed binary")
 
 
 def link_levels(levels: list[tuple[np.ndarray, np.ndarray]]) -> list[dict[str, np.ndarray]]:
@@ -257,68 +302,50 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     text's words and its end.  A null text is empty.  Without training rows all
     bytes are equally likely.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     counts = count_texts(rows.where("training").select("text")).persist(StorageLevel.DISK_ONLY)
-    words, grams = counts.where("word"), counts.where(~F.col("word")).select("key", "n")
-    coded, different = grams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent, frequent_logs = _common_logs(grams, coded / BYTE_SHARE)
-    parts = 1 + max(different >> 19, coded >> 24)
-    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common, common_n = _collected(words.where(F.col("n") * SHARE >= tokens))
-    log_n = np.log10(common_n + 1)
-
-    names = ["row", "id", "in_training", "n_tokens", "n_known", "logs", "score", "rare", "part", "n", "packed"]
-
-    def lists(elsewhere: list, number: int) -> Iterator[pa.RecordBatch]:
-        """Rows for the bytes to score elsewhere, which are then forgotten here."""
-        keys, texts = (np.concatenate([pair[k] for pair in elsewhere] or [np.zeros(0, kind)]) for k, kind in enumerate((np.uint64, np.uint32)))
-        elsewhere.clear()
-        asked = list(_asked(keys, texts, parts)) if len(keys) else []
-        if asked:
-            part, n, packed = zip(*asked, strict=True)
-            blank = [pa.nulls(len(asked), kind) for kind in (id_type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asked), number)), *blank, pa.array(part, pa.int32()), pa.array(n, pa.int64()), pa.array(packed, pa.binary())], names)
-
-    id_type = to_arrow_type(rows.schema["id"].dataType)
+    tokens, kinds = counts.where("word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    short = counts.where(~F.col("word")).select("key", "n").toArrow()
+    short = short["key"].to_numpy().view(np.uint64), short["n"].to_numpy()
+    counts.unpersist()
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
+    parts, homes = 1 + size // BYTE_SHARE, 1 + size // GROUP_SHARE
+
+    # The group depends on the row alone, so it is the same whenever the texts are read.
+    rows = rows.withColumn("home", F.pmod(F.xxhash64("id", "text"), F.lit(homes)).cast("int")).repartition(homes, "home")
+    answers = _answers(_questions(rows, parts), short, parts).repartition(homes, "home")
+    per_token = np.log10(tokens + kinds + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find_gram, find, number = _finder(frequent), _finder(common), TaskContext.get().partitionId() << 40
-        for batch in small_batches(batches, "text", _SENT):
-            hashes, offsets = word_hashes(batch["text"])
-            hashes = np.insert(hashes, offsets[1:], np.array([_END_WORD]).view(np.uint64))
-            sizes = np.diff(offsets) + 1
-            text, at = np.repeat(np.arange(len(batch)), sizes), find(hashes)
-            known = at >= 0
-            logs = np.bincount(text[known], log_n[at[known]], len(batch))
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(text[~known], minlength=len(batch)))]).astype(np.int32)), pa.array(hashes[~known].view(np.int64)))
-            score, elsewhere = np.zeros(len(batch)), []
-            for grams_of, of in _gram_blocks(batch["text"]):
-                place = find_gram(grams_of)
-                there = place >= 0
-                score += np.bincount(of[there], frequent_logs[place[there]], len(batch))
-                elsewhere.append((grams_of[~there], of[~there].astype(np.uint32)))
-                if sum(len(keys) for keys, _ in elsewhere) > _SENT:
-                    yield from lists(elsewhere, number)
-            yield from lists(elsewhere, number)
-            columns = [pa.array(number + np.arange(len(batch))), batch["id"], batch["training"], pa.array(sizes), pa.array(np.bincount(text[known], minlength=len(batch))), pa.array(logs), pa.array(score), rare]
-            yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(batch), kind) for kind in (pa.int32(), pa.int64(), pa.binary()))], names)
-            number += len(batch)
-
-    # Two kinds of rows: one for each text, and lists of the bytes that a part of the tree has to score.
-    mixed = rows.mapInArrow(
-        run, f"row long, id {dict(rows.dtypes)['id']}, in_training boolean, n_tokens long, n_known long, logs double, score double, rare array<long>, part int, n long, packed binary"
-    ).checkpoint()
-    scored = mixed.where("part IS NULL").drop("part", "n", "packed")
-    answers = _answers(grams, mixed.where("part IS NOT NULL").select("part", F.col("row").alias("key"), "n", "packed"), parts)
-    # Common words are looked up in place; the counts of rare ones are joined, and none of them can be a hot key.
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") * SHARE < tokens), "key")
-    rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
-    known = F.col("n_known") + F.coalesce("rare_known", F.lit(0))
-    base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))
-    return scored.join(rare, "row", "left").join(answers, "row", "left").select(
-        F.col("id").alias(id_col), "in_training", "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")
-    )
+        held, find = [], None
+
+        def answered(wanted: np.ndarray) -> np.ndarray:
+            at = find(wanted)
+            if (at < 0).any():
+                raise ValueError("the texts changed while they were scored")
+            return values[at]
+
+        for batch in batches:
+            held += _unpacked(batch.filter(batch["packed"].is_valid()), np.float64)
+            for texts in small_batches([batch.filter(batch["packed"].is_null())], "text", _READ):
+                if find is None:  # all answers come before the texts
+                    keys, values = map(np.concatenate, zip(*held, strict=True))
+                    held.clear()
+                    order = np.argsort(keys)
+                    keys, values = keys[order], values[order]
+                    find = _finder(keys)
+                score = np.zeros(len(texts))
+                for grams, text in _gram_blocks(texts["text"]):
+                    score += np.bincount(text, answered(grams), len(texts))
+                words, text = _tokens(texts["text"])
+                n, sizes = answered(words), np.bincount(text, minlength=len(texts))
+                base = np.bincount(text, np.log10(n + 1), len(texts)) - sizes * per_token
+                columns = [sizes, np.bincount(text[n > 0], minlength=len(texts)), np.full(len(texts), tokens), base, score]
+                yield pa.RecordBatch.from_arrays([texts["id"], texts["training"], *map(pa.array, columns)], names)
+
+    names = [id_col, "in_training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    together = rows.unionByName(answers, allowMissingColumns=True).sortWithinPartitions("home", F.col("packed").isNull())
+    return together.groupBy("home").applyInArrow(run, f"`{id_col}` {dict(rows.dtypes)['id']}, in_training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
